@@ -58,8 +58,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).join(has_out, "id", "left") \
         .select("id", "rank", F.coalesce("_has_out", F.lit(False)).alias("_has_out"))
     ranks = ranks.checkpoint(eager=True)
+    dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for it in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
@@ -67,7 +67,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                .select("id", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
                        "_has_out", F.col("rank").alias("_old")))
         new = _cut(new, it, checkpoint_every).cache()
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        # One pass gives both the convergence measure and the next round's dangling mass.
+        delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+                                  F.sum(F.when(~F.col("_has_out"), F.col("rank")))).first()
+        dangling = dangling or 0.0
         ranks.unpersist()
         ranks = new.drop("_old")
         if delta < tol:

@@ -1,16 +1,16 @@
 """Learned models on the catalog, the crawls and the matrix, with Spark ML.
 
-Training and scoring are distributed Spark ML stages (feature hashing, naive Bayes, gradient-boosted
+Training and scoring are distributed Spark ML stages (feature hashing, logistic regression, gradient-boosted
 trees, ALS, k-means); only model parameters live on the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler,
-                                StringIndexer, VectorAssembler, IndexToString)
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -22,22 +22,39 @@ def first_tag(genres, sep: str = "|"):
     return F.get(F.array_remove(F.split(F.col(genres), "\\Q" + sep + "\\E"), ""), 0)
 
 
+def title_tokens(text: str) -> "F.Column":
+    """Lower-cased words of a title (a trailing ``(YYYY)`` removed) plus their character trigrams.
+
+    Trigrams carry the signal of invented or rare words, whose syllables repeat across titles.
+    """
+    words = F.filter(F.split(F.lower(F.regexp_replace(F.col(text), r"\(\d{4}\)\s*$", "")), r"[^\p{L}]+"),
+                     lambda w: w != "")
+
+    def trigrams(w):
+        padded = F.concat(F.lit("^"), w, F.lit("$"))
+        starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1)))
+        return F.transform(starts, lambda k: F.substring(padded, k, 3))
+    return F.concat(words, F.flatten(F.transform(words, trigrams)))
+
+
 def train_title_classifier(train: DataFrame, text: str = "title", label: str = "label",
-                           num_features: int = 1 << 18):
-    """Multinomial naive Bayes over hashed word and word-bigram-free unigram counts of the text."""
-    indexer = StringIndexer(inputCol=label, outputCol="_y", handleInvalid="skip")
-    tokens = RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
+                           num_features: int = 1 << 16):
+    """Multinomial logistic regression over hashed title words and trigrams.
+
+    Returns ``(labels, featurizer, model)``; scoring needs no label column.
+    """
+    indexer = StringIndexer(inputCol=label, outputCol="_y").fit(train)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
-    nb = NaiveBayes(featuresCol="_tf", labelCol="_y", predictionCol="_pred", smoothing=0.5,
-                    modelType="multinomial")
-    model = Pipeline(stages=[indexer, tokens, tf, nb]).fit(train)
-    return model
+    rows = tf.transform(indexer.transform(train.withColumn("_tokens", title_tokens(text))))
+    lr = LogisticRegression(featuresCol="_tf", labelCol="_y", predictionCol="_pred",
+                            regParam=0.01, maxIter=60, family="multinomial")
+    return indexer.labels, tf, lr.fit(rows)
 
 
-def predict_labels(model, rows: DataFrame, out: str = "predicted") -> DataFrame:
-    labels = model.stages[0].labels
-    back = IndexToString(inputCol="_pred", outputCol=out, labels=labels)
-    return back.transform(model.transform(rows))
+def predict_labels(trained, rows: DataFrame, text: str = "title", out: str = "predicted") -> DataFrame:
+    labels, tf, model = trained
+    scored = model.transform(tf.transform(rows.withColumn("_tokens", title_tokens(text))))
+    return IndexToString(inputCol="_pred", outputCol=out, labels=labels).transform(scored)
 
 
 VIDEO_NUMERIC = ["age_days", "length_sec", "views", "ratings", "comments"]
@@ -60,7 +77,7 @@ def train_rate_model(train: DataFrame, seed: int = 7):
     enc = OneHotEncoder(inputCol="_cat_idx", outputCol="_cat_vec", handleInvalid="keep")
     feats = [f"_log_{c}" for c in VIDEO_NUMERIC] + ["_ratings_per_view", "_n_related", "_cat_vec"]
     asm = VectorAssembler(inputCols=feats, outputCol="_x", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="_x", labelCol="rate", predictionCol="_pred", maxIter=40,
+    gbt = GBTRegressor(featuresCol="_x", labelCol="rate", predictionCol="_pred", maxIter=20,
                        maxDepth=5, stepSize=0.1, seed=seed)
     return Pipeline(stages=[idx, enc, asm, gbt]).fit(video_features(train))
 

@@ -27,7 +27,7 @@ def _gram_times(cells: DataFrame, block: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("v") * F.col("y")).alias("z")))
 
 
-def leading_right_singular(cells: DataFrame, block_size: int = 8, max_iter: int = 200,
+def leading_right_singular(cells: DataFrame, block_size: int = 16, max_iter: int = 200,
                            tol: float = 1e-13, seed: int = 17) -> DataFrame:
     """``(x, weight, sigma)`` for every column x with a cell.
 
