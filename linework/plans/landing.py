@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import BOM, base_name, clean_line
+from ..functions.text import base_name, clean_line
 from ..sources import landing
-from ..sources.text import read_lines
+from ..sources.text import byte_order_marks, read_lines
 from ..session import scratch_path
 from . import jobs
+from .trips import LABEL_SQL, LENIENT_DATE_SQL
 from .tables import load
 
 #: Where each kind of landed file lives (a path fragment).
@@ -34,6 +35,34 @@ def stage_files(spark: SparkSession, folder: str, fragment: str | None = None) -
     return root
 
 
+# DuckDB: the cleaned line (first-line mark and trailing carriage return removed) and its fields.
+_CLEAN_SQL = r"""
+SELECT file_path, line_no, line,
+       CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '')
+            ELSE regexp_replace(line, '\r$', '') END AS clean
+FROM landing_lines WHERE contains(file_path, '{fragment}')
+"""
+
+# Number of fields once trailing empty ones are dropped (a line without separator is one field).
+_FIELD_COUNT_SQL = """CASE WHEN NOT contains(clean, '{sep}') THEN 1 ELSE coalesce(list_max(list_transform(
+    generate_series(1, len(f)), lambda k: CASE WHEN f[k] <> '' THEN k END)), 0) END"""
+
+PARSE_MOVIE_LINES_SQL = f"""
+WITH c AS (SELECT *, string_split(clean, '::') AS f FROM ({_CLEAN_SQL.format(fragment='/catalog/')}))
+SELECT file_path, line_no, TRY_CAST(f[1] AS BIGINT) AS item_id, f[2] AS title, f[3] AS genres FROM c
+WHERE {_FIELD_COUNT_SQL.format(sep='::')} >= 3 AND regexp_matches(f[1], '^[+-]?[0-9]+$')
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+"""
+
+MOVIE_LINE_REJECTS_SQL = f"""
+WITH c AS (SELECT *, string_split(clean, '::') AS f FROM ({_CLEAN_SQL.format(fragment='/catalog/')}))
+SELECT file_path, line_no, line,
+       CASE WHEN {_FIELD_COUNT_SQL.format(sep='::')} < 3 THEN 'short' ELSE 'bad_id' END AS reason FROM c
+WHERE {_FIELD_COUNT_SQL.format(sep='::')} < 3 OR NOT regexp_matches(f[1], '^[+-]?[0-9]+$')
+   OR TRY_CAST(f[1] AS BIGINT) IS NULL
+"""
+
+
 def parse_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed catalog lines as ``(file_path, line_no, item_id, title, genres)``."""
     return landing.parse_movie_lines(_lines(spark, folder, CATALOG))
@@ -44,16 +73,46 @@ def movie_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return landing.parse_movie_lines(_lines(spark, folder, CATALOG), keep_rejects=True)
 
 
+PARSE_TRIP_LINES_SQL = f"""
+WITH c AS (SELECT *, string_split(clean, ',') AS f FROM ({_CLEAN_SQL.format(fragment='/trips/')})),
+h AS (SELECT file_path, clean AS header FROM c WHERE line_no = 1)
+SELECT file_path, line_no, f[1] AS base, f[2] AS day, TRY_CAST(f[3] AS BIGINT) AS vehicles,
+       TRY_CAST(f[4] AS BIGINT) AS trips
+FROM c LEFT JOIN h USING (file_path)
+WHERE (header IS NULL OR clean <> header) AND len(f) >= 4
+  AND regexp_matches(f[3], '^[+-]?[0-9]+$') AND regexp_matches(f[4], '^[+-]?[0-9]+$')
+  AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+"""
+
+
 def parse_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Trip report lines as typed rows, headers and malformed records dropped."""
     return landing.parse_trip_lines(_lines(spark, folder, TRIPS))
 
 
+PARSE_RATING_LINES_SQL = f"""
+WITH c AS (SELECT *, string_split(clean, '|') AS f FROM ({_CLEAN_SQL.format(fragment='/videos/')}))
+SELECT file_path, line_no, f[1] AS video_id, f[4] AS category, TRY_CAST(f[7] AS DOUBLE) AS rating FROM c
+WHERE len(f) >= 7 AND regexp_matches(f[7], '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?NaN$')
+"""
+
+
 def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl lines as ``(video_id, category, rating)`` by position."""
     return landing.parse_rating_lines(_lines(spark, folder, VIDEOS))
 
 
+PARSE_MATRIX_LINES_SQL = f"""
+WITH c AS (SELECT *, string_split(clean, ' ') AS f FROM ({_CLEAN_SQL.format(fragment='/matrix/')}))
+SELECT file_path, line_no, CASE WHEN contains(file_path, '/matrix/left/') THEN 'left' ELSE 'right' END AS matrix,
+       TRY_CAST(f[1] AS BIGINT) AS i, TRY_CAST(f[2] AS BIGINT) AS j, TRY_CAST(f[3] AS BIGINT) AS v FROM c
+WHERE (contains(file_path, '/matrix/left/') OR contains(file_path, '/matrix/right/')) AND len(f) >= 3
+  AND regexp_matches(f[1], '^[+-]?[0-9]+$') AND regexp_matches(f[2], '^[+-]?[0-9]+$')
+  AND regexp_matches(f[3], '^[+-]?[0-9]+$') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+"""
+
+
 def parse_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinate triples of the left and right matrix files."""
     lines = _lines(spark, folder).where(F.col("file_path").contains(LEFT_MATRIX)
@@ -61,15 +120,31 @@ def parse_matrix_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landing.parse_matrix_lines(lines)
 
 
+LANDING_FILE_STATS_SQL = r"""
+SELECT file_path, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE regexp_replace(line, '\r$', '') = '')::BIGINT AS n_empty,
+       bool_or(line_no = 1 AND starts_with(line, chr(65279))) AS has_bom
+FROM landing_lines GROUP BY file_path
+"""
+
+
 def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file, once written and read back: lines, empty lines and a byte-order mark."""
     root = stage_files(spark, folder)
     lines = read_lines(spark, root)
     body = clean_line("line", F.lit(False))  # carriage return only; the mark is reported, not removed
-    return lines.groupBy("file_path").agg(
+    stats = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.length(body) == 0, 1)).alias("n_empty"),
-        F.max(F.when(F.col("is_first"), F.col("line").startswith(BOM))).alias("has_bom"))
+        F.count(F.when(F.length(body) == 0, 1)).alias("n_empty"))
+    return stats.join(byte_order_marks(spark, root), "file_path", "left").select(
+        "file_path", "n_lines", "n_empty", F.coalesce("has_bom", F.lit(False)).alias("has_bom"))
+
+
+SPLIT_RELATIONS_BY_FILENAME_SQL = """
+SELECT file_path, CASE WHEN contains(regexp_extract(file_path, '[^/]*$'), 'relation_a') THEN 'A' ELSE 'B' END AS side,
+       count(*)::BIGINT AS n_lines
+FROM landing_lines WHERE contains(file_path, '/join/') GROUP BY file_path
+"""
 
 
 def split_relations_by_filename(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +156,13 @@ def split_relations_by_filename(spark: SparkSession, folder: str) -> DataFrame:
         "file_path", side.alias("side"), "n_lines")
 
 
+GENRE_COUNT_JOB_SQL = f"""
+WITH c AS (SELECT *, string_split(clean, '::') AS f FROM ({_CLEAN_SQL.format(fragment='/catalog/')})),
+t AS (SELECT unnest(string_split(f[3], '|')) AS tag FROM c WHERE {_FIELD_COUNT_SQL.format(sep='::')} >= 3)
+SELECT tag, count(*)::BIGINT AS n FROM t WHERE tag <> '' GROUP BY tag
+"""
+
+
 def genre_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """The genre count job over the landed catalog files."""
     root = stage_files(spark, folder, CATALOG)
@@ -97,24 +179,60 @@ def genre_count_keep_empty_job(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "tag string, n bigint")
 
 
+WEEKDAY_TOTALS_JOB_SQL = f"""
+SELECT base, coalesce({LABEL_SQL}, '0') AS day_label, sum(trips)::BIGINT AS trips,
+       sum(vehicles)::BIGINT AS vehicles
+FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM ({PARSE_TRIP_LINES_SQL})) GROUP BY 1, 2
+"""
+
+
 def weekday_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """The weekday totals job over the landed trip report files."""
     root = stage_files(spark, folder, TRIPS)
     return jobs.weekday_totals_job(spark, root, scratch_path(spark, "weekday-totals"))
 
 
+TOP_CATEGORIES_JOB_SQL = f"""
+WITH r AS ({PARSE_RATING_LINES_SQL}),
+m AS (SELECT DISTINCT regexp_replace(category, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS category, mean_rating
+      FROM (SELECT category, avg(rating) AS mean_rating FROM r WHERE NOT isnan(rating) GROUP BY category))
+SELECT (row_number() OVER (ORDER BY mean_rating DESC, category))::INTEGER AS rank, category, mean_rating
+FROM m ORDER BY mean_rating DESC, category LIMIT 10
+"""
+
+
 def top_categories_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The top categories job over the landed crawl files."""
     root = stage_files(spark, folder, VIDEOS)
     return jobs.top_categories_job(spark, root, scratch_path(spark, "top-categories"), k)
 
 
+RELATION_JOIN_JOB_SQL = f"""
+WITH c AS (SELECT *, string_split(clean, '|') AS f,
+                  contains(regexp_extract(file_path, '[^/]*$'), 'relation_a') AS is_a
+           FROM ({_CLEAN_SQL.format(fragment='/join/')})),
+a AS (SELECT f[1] AS id, f[2] AS value, f[3] AS join_key FROM c
+      WHERE is_a AND {_FIELD_COUNT_SQL.format(sep='|')} >= 3),
+b AS (SELECT f[1] AS join_key, f[2] AS description FROM c
+      WHERE NOT is_a AND {_FIELD_COUNT_SQL.format(sep='|')} >= 2)
+SELECT a.id, a.value, b.description FROM a JOIN b ON a.join_key = b.join_key
+"""
+
+
 def relation_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """The relation join job over the landed join directories."""
     root = stage_files(spark, folder, JOIN)
     return jobs.relation_join_job(spark, root, scratch_path(spark, "relation-join"))
 
 
+MATRIX_PRODUCT_JOB_SQL = f"""
+WITH p AS ({PARSE_MATRIX_LINES_SQL})
+SELECT a.i, b.j, sum(a.v::HUGEINT * b.v)::BIGINT AS v
+FROM (SELECT * FROM p WHERE matrix = 'left') a JOIN (SELECT * FROM p WHERE matrix = 'right') b ON a.j = b.i
+GROUP BY a.i, b.j
+"""
+
+
 def matrix_product_job(spark: SparkSession, folder: str) -> DataFrame:
     """The matrix product job over the landed left and right matrix files."""
     root = stage_files(spark, folder, "/matrix/")

@@ -80,6 +80,25 @@ def tagged_relations(spark: SparkSession, folder: str) -> DataFrame:
 RELATION_ORDER = [F.col("source").desc(), F.col("payload").asc_nulls_first(), F.col("value").asc_nulls_first()]
 
 
+_TAGGED_SQL = """
+SELECT join_key, 'B' AS source, description AS payload, NULL::VARCHAR AS value FROM relation_b
+WHERE join_key IS NOT NULL
+UNION ALL SELECT join_key, 'A', id, value FROM relation_a WHERE join_key IS NOT NULL
+"""
+
+SECONDARY_SORTED_RELATIONS_SQL = f"""
+SELECT join_key, source, payload, value,
+       row_number() OVER (PARTITION BY join_key ORDER BY source DESC, payload NULLS FIRST, value NULLS FIRST)::BIGINT AS seq
+FROM ({_TAGGED_SQL})
+"""
+
+FIRST_ROW_CARRY_SQL = f"""
+SELECT join_key, source, payload, value, carried FROM (
+  SELECT *, first_value(payload) OVER (PARTITION BY join_key ORDER BY seq) AS carried
+  FROM ({SECONDARY_SORTED_RELATIONS_SQL})) WHERE seq > 1
+"""
+
+
 def secondary_sorted_relations(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged rows of both relations numbered within each key, B rows first."""
     rows = tagged_relations(spark, folder)

@@ -163,6 +163,8 @@ def weekday_totals_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.weekday_totals(table.unionByName(files)).select("base", "day_label", "trips", "vehicles")
 
 
+WEEKDAY_TOTALS_MERGE_SQL = WEEKDAY_TOTALS_SQL
+
 #: Batches of the incremental totals: reports that arrived before this instant, then the rest.
 MERGE_CUTOFF = "2026-01-01 00:00:00"
 

@@ -136,6 +136,11 @@ def repeated_video_crawls(spark: SparkSession, folder: str) -> DataFrame:
 VIDEO_COLUMNS = ["video_id", "uploader", "age_days", "category", "length_sec", "views", "rate",
                  "ratings", "comments", "crawled_at", "related"]
 
+LATEST_VIDEO_STATE_SQL = """
+SELECT video_id, uploader, age_days, category, length_sec, views, rate, ratings, comments, crawled_at, related
+FROM videos QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY crawled_at DESC) = 1
+"""
+
 #: Crawls before this instant form the first upsert batch, the rest the second.
 UPSERT_CUTOFF = "2026-01-01 00:00:00"
 

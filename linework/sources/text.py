@@ -62,6 +62,33 @@ def read_lines(spark: SparkSession, path: str, with_files: bool = True) -> DataF
     return out
 
 
+def byte_order_marks(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, has_bom)`` for every file under ``path``: does it start with a UTF-8 mark?
+
+    Line readers drop the mark from a file's first line, so it is looked up in the file's first
+    three bytes instead, through the file system API (one small read per file, not per line).
+    """
+    jvm, fs, root = _hadoop_path(spark, path)
+    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
+    found = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        full = status.getPath().toString()
+        name = status.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        head = b""
+        if status.getLen() >= 3:
+            stream = fs.open(status.getPath())
+            try:
+                head = bytes((stream.read() & 0xFF) for _ in range(3))
+            finally:
+                stream.close()
+        found.append((full[len(prefix):] if full.startswith(prefix) else full, head == b"\xef\xbb\xbf"))
+    return spark.createDataFrame(found, "file_path string, has_bom boolean")
+
+
 def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = False) -> DataFrame:
     """Read delimited text as ``(file_path, line, fields)`` without quoting or escaping.
 
