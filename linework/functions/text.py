@@ -71,7 +71,7 @@ def clean_line(c, first_line=None) -> Column:
 
     If ``first_line`` is given (a boolean column), the mark is only removed on a file's first line.
     """
-    c = F.regexp_replace(_col(c), "\r$", "")
+    c = F.regexp_replace(_col(c), "\r\\z", "")
     no_bom = F.regexp_replace(c, "^" + BOM, "")
     if first_line is None:
         return no_bom

@@ -76,8 +76,9 @@ def tagged_relations(spark: SparkSession, folder: str) -> DataFrame:
     return stacked.where(F.col("join_key").isNotNull()).select("join_key", "source", "payload", "value")
 
 
-#: Within a key: B rows first, then payload, then value; nulls first.
-RELATION_ORDER = [F.col("source").desc(), F.col("payload").asc_nulls_first(), F.col("value").asc_nulls_first()]
+def relation_order():
+    """Within a key: B rows first, then payload, then value; nulls first."""
+    return [F.col("source").desc(), F.col("payload").asc_nulls_first(), F.col("value").asc_nulls_first()]
 
 
 _TAGGED_SQL = """
@@ -102,7 +103,7 @@ SELECT join_key, source, payload, value, carried FROM (
 def secondary_sorted_relations(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged rows of both relations numbered within each key, B rows first."""
     rows = tagged_relations(spark, folder)
-    return windows.number_within_key(rows, "join_key", RELATION_ORDER, "seq").select(
+    return windows.number_within_key(rows, "join_key", relation_order(), "seq").select(
         "join_key", "source", "payload", "value", "seq")
 
 
