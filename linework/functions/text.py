@@ -55,6 +55,24 @@ def split_fields(c, sep: str) -> Column:
     return F.when(~c.contains(sep), F.array(c)).otherwise(drop_trailing_empty(parts))
 
 
+def has_fields(parts, n: int, text=None) -> Column:
+    """Whether a line split with :func:`split_keep_all` keeps at least ``n`` fields once trailing
+    empty fields are dropped (the rule of :func:`split_fields`).
+
+    That holds exactly when some field at position ``n - 1`` or later is non-empty, so the check
+    needs no trimmed copy of the array; fields before the last non-empty one are the same in both.
+    For ``n <= 1`` pass the line as ``text``: a line without a separator is always one field.
+    """
+    parts = _col(parts)
+    if n <= 0:
+        return F.lit(True)
+    tail = F.slice(parts, n, F.greatest(F.size(parts), F.lit(1)))
+    found = F.exists(tail, lambda x: x != F.lit(""))
+    if n == 1 and text is not None:
+        return found | (F.size(parts) == 1)
+    return found
+
+
 def split_tags(c, sep: str = "|", keep_empty: bool = False) -> Column:
     """Split a multi-valued field into its tags.
 

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_line, parse_decimal, parse_long, split_fields
+from ..functions.text import clean_line, has_fields, parse_decimal, parse_long, split_keep_all
 from .text import _hadoop_path
 
 
@@ -62,9 +62,9 @@ def parse_movie_lines(lines: DataFrame, keep_rejects: bool = False) -> DataFrame
     Good lines have at least three fields and a 64-bit integer id; extra fields are ignored.
     With ``keep_rejects`` the bad lines are returned instead, with ``reason`` 'short' or 'bad_id'.
     """
-    df = with_clean_line(lines).withColumn("fields", split_fields("clean", "::"))
+    df = with_clean_line(lines).withColumn("fields", split_keep_all("clean", "::"))
     df = df.withColumn("item_id", parse_long(F.get("fields", 0)))
-    short = F.size("fields") < 3
+    short = ~has_fields("fields", 3)
     if keep_rejects:
         return (df.where(short | F.col("item_id").isNull())
                 .select("file_path", "line_no", "line",
@@ -85,33 +85,32 @@ def drop_file_headers(df: DataFrame, line_col: str = "clean") -> DataFrame:
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Trip report lines ``base,day,vehicles,trips`` as typed rows; headers and bad records dropped."""
     df = drop_file_headers(with_clean_line(lines))
-    df = df.withColumn("fields", split_fields("clean", ","))
-    df = df.select("file_path", "line_no", F.size("fields").alias("_n"),
+    # Integer fields 2 and 3 are non-empty, so they alone prove the line has four fields.
+    df = df.withColumn("fields", split_keep_all("clean", ","))
+    df = df.select("file_path", "line_no",
                    F.get("fields", 0).alias("base"), F.get("fields", 1).alias("day"),
                    parse_long(F.get("fields", 2)).alias("vehicles"),
                    parse_long(F.get("fields", 3)).alias("trips"))
-    return (df.where((F.col("_n") >= 4) & F.col("vehicles").isNotNull() & F.col("trips").isNotNull())
-            .drop("_n"))
+    return df.where(F.col("vehicles").isNotNull() & F.col("trips").isNotNull())
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Crawl lines split at '|': video id (field 0), category (3) and rating (6, a number or NaN)."""
-    df = with_clean_line(lines).withColumn("fields", split_fields("clean", "|"))
-    df = df.select("file_path", "line_no", F.size("fields").alias("_n"),
+    # A numeric field 6 is non-empty, so it alone proves the line has seven fields.
+    df = with_clean_line(lines).withColumn("fields", split_keep_all("clean", "|"))
+    df = df.select("file_path", "line_no",
                    F.get("fields", 0).alias("video_id"), F.get("fields", 3).alias("category"),
                    parse_decimal(F.get("fields", 6)).alias("rating"))
-    return df.where((F.col("_n") >= 7) & F.col("rating").isNotNull()).drop("_n")
+    return df.where(F.col("rating").isNotNull())
 
 
 def parse_matrix_lines(lines: DataFrame) -> DataFrame:
     """Coordinate triples ``i j v`` split at single spaces; lines without three integers dropped."""
-    df = with_clean_line(lines).withColumn("fields", split_fields("clean", " "))
+    df = with_clean_line(lines).withColumn("fields", split_keep_all("clean", " "))
     df = df.select("file_path", "line_no",
                    F.when(F.col("file_path").contains("/matrix/left/"), F.lit("left"))
                    .otherwise(F.lit("right")).alias("matrix"),
-                   F.size("fields").alias("_n"),
                    parse_long(F.get("fields", 0)).alias("i"),
                    parse_long(F.get("fields", 1)).alias("j"),
                    parse_long(F.get("fields", 2)).alias("v"))
-    return (df.where((F.col("_n") >= 3) & F.col("i").isNotNull() & F.col("j").isNotNull()
-                     & F.col("v").isNotNull()).drop("_n"))
+    return df.where(F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull())

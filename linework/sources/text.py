@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_line, concat_fields, split_fields
+from ..functions.text import clean_line, concat_fields, split_keep_all
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -92,6 +92,9 @@ def byte_order_marks(spark: SparkSession, path: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = False) -> DataFrame:
     """Read delimited text as ``(file_path, line, fields)`` without quoting or escaping.
 
+    ``fields`` holds every piece of the split; test record length with
+    :func:`linework.functions.text.has_fields`, which applies the trailing-empty-field rule.
+
     A leading byte-order mark on a file's first line and a trailing carriage return are removed.
     With ``drop_header`` every line equal to its file's first line is dropped (a header repeated
     inside the file goes too); header names are never used, fields bind by position.
@@ -103,7 +106,7 @@ def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = F
         df = (df.join(headers, "file_path", "left")
               .where(F.col("_header").isNull() | (F.col("line") != F.col("_header")))
               .drop("_header"))
-    return df.select("file_path", "line", split_fields("line", sep).alias("fields"))
+    return df.select("file_path", "line", split_keep_all("line", sep).alias("fields"))
 
 
 def field(i: int, name: str | None = None) -> Column:
