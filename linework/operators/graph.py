@@ -21,16 +21,24 @@ def link_edges(df: DataFrame, node: str, targets: str) -> tuple[DataFrame, DataF
     null elements, and keep only targets that are nodes.
     """
     nodes = df.select(F.col(node).alias("id")).where(F.col("id").isNotNull()).distinct()
-    raw = (df.select(F.col(node).alias("src"), F.explode(targets).alias("dst"))
-           .where(F.col("dst").isNotNull() & F.col("src").isNotNull() & (F.col("src") != F.col("dst")))
-           .distinct())
-    edges = raw.join(nodes.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    edges = distinct_links(df, node, targets).join(nodes.withColumnRenamed("id", "dst"), "dst", "left_semi")
     return nodes, edges.select("src", "dst")
 
 
-def in_link_counts(nodes: DataFrame, raw_edges: DataFrame) -> DataFrame:
+def distinct_links(df: DataFrame, node: str, targets: str) -> DataFrame:
+    """Distinct ``(src, dst)`` pairs from a list column, without self-links or null elements.
+
+    Targets are not checked against the nodes here; counting per target first and filtering after
+    means a popular target reaches the filter as one row, not one row per linking video.
+    """
+    return (df.select(F.col(node).alias("src"), F.explode(targets).alias("dst"))
+            .where(F.col("dst").isNotNull() & F.col("src").isNotNull() & (F.col("src") != F.col("dst")))
+            .distinct())
+
+
+def in_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, in_links)``: distinct sources per node; nodes without links get 0."""
-    counts = raw_edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
+    counts = links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_links"))
     return nodes.join(counts, "id", "left").select("id", F.coalesce("in_links", F.lit(0)).alias("in_links"))
 
 

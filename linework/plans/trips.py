@@ -179,3 +179,23 @@ def weekday_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
                            ("after-cutoff", df.where(F.col("received_at") >= cutoff))):
         merge_sums(table, aggregates.weekday_totals(rows), keys, measures, batch_id)
     return table.read().select("base", "day_label", "trips", "vehicles")
+
+
+MONTHLY_TRIP_TOTALS_SQL = f"""
+SELECT base, CAST(date_trunc('month', d) AS DATE) AS month, sum(trips)::BIGINT AS trips,
+       sum(vehicles)::BIGINT AS vehicles, count(*)::BIGINT AS n_reports
+FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM trip_days) WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def monthly_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, vehicles and report rows per base and calendar month of the service day.
+
+    The rollup that follows the weekday totals: days are read leniently and unreadable days are
+    left out; sums ignore nulls (null when all are null); repeated rows count each time.
+    """
+    df = load(spark, folder, "trip_days")
+    month = F.trunc(lenient_date("day"), "month")
+    rows = df.select("base", month.alias("month"), "trips", "vehicles").where(F.col("month").isNotNull())
+    return rows.groupBy("base", "month").agg(F.sum("trips").alias("trips"), F.sum("vehicles").alias("vehicles"),
+                                             F.count(F.lit(1)).alias("n_reports"))

@@ -7,7 +7,7 @@ videos that were never crawled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import aggregates, graph, ranking
@@ -70,8 +70,9 @@ FROM nodes LEFT JOIN cnt USING (video_id) ORDER BY in_links DESC, video_id LIMIT
 def most_related_videos(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The K videos listed as related by the most distinct other videos."""
     df = load(spark, folder, "videos")
-    nodes, edges = graph.link_edges(df, "video_id", "related")
-    counts = graph.in_link_counts(nodes, edges).withColumnRenamed("id", "video_id")
+    nodes = df.select(F.col("video_id").alias("id")).distinct()
+    counts = graph.in_link_counts(nodes, graph.distinct_links(df, "video_id", "related"))
+    counts = counts.withColumnRenamed("id", "video_id")
     return ranking.top_k_by_value(counts, "video_id", "in_links", k)
 
 
@@ -186,3 +187,28 @@ def video_feature_clusters(spark: SparkSession, folder: str, k: int = 8) -> Data
     model, assigned = cluster_videos(latest, k)
     return assigned.select("video_id", "category", "views", "length_sec", "age_days",
                            F.col("cluster").cast("int").alias("cluster"))
+
+
+TOP_K_CATEGORIES_PER_UPLOADER_SQL = """
+SELECT uploader, rank::INTEGER AS rank, category, mean_rating FROM (
+  SELECT uploader, category, mean_rating,
+         row_number() OVER (PARTITION BY uploader ORDER BY mean_rating DESC, category) AS rank
+  FROM (SELECT uploader, category, avg(rate) AS mean_rating FROM videos
+        WHERE category IS NOT NULL AND rate IS NOT NULL AND NOT isnan(rate) GROUP BY 1, 2))
+WHERE rank <= 3
+"""
+
+
+def top_k_categories_per_uploader(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Per uploader, the K categories (as written) with the highest mean rating over usable rows.
+
+    Ties go to the smaller category.  Means are aggregated first, so the per-uploader ranking
+    window sees one row per (uploader, category), never an uploader's raw crawl rows.
+    """
+    ranking.check_k(k)
+    df = load(spark, folder, "videos")
+    rows = df.where(F.col("category").isNotNull() & aggregates.usable("rate"))
+    means = rows.groupBy("uploader", "category").agg(F.avg("rate").alias("mean_rating"))
+    order = Window.partitionBy("uploader").orderBy(F.col("mean_rating").desc(), F.col("category").asc())
+    ranked = means.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("uploader", "rank", "category", "mean_rating")
