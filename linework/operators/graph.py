@@ -1,8 +1,9 @@
 """Link graphs from list columns: in-links, PageRank and connected components.
 
-Iterative algorithms run as a loop of DataFrame joins and aggregates.  Each iteration's result is
-checkpointed to the session's checkpoint folder every few rounds, which cuts the lineage (plans stay
-small) and lets a lost executor recompute from the last checkpoint instead of from the start.
+Iterative algorithms run as a loop of DataFrame joins and aggregates.  Each round's result is
+checkpointed to the session's checkpoint folder, which cuts the lineage (plans stay small, so planning
+time does not grow with the round number) and lets a lost executor recompute from the last round
+instead of from the start.
 Only scalars (a convergence measure, the dangling mass) ever come back to the driver.
 """
 
@@ -50,7 +51,7 @@ def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
+             max_iter: int = 300, checkpoint_every: int = 1) -> DataFrame:
     """``(id, rank)`` solving rank = (1-d)/N + d·(Σ rank(u)/out(u) over in-edges + dangling/N).
 
     Ranks sum to 1.  Iterates until no rank changes by more than ``tol`` relative; the remaining
@@ -69,11 +70,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for it in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        new = (ranks.join(contrib, "id", "left")
-               .select("id", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"),
-                       "_has_out", F.col("rank").alias("_old")))
+        # Contributions along edges plus one zero row per node, summed in one aggregate.
+        along = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                 .select(F.col("dst").alias("id"), (F.col("rank") * F.col("_w")).alias("_c"),
+                         F.lit(None).cast("boolean").alias("_has_out"), F.lit(None).cast("double").alias("_old")))
+        own = ranks.select("id", F.lit(0.0).alias("_c"), "_has_out", F.col("rank").alias("_old"))
+        new = (along.unionByName(own).groupBy("id")
+               .agg(F.sum("_c").alias("_in"), F.max("_has_out").alias("_has_out"), F.max("_old").alias("_old"))
+               .select("id", (F.lit(base) + damping * F.col("_in")).alias("rank"), "_has_out", "_old"))
         new = _cut(new, it, checkpoint_every).cache()
         # One pass gives both the convergence measure and the next round's dangling mass.
         delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
@@ -88,7 +92,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100,
-                         checkpoint_every: int = 2) -> DataFrame:
+                         checkpoint_every: int = 1) -> DataFrame:
     """``(id, component)``: the smallest id reachable through undirected edges.
 
     Min-label propagation with pointer jumping: each round a node takes the smallest label among
@@ -100,11 +104,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     checkpoint_root(nodes.sparkSession)
     labels = labels.checkpoint(eager=True)
     for it in range(1, max_iter + 1):
-        neigh = (und.join(labels.select(F.col("id").alias("src"), "label"), "src")
-                 .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("_nl")))
-        step = (labels.join(neigh, "id", "left")
-                .select("id", F.least("label", F.coalesce("_nl", "label")).alias("label"),
-                        F.col("label").alias("_old")))
+        # Neighbours' labels plus each node's own, reduced by one min aggregate.
+        along = (und.join(labels.select(F.col("id").alias("src"), "label"), "src")
+                 .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")))
+        own = labels.select("id", "label", F.col("label").alias("_old"))
+        step = (along.unionByName(own).groupBy("id")
+                .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         # Pointer jumping: a node adopts its label's own label.
         jump = step.select(F.col("id").alias("label"), F.col("label").alias("_ll"))
         step = step.join(jump, "label", "left").select(
