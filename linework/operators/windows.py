@@ -8,8 +8,10 @@ from a small table of counts per (task, key).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = task index << 33 | row index within the task
 
@@ -36,10 +38,17 @@ def number_within_key(df: DataFrame, key: str, order, name: str = "seq") -> Data
 
     Equal rows take their numbers in an arbitrary order among themselves.
     """
-    sorted_df = secondary_sort(df, key, order)
+    # Every plain column is appended as a last tiebreak, so rows left in an arbitrary order among
+    # themselves are identical and a recomputed numbering is the same numbering.
+    plain = [F.col(f.name).asc_nulls_first() for f in df.schema.fields
+             if not isinstance(f.dataType, (T.MapType, T.StructType, T.ArrayType))]
+    sorted_df = secondary_sort(df, key, list(order) + plain)
     ids = sorted_df.withColumn("_id", F.monotonically_increasing_id())
     ids = ids.withColumn("_task", F.shiftright("_id", _LOCAL_BITS)) \
              .withColumn("_local", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1))
+    # Both branches below read the same numbered rows.  Recomputing them (after a lost executor)
+    # gives the same numbers: range boundaries come from a seeded sample.
+    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
     # Per (task, key): how many rows and where the key starts in the task.  At most
     # (keys + tasks) rows, so the per-key running sum below never sees a large group.
     spans = ids.groupBy("_task", key).agg(F.count(F.lit(1)).alias("_cnt"),
