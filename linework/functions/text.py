@@ -125,3 +125,8 @@ def base_name(c) -> Column:
 def concat_fields(cols, sep: str) -> Column:
     """Join values as text with ``sep``; nulls are written as empty fields, never skipped."""
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def label_by_substring(c, marker: str, when_found: str = "A", otherwise: str = "B") -> Column:
+    """Two-way label from a case-sensitive substring test."""
+    return F.when(_col(c).contains(marker), F.lit(when_found)).otherwise(F.lit(otherwise))

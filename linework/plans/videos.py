@@ -26,8 +26,7 @@ ORDER BY mean_rating DESC, category LIMIT 10
 
 def top_k_by_mean(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The K categories (as written) with the highest mean rating, ties to the smaller category."""
-    means = aggregates.mean_by(load(spark, folder, "videos"), "category", "rate", "mean_rating")
-    return ranking.top_k_by_value(means, "category", "mean_rating", k)
+    return ranking.top_k_by_mean(load(spark, folder, "videos"), "category", "rate", k, "mean_rating")
 
 
 CATEGORY_MEANS_SQL = """

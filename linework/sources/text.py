@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_line, concat_fields, split_keep_all
+from ..functions.text import base_name, clean_line, concat_fields, has_fields, split_keep_all
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -109,6 +109,53 @@ def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = F
     return df.select("file_path", "line", split_keep_all("line", sep).alias("fields"))
 
 
+def read_delimited(spark: SparkSession, path: str, sep: str, fields: dict, header: bool = False,
+                   on_bad: str = "skip") -> DataFrame:
+    """Delimited text as a typed table, fields bound by position (no quoting or escaping).
+
+    ``fields`` maps 0-based positions to ``(name, type)``, type ``string``, ``bigint`` or ``double``.
+    Records with too few fields, or numbers that do not parse, are skipped (``on_bad='skip'``) or
+    fail the job (``on_bad='error'``).  ``header`` drops lines equal to their file's first line.
+    """
+    from ..functions.text import parse_decimal, parse_long
+    recs = read_records(spark, path, sep, drop_header=header)
+    need = max(fields) + 1
+    cols, ok = [], has_fields("fields", need, F.col("line"))
+    for pos, (name, dtype) in sorted(fields.items()):
+        raw = F.get(F.col("fields"), pos)
+        if dtype == "string":
+            cols.append(raw.alias(name))
+            continue
+        value = parse_long(raw) if dtype == "bigint" else parse_decimal(raw)
+        ok = ok & value.isNotNull()
+        cols.append(value.alias(name))
+    if on_bad == "error":
+        checked = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("bad record: "), F.col("line"))))
+        return recs.where(checked).select(*cols)
+    return recs.where(ok).select(*cols)
+
+
+def read_by_filename(spark: SparkSession, path: str, marker: str) -> tuple[DataFrame, DataFrame]:
+    """Split the files under ``path`` into two line tables by base name.
+
+    Files whose base name contains ``marker`` form the first table, every other file the second;
+    directory names never decide.
+    """
+    lines = read_lines(spark, path)
+    hit = base_name("file_path").contains(marker)
+    return lines.where(hit), lines.where(~hit)
+
+
+def project_fields(df: DataFrame, positions: dict) -> DataFrame:
+    """Pick, name and reorder split fields by 0-based position: ``{position: name}``."""
+    return df.select(*[F.get(F.col("fields"), p).alias(n) for p, n in positions.items()])
+
+
+def drop_short_records(df: DataFrame, n: int) -> DataFrame:
+    """Keep records with at least ``n`` fields under the trailing-empty-field rule."""
+    return df.where(has_fields("fields", n, F.col("line")))
+
+
 def field(i: int, name: str | None = None) -> Column:
     """Field ``i`` (0-based) of ``fields``; null when the record is shorter."""
     c = F.get(F.col("fields"), i)

@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from linework.sources.landing import restore_files
-from linework.sources.text import byte_order_marks, read_lines, read_records, write_key_value, write_tuples
+from linework.sources.text import (byte_order_marks, read_by_filename, read_delimited, read_lines, read_records,
+                                   write_key_value, write_tuples)
 
 
 def _lines_of(path):
@@ -66,3 +67,22 @@ def test_first_line_found_when_a_file_is_split(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [r.line for r in firsts] == ["HEADER"]
     assert kept == 20000
+
+
+def test_read_delimited_and_by_filename(spark):
+    import pytest
+    root = tempfile.mkdtemp(prefix="delim-")
+    os.makedirs(os.path.join(root, "relation_a_dir"))
+    # Made-up records: a header, a short line, a non-numeric count and a trailing separator.
+    with open(os.path.join(root, "relation_a_dir", "trips.csv"), "w") as fh:
+        fh.write("base,day,vehicles,trips\nQ1,1/1/2025,3,9\nQ2,1/2/2025\nQ3,1/3/2025,x,1\nQ4,1/4/2025,2,5,\n")
+    with open(os.path.join(root, "relation_a-1.txt"), "w") as fh:
+        fh.write("a|1|K\n")
+    fields = {0: ("base", "string"), 2: ("vehicles", "bigint"), 3: ("trips", "bigint")}
+    got = read_delimited(spark, root + "/relation_a_dir", ",", fields, header=True).collect()
+    assert sorted(tuple(r) for r in got) == [("Q1", 3, 9), ("Q4", 2, 5)]
+    with pytest.raises(Exception, match="bad record"):
+        read_delimited(spark, root + "/relation_a_dir", ",", fields, header=True, on_bad="error").collect()
+    a, b = read_by_filename(spark, root, "relation_a")
+    assert {r.file_path for r in a.collect()} == {"relation_a-1.txt"}
+    assert {r.file_path for r in b.collect()} == {"relation_a_dir/trips.csv"}
