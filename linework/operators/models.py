@@ -38,7 +38,7 @@ def title_tokens(text: str) -> "F.Column":
 
 
 def train_title_classifier(train: DataFrame, text: str = "title", label: str = "label",
-                           num_features: int = 1 << 16):
+                           num_features: int = 1 << 14):
     """Multinomial logistic regression over hashed title words and trigrams.
 
     Returns ``(labels, featurizer, model)``; scoring needs no label column.
@@ -47,7 +47,7 @@ def train_title_classifier(train: DataFrame, text: str = "title", label: str = "
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
     rows = tf.transform(indexer.transform(train.withColumn("_tokens", title_tokens(text))))
     lr = LogisticRegression(featuresCol="_tf", labelCol="_y", predictionCol="_pred",
-                            regParam=0.01, maxIter=60, family="multinomial")
+                            regParam=0.01, maxIter=30, family="multinomial")
     return indexer.labels, tf, lr.fit(rows)
 
 
