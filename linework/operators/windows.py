@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 _LOCAL_BITS = 33  # monotonically_increasing_id = task index << 33 | row index within the task
 
 
-def tagged_union(tables: dict, key: str) -> DataFrame:
+def tagged_union(tables: dict) -> DataFrame:
     """Stack differently shaped tables as rows tagged with ``source``; missing columns are null."""
     out = None
     for tag, df in tables.items():

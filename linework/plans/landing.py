@@ -236,10 +236,6 @@ GROUP BY a.i, b.j
 def matrix_product_job(spark: SparkSession, folder: str) -> DataFrame:
     """The matrix product job over the landed left and right matrix files."""
     root = stage_files(spark, folder, "/matrix/")
-    return jobs.matrix_product_job(spark, _matrix_dirs(spark, root, "left"), _matrix_dirs(spark, root, "right"),
-                                   scratch_path(spark, "matrix-product"))
-
-
-def _matrix_dirs(spark: SparkSession, root: str, side: str) -> str:
-    """A glob of every ``matrix/<side>`` folder under ``root``."""
-    return f"{root}/*/*/matrix/{side}"
+    # Globs of every matrix/left and matrix/right folder under the restored tree.
+    left, right = f"{root}/*/*/matrix/left", f"{root}/*/*/matrix/right"
+    return jobs.matrix_product_job(spark, left, right, scratch_path(spark, "matrix-product"))

@@ -72,7 +72,7 @@ def tagged_relations(spark: SparkSession, folder: str) -> DataFrame:
     """Both relations stacked as ``(join_key, source, payload, value)`` rows, null keys left out."""
     a = load(spark, folder, "relation_a").select("join_key", F.col("id").alias("payload"), "value")
     b = load(spark, folder, "relation_b").select("join_key", F.col("description").alias("payload"))
-    stacked = windows.tagged_union({"B": b, "A": a}, "join_key")
+    stacked = windows.tagged_union({"B": b, "A": a})
     return stacked.where(F.col("join_key").isNotNull()).select("join_key", "source", "payload", "value")
 
 
