@@ -17,7 +17,8 @@ WEEKDAY_LABELS = ["MON", "TUE", "WED", "THR", "FRI", "SAT", "SUN"]
 #: Label given to days that cannot be read.
 UNREADABLE_LABEL = "0"
 
-LENIENT_DATE_PATTERN = r"^ *([0-9]+)/([0-9]+)/([0-9]{4})([^0-9]|$)"
+#: Month, day and four-digit year at the start (after optional spaces), not followed by a digit.
+LENIENT_DATE_PATTERN = r"^ *([0-9]+/[0-9]+/[0-9]{4})(?![0-9])"
 
 
 def _col(c) -> Column:
@@ -25,14 +26,16 @@ def _col(c) -> Column:
 
 
 def lenient_date(c) -> Column:
-    """The date of a month/day/year text, or null when it cannot be read."""
-    c = _col(c)
-    ok = c.rlike(LENIENT_DATE_PATTERN)
-    month = F.regexp_extract(c, LENIENT_DATE_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(c, LENIENT_DATE_PATTERN, 2).try_cast("int")
-    year = F.regexp_extract(c, LENIENT_DATE_PATTERN, 3)
-    jan1 = F.try_to_date(F.concat(year, F.lit("-01-01")), "yyyy-MM-dd")
-    return F.when(ok & month.isNotNull() & day.isNotNull(),
+    """The date of a month/day/year text, or null when it cannot be read.
+
+    One regex pass extracts ``m/d/yyyy``; the pieces then come from a plain split.
+    """
+    core = F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 1)
+    parts = F.split(core, "/")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    jan1 = F.try_to_date(F.concat(F.get(parts, 2), F.lit("-01-01")), "yyyy-MM-dd")
+    return F.when((core != "") & month.isNotNull() & day.isNotNull(),
                   F.date_add(F.add_months(jan1, month - 1), day - 1))
 
 

@@ -1,0 +1,18 @@
+"""Task-count guard for steps that multiply their input rows.
+
+A small input stored as one large file is scanned by one task, and a join or generator that turns each
+of its rows into hundreds would then run single-threaded.  Inputs already split into at least as many
+tasks as the cluster has cores (the normal case for large tables) are left alone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_expansion(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
