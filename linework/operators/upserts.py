@@ -3,7 +3,7 @@
 Each commit writes a complete new version folder (``v00001``, ``v00002``, ...) holding ``data/`` and
 ``applied/`` (the batch ids merged so far), and only then creates a ``_committed`` marker.  Readers
 take the highest committed version, so a merge that dies half-way leaves no partial totals: its
-folder has no marker and is ignored (and overwritten by the next attempt).  Recording batch ids makes
+folder has no marker and is ignored; the next attempt takes the next number.  Recording batch ids makes
 re-applying a batch a no-op.  Writes are copy-on-write: the table is rewritten per version.
 """
 
@@ -21,7 +21,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _versions(self, committed: bool = True) -> list[int]:
         jvm, fs, root = _hadoop_path(self.spark, self.root)
         if not fs.exists(root):
             return []
@@ -29,7 +29,7 @@ class VersionedTable:
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_committed")):
+                if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_committed")):
                     out.append(int(name[1:]))
         return sorted(out)
 
@@ -52,12 +52,13 @@ class VersionedTable:
         return {r[0] for r in self.spark.read.parquet(self._dir(v) + "/applied").collect()}
 
     def commit(self, df: DataFrame, applied: set[str]) -> int:
-        v = self.version() + 1
+        # A fresh number past every folder, committed or not: a failed attempt is left as it is.
+        v = max(self._versions(committed=False), default=0) + 1
         target = self._dir(v)
-        df.write.mode("overwrite").parquet(target + "/data")
+        df.write.mode("errorifexists").parquet(target + "/data")
         ids = self.spark.createDataFrame([(b,) for b in sorted(applied)],
                                          T.StructType([T.StructField("batch_id", T.StringType())]))
-        ids.coalesce(1).write.mode("overwrite").parquet(target + "/applied")
+        ids.coalesce(1).write.mode("errorifexists").parquet(target + "/applied")
         jvm, fs, p = _hadoop_path(self.spark, target + "/_committed")
         fs.create(p, True).close()
         return v
