@@ -108,7 +108,7 @@ def secondary_sorted_relations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_row_carry(spark: SparkSession, folder: str) -> DataFrame:
-    """The original join's literal rule: each key's first sorted row lends its payload to the rest.
+    """A naive reduce-side join's rule: each key's first sorted row lends its payload to the rest.
 
     With a B row the carried value is its description; a key with only A rows carries the id of
     its first A row.
