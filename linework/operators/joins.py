@@ -25,6 +25,26 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str = "join_key",
     return f.join(d, on, "inner").select(*fact_cols, *dim_cols)
 
 
+def salted_lookup_join(fact: DataFrame, dim: DataFrame, heavy: list, on: str = "join_key",
+                       fact_cols=("id", "value"), dim_cols=("description",), buckets: int = 16) -> DataFrame:
+    """:func:`lookup_join` with the hot keys split over ``buckets`` tasks.
+
+    Fact rows of a key in ``heavy`` get a salt from a hash of the row (equal rows get equal salts,
+    so a recomputed task salts the same way); lookup rows of those keys are copied once per salt.
+    Every fact row still meets every lookup row of its key exactly once, so the result is the plain
+    join's.  ``heavy`` is a short list (see :func:`heavy_keys`): only its lookup rows are copied.
+    """
+    if not heavy:
+        return lookup_join(fact, dim, on, fact_cols, dim_cols)
+    hot = F.col(on).isin(list(heavy))
+    f = fact.select(on, *fact_cols).where(F.col(on).isNotNull()).withColumn(
+        "_salt", F.when(hot, F.pmod(F.xxhash64(on, *fact_cols), F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    d = (dim.select(on, *dim_cols).where(F.col(on).isNotNull())
+         .withColumn("_salt", F.explode(copies)))
+    return f.join(d, [on, "_salt"], "inner").select(*fact_cols, *dim_cols)
+
+
 def orphans(fact: DataFrame, dim: DataFrame, on: str = "join_key") -> DataFrame:
     """Fact rows whose key is null or matches no lookup row (anti join), repeats kept."""
     keys = dim.select(on).where(F.col(on).isNotNull())
@@ -62,3 +82,8 @@ def heavy_keys(df: DataFrame, on: str = "join_key", share: float = 0.01) -> Data
     threshold = math.ceil(share * total - 1e-9)
     return (counts.where(F.col("_n") >= F.lit(threshold))
             .select(on, F.col("_n").cast("double").alias("approx_rows")))
+
+
+def heavy_key_values(df: DataFrame, on: str = "join_key", share: float = 0.01) -> list:
+    """The keys of :func:`heavy_keys` as a list; at most ``1/share`` of them."""
+    return [r[0] for r in heavy_keys(df, on, share).select(on).collect()]

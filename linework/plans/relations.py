@@ -18,8 +18,13 @@ SELECT a.id, a.value, b.description FROM relation_a a JOIN relation_b b ON a.joi
 
 
 def lookup_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fact row with the description of its key: a true many-to-one inner join."""
-    return joins.lookup_join(load(spark, folder, "relation_a"), load(spark, folder, "relation_b"))
+    """Each fact row with the description of its key: a true many-to-one inner join.
+
+    Keys holding at least 1 % of the fact rows (one holds about a tenth) are salted over 16 tasks,
+    so the join does not wait on one task whether or not the lookup side is broadcast.
+    """
+    fact, dim = load(spark, folder, "relation_a"), load(spark, folder, "relation_b")
+    return joins.salted_lookup_join(fact, dim, joins.heavy_key_values(fact, "join_key", 0.01))
 
 
 LOOKUP_JOIN_ORPHANS_SQL = """

@@ -127,3 +127,19 @@ def test_replicate_and_bounds(spark):
     assert matrix.replicate(df, 4).count() == 12
     bad = matrix.out_of_bounds(df, rows=(0, 2), cols=(0, 5)).collect()
     assert [(r.i, r.j) for r in bad] == [(3, 9)]
+
+
+def test_salted_lookup_join_equals_the_plain_join(spark):
+    from linework.operators import joins
+    rnd = random.Random(9)
+    fact = [(f"a{k}", str(rnd.randrange(5)), "hot" if k % 3 else f"k{rnd.randrange(6)}") for k in range(900)]
+    fact += [("dup", "1", "hot")] * 3 + [("n", "1", None)]
+    dim = [("hot", "d1"), ("hot", "d2"), ("k1", "x"), ("k2", None), (None, "z")]
+    f = spark.createDataFrame(fact, "id string, value string, join_key string")
+    d = spark.createDataFrame(dim, "join_key string, description string")
+    plain = Counter(tuple(r) for r in joins.lookup_join(f, d).collect())
+    heavy = joins.heavy_key_values(f, "join_key", 0.1)
+    assert heavy == ["hot"]
+    salted = Counter(tuple(r) for r in joins.salted_lookup_join(f, d, heavy, buckets=7).collect())
+    assert salted == plain
+    assert sum(plain.values()) == 2 * 603 + sum(1 for r in fact if r[2] in ("k1", "k2"))
