@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .joins import heavy_key_values, salted_join
 
 
 def link_edges(df: DataFrame, node: str, targets: str) -> tuple[DataFrame, DataFrame]:
@@ -100,12 +101,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     """
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct().cache()
+    # Nodes linked from a large share of all edges (popular related videos) are salted in the
+    # per-round join, so their edges are spread over several tasks; found once, before the rounds.
+    hubs = heavy_key_values(und, "src", 0.01)
     labels = nodes.select("id", F.col("id").alias("label"))
     checkpoint_root(nodes.sparkSession)
     labels = labels.checkpoint(eager=True)
     for it in range(1, max_iter + 1):
         # Neighbours' labels plus each node's own, reduced by one min aggregate.
-        along = (und.join(labels.select(F.col("id").alias("src"), "label"), "src")
+        along = (salted_join(und, labels.select(F.col("id").alias("src"), "label"), "src", hubs)
                  .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")))
         own = labels.select("id", "label", F.col("label").alias("_old"))
         step = (along.unionByName(own).groupBy("id")

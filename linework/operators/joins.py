@@ -25,24 +25,31 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str = "join_key",
     return f.join(d, on, "inner").select(*fact_cols, *dim_cols)
 
 
-def salted_lookup_join(fact: DataFrame, dim: DataFrame, heavy: list, on: str = "join_key",
-                       fact_cols=("id", "value"), dim_cols=("description",), buckets: int = 16) -> DataFrame:
-    """:func:`lookup_join` with the hot keys split over ``buckets`` tasks.
-
-    Fact rows of a key in ``heavy`` get a salt from a hash of the row (equal rows get equal salts,
-    so a recomputed task salts the same way); lookup rows of those keys are copied once per salt.
-    Every fact row still meets every lookup row of its key exactly once, so the result is the plain
-    join's.  ``heavy`` is a short list (see :func:`heavy_keys`): only its lookup rows are copied.
+def salted_join(big: DataFrame, small: DataFrame, on: str, heavy: list, buckets: int = 16) -> DataFrame:
+    """Inner equi-join on ``on`` with the keys in ``heavy`` split over ``buckets`` tasks.
+
+    Rows of ``big`` with a heavy key get a salt from a hash of the whole row (equal rows get equal
+    salts, so a recomputed task salts the same way); rows of ``small`` with a heavy key are copied
+    once per salt.  Every row of ``big`` still meets every matching row of ``small`` exactly once,
+    so the result is the plain join's.  ``heavy`` is a short list (see :func:`heavy_key_values`);
+    only the ``small`` rows of those keys are copied.
     """
     if not heavy:
-        return lookup_join(fact, dim, on, fact_cols, dim_cols)
+        return big.join(small, on, "inner")
     hot = F.col(on).isin(list(heavy))
-    f = fact.select(on, *fact_cols).where(F.col(on).isNotNull()).withColumn(
-        "_salt", F.when(hot, F.pmod(F.xxhash64(on, *fact_cols), F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
+    salted = big.withColumn(
+        "_salt", F.when(hot, F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
     copies = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    d = (dim.select(on, *dim_cols).where(F.col(on).isNotNull())
-         .withColumn("_salt", F.explode(copies)))
-    return f.join(d, [on, "_salt"], "inner").select(*fact_cols, *dim_cols)
+    spread = small.withColumn("_salt", F.explode(copies))
+    return salted.join(spread, [on, "_salt"], "inner").drop("_salt")
+
+
+def salted_lookup_join(fact: DataFrame, dim: DataFrame, heavy: list, on: str = "join_key",
+                       fact_cols=("id", "value"), dim_cols=("description",), buckets: int = 16) -> DataFrame:
+    """:func:`lookup_join` with the hot keys split over ``buckets`` tasks (:func:`salted_join`)."""
+    f = fact.select(on, *fact_cols).where(F.col(on).isNotNull())
+    d = dim.select(on, *dim_cols).where(F.col(on).isNotNull())
+    return salted_join(f, d, on, heavy, buckets).select(*fact_cols, *dim_cols)
 
 
 def orphans(fact: DataFrame, dim: DataFrame, on: str = "join_key") -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .joins import heavy_key_values, salted_join
+
 _LOCAL_BITS = 33  # monotonically_increasing_id = task index << 33 | row index within the task
 
 
@@ -64,14 +66,16 @@ def number_within_key(df: DataFrame, key: str, order, name: str = "seq") -> Data
 def carry_first(df: DataFrame, key: str, order_struct, payload: str, carried: str = "carried") -> DataFrame:
     """Every row but each key's first (in ``order_struct`` order), with the first row's payload.
 
-    The first row is found with ``min_by`` (a partial aggregate), and copies are handled by
-    counting identical rows, so no key is ever gathered into one task.  Exactly one copy of the
+    The first row is found with ``min_by`` (a partial aggregate), copies are handled by counting
+    identical rows, and heavy keys are salted in the join back, so no key is gathered into one task.  Exactly one copy of the
     first row is left out; keys with a single row give nothing.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     firsts = df.groupBy(key).agg(F.min_by(F.struct(*cols), order_struct).alias("_first"))
-    joined = counted.join(firsts, key, "inner")
+    # A key holding a large share of the rows is salted so its rows meet their first row in
+    # several tasks (the first row is copied once per salt).
+    joined = salted_join(counted, firsts, key, heavy_key_values(df.where(F.col(key).isNotNull()), key, 0.01))
     is_first = F.lit(True)
     for c in cols:
         is_first = is_first & F.col(c).eqNullSafe(F.col(f"_first.{c}"))
