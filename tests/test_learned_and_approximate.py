@@ -115,3 +115,20 @@ def test_rate_model_beats_the_mean(spark, small):
     rmse = np.sqrt(((joined.predicted_rate - joined.rate) ** 2).mean())
     base = np.sqrt(((train.rate.mean() - joined.rate) ** 2).mean())
     assert rmse <= 0.85 * base
+
+
+def test_low_rank_factors_and_clusters_are_well_formed(spark, small):
+    factors = matrices.matrix_low_rank(spark, small).collect()
+    cells = _rows(small, "select i, j, sum(v)::DOUBLE from '{f}/matrix_a.parquet' where v is not null group by i, j")
+    rows = {c[0] for c in cells}
+    cols = {c[1] for c in cells}
+    assert {r.position for r in factors if r.side == "row"} == rows
+    assert {r.position for r in factors if r.side == "col"} == cols
+    assert all(len(r.factor) == 8 for r in factors)
+    spread = float(np.std([c[2] for c in cells]))
+    assert factors[0].fitted_rmse < spread
+    clusters = videos.video_feature_clusters(spark, small).collect()
+    ids = [r.video_id for r in clusters]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r[0] for r in _rows(small, "select distinct video_id from '{f}/videos.parquet'")}
+    assert len({r.cluster for r in clusters}) == 8
