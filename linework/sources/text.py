@@ -21,9 +21,15 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a path, as Spark reports it in ``_metadata.file_path``."""
-    _, fs, p = _hadoop_path(spark, path)
-    return fs.makeQualified(p).toString()
+    """The fully qualified, percent-encoded URI of a path, as ``_metadata.file_path`` spells it."""
+    jvm, fs, p = _hadoop_path(spark, path)
+    # Re-parsed from its string form, the way listed files are, so the spelling matches.
+    return jvm.org.apache.hadoop.fs.Path(fs.makeQualified(p).toString()).toUri().toString()
+
+
+def decode_path(c) -> Column:
+    """Undo the percent-encoding of a file URI (a literal ``+`` stays a ``+``)."""
+    return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -49,8 +55,9 @@ def read_lines(spark: SparkSession, path: str, with_files: bool = True) -> DataF
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    rel = F.when(F.col("_full_path").startswith(root),
-                 F.substring(F.col("_full_path"), len(root) + 1, 1 << 30)).otherwise(F.col("_full_path"))
+    rel = decode_path(F.when(F.col("_full_path").startswith(root),
+                             F.substring(F.col("_full_path"), len(root) + 1, 1 << 30))
+                      .otherwise(F.col("_full_path")))
     df = df.withColumn("file_path", rel)
     firsts = (df.where(F.col("_block") == 0).groupBy("file_path")
               .agg(F.min("_row").alias("_first_row")))

@@ -86,3 +86,12 @@ def test_read_delimited_and_by_filename(spark):
     a, b = read_by_filename(spark, root, "relation_a")
     assert {r.file_path for r in a.collect()} == {"relation_a-1.txt"}
     assert {r.file_path for r in b.collect()} == {"relation_a_dir/trips.csv"}
+
+
+def test_file_paths_with_spaces_plus_and_percent(spark):
+    root = tempfile.mkdtemp(prefix="names-")
+    os.makedirs(os.path.join(root, "a b+c"))
+    with open(os.path.join(root, "a b+c", "x y+z%.txt"), "w") as fh:
+        fh.write("line\n")
+    assert [r.file_path for r in read_lines(spark, root).collect()] == ["a b+c/x y+z%.txt"]
+    assert [r.file_path for r in byte_order_marks(spark, root).collect()] == ["a b+c/x y+z%.txt"]
