@@ -17,6 +17,8 @@ from ..sources.text import _hadoop_path
 
 
 class VersionedTable:
+    """A table kept as numbered, fully written version folders under ``root``; see the module notes."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -24,9 +24,7 @@ def test_counts_aggregate_before_the_shuffle(spark, small):
 def test_top_k_is_a_bounded_take(spark, small):
     df = videos.top_k_by_mean(spark, small)
     df.collect()
-    assert "TakeOrderedAndProject" in df._jdf.queryExecution().executedPlan().toString() or \
-        "TakeOrderedAndProject" in df._jdf.queryExecution().optimizedPlan().toString() or \
-        "GlobalLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+    assert "TakeOrderedAndProject" in _plan(df)
 
 
 def test_matrix_product_is_an_equi_join(spark, small):
