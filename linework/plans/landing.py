@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import base_name, clean_line
+from ..operators import aggregates
 from ..sources import landing
 from ..sources.text import byte_order_marks, read_lines
 from ..session import scratch_path
@@ -97,6 +98,24 @@ WHERE len(f) >= 7 AND regexp_matches(f[7], '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([
 """
 
 
+WEEKDAY_TOTALS_ALL_SOURCES_SQL = f"""
+WITH rows AS (
+  SELECT base, day, vehicles, trips FROM trip_days
+  UNION ALL SELECT base, day, vehicles, trips FROM ({PARSE_TRIP_LINES_SQL})
+)
+SELECT base, coalesce({LABEL_SQL}, '0') AS day_label, sum(trips)::BIGINT AS trips,
+       sum(vehicles)::BIGINT AS vehicles
+FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM rows) GROUP BY 1, 2
+"""
+
+
+def weekday_totals_all_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekday totals over the report table and the landed report files, stacked with repeats."""
+    table = load(spark, folder, "trip_days").select("base", "day", "vehicles", "trips")
+    files = landing.parse_trip_lines(_lines(spark, folder, TRIPS)).select("base", "day", "vehicles", "trips")
+    return aggregates.weekday_totals(table.unionByName(files)).select("base", "day_label", "trips", "vehicles")
+
+
 def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Crawl lines as ``(video_id, category, rating)`` by position."""
     return landing.parse_rating_lines(_lines(spark, folder, VIDEOS))

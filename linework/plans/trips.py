@@ -12,7 +12,6 @@ from ..functions.dates import iso_weekday, lenient_date, weekday_label
 from ..operators import aggregates, ranking
 from ..operators.upserts import VersionedTable, merge_sums
 from ..session import scratch_path
-from ..sources.landing import lines_under, parse_trip_lines
 from .tables import load
 
 # The lenient reading in DuckDB: regex groups, then date arithmetic from January 1.
@@ -150,19 +149,6 @@ def trips_per_vehicle_fit(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.least_squares_by(load(spark, folder, "trip_days"), "base", "vehicles", "trips")
 
 
-def file_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Trip rows parsed from the landed CSV report files (headers and bad records dropped)."""
-    lines = lines_under(load(spark, folder, "landing_lines"), "/trips/")
-    return parse_trip_lines(lines)
-
-
-def weekday_totals_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekday totals over the report table and the landed report files, stacked with repeats."""
-    table = load(spark, folder, "trip_days").select("base", "day", "vehicles", "trips")
-    files = file_trip_rows(spark, folder).select("base", "day", "vehicles", "trips")
-    return aggregates.weekday_totals(table.unionByName(files)).select("base", "day_label", "trips", "vehicles")
-
-
 WEEKDAY_TOTALS_MERGE_SQL = WEEKDAY_TOTALS_SQL
 
 #: Batches of the incremental totals: reports that arrived before this instant, then the rest.
