@@ -39,6 +39,16 @@ def lenient_date(c) -> Column:
                   F.date_add(F.add_months(jan1, month - 1), day - 1))
 
 
+def strict_date(c) -> Column:
+    """The date of a month/day/year text read strictly (real calendar dates only), else null."""
+    return F.try_to_date(_col(c), "M/d/yyyy")
+
+
+def iso_date_text(date) -> Column:
+    """A date written as ``yyyy-MM-dd``."""
+    return F.date_format(_col(date), "yyyy-MM-dd")
+
+
 def iso_weekday(date) -> Column:
     """1 for Monday through 7 for Sunday."""
     return (F.weekday(_col(date)) + 1).cast("int")

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from linework.functions.dates import day_label, iso_weekday, lenient_date
+from linework.functions.dates import day_label, iso_date_text, iso_weekday, lenient_date, strict_date
 from linework.functions.text import (clean_line, parse_decimal, parse_long, split_fields, split_tags,
                                      trim_control)
 
@@ -63,3 +63,9 @@ def test_weekday_numbers_and_labels(spark):
     assert _one(spark, lambda c: iso_weekday(lenient_date(c)), days) == [1, 4, 7, None, None]
     assert _one(spark, day_label, days) == ["MON", "THR", "SUN", "0", "0"]
     assert _one(spark, lambda c: day_label(c, raw_fallback=True), days) == ["MON", "THR", "SUN", "junk", None]
+
+
+def test_strict_dates_and_iso_text(spark):
+    days = ["2/28/2025", "2/30/2025", "1/5/2026 06:00", "junk"]
+    assert _one(spark, strict_date, days) == [dt.date(2025, 2, 28), None, None, None]
+    assert _one(spark, lambda c: iso_date_text(lenient_date(c)), days) == ["2025-02-28", "2025-03-02", "2026-01-05", None]
