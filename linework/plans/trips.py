@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_weekday, lenient_date, weekday_label
@@ -185,3 +185,27 @@ def monthly_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
     rows = df.select("base", month.alias("month"), "trips", "vehicles").where(F.col("month").isNotNull())
     return rows.groupBy("base", "month").agg(F.sum("trips").alias("trips"), F.sum("vehicles").alias("vehicles"),
                                              F.count(F.lit(1)).alias("n_reports"))
+
+
+WEEKDAY_SHARE_PER_BASE_SQL = f"""
+WITH t AS (
+  SELECT base, {LABEL_SQL} AS day_label, sum(trips)::BIGINT AS trips
+  FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM trip_days) WHERE d IS NOT NULL AND trips IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT base, day_label, trips, trips / sum(trips) OVER (PARTITION BY base) AS share FROM t
+"""
+
+
+def weekday_share_per_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Per base and weekday: trips on readable days and their share of the base's trips.
+
+    Weekday sums are aggregated first; the per-base total is then a window over at most seven
+    rows per base, never over raw report rows.
+    """
+    df = load(spark, folder, "trip_days").where(F.col("trips").isNotNull())
+    labelled = df.select("base", weekday_label(lenient_date("day")).alias("day_label"), "trips")
+    sums = (labelled.where(F.col("day_label").isNotNull())
+            .groupBy("base", "day_label").agg(F.sum("trips").alias("trips")))
+    total = F.sum("trips").over(Window.partitionBy("base"))
+    return sums.withColumn("share", F.col("trips") / total)
