@@ -140,6 +140,7 @@ def test_salted_lookup_join_equals_the_plain_join(spark):
     plain = Counter(tuple(r) for r in joins.lookup_join(f, d).collect())
     heavy = joins.heavy_key_values(f, "join_key", 0.1)
     assert heavy == ["hot"]
+    assert joins.heavy_key_values(f, "join_key", 0.1, sample_rows=200) == ["hot"]
     salted = Counter(tuple(r) for r in joins.salted_lookup_join(f, d, heavy, buckets=7).collect())
     assert salted == plain
     assert sum(plain.values()) == 2 * 603 + sum(1 for r in fact if r[2] in ("k1", "k2"))
