@@ -102,6 +102,10 @@ def heavy_key_values(df: DataFrame, on: str = "join_key", share: float = 0.01,
     """
     keyed = df.select(on).where(F.col(on).isNotNull())
     n = keyed.count()
+    expected = n
     if n > sample_rows:
         keyed = keyed.sample(fraction=sample_rows / n, seed=17)
-    return [r[0] for r in heavy_keys(keyed, on, share).select(on).collect()]
+        expected = sample_rows
+    threshold = max(1, math.ceil(share * expected - 1e-9))
+    counts = keyed.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.where(F.col("_n") >= threshold).select(on).collect()]
