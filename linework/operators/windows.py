@@ -58,17 +58,21 @@ def number_within_key(df: DataFrame, key: str, order, name: str = "seq") -> Data
     before = F.sum("_cnt").over(Window.partitionBy(key).orderBy("_task")
                                 .rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("_offset", F.coalesce(before, F.lit(0)))
-    out = ids.join(spans.select("_task", key, "_start", "_offset"), ["_task", key], "inner")
+    # Null-safe on the key, so rows with a null key are numbered as one group too.
+    spans = spans.select(F.col("_task").alias("_s_task"), F.col(key).alias("_s_key"), "_start", "_offset")
+    out = ids.join(spans, (F.col("_task") == F.col("_s_task")) & F.col(key).eqNullSafe(F.col("_s_key")), "inner")
     seq = F.col("_offset") + (F.col("_local") - F.col("_start")) + 1
-    return out.withColumn(name, seq.cast("bigint")).drop("_id", "_task", "_local", "_start", "_offset")
+    return out.withColumn(name, seq.cast("bigint")).drop("_id", "_task", "_local", "_start", "_offset",
+                                                         "_s_task", "_s_key")
 
 
 def carry_first(df: DataFrame, key: str, order_struct, payload: str, carried: str = "carried") -> DataFrame:
     """Every row but each key's first (in ``order_struct`` order), with the first row's payload.
 
     The first row is found with ``min_by`` (a partial aggregate), copies are handled by counting
-    identical rows, and heavy keys are salted in the join back, so no key is gathered into one task.  Exactly one copy of the
-    first row is left out; keys with a single row give nothing.
+    identical rows, and heavy keys are salted in the join back, so no key is gathered into one
+    task.  Exactly one copy of the first row is left out; keys with a single row give nothing.
+    Rows with a null key are left out.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))

@@ -56,6 +56,7 @@ def test_number_within_key_spreads_a_hot_key(spark):
     rows = [("hot", "A", f"p{rnd.randrange(50):02d}", None) for _ in range(3000)]
     rows += [(f"k{rnd.randrange(40)}", rnd.choice("AB"), f"p{rnd.randrange(9)}", rnd.choice([None, "v"]))
              for _ in range(2000)]
+    rows += [(None, "A", "p1", None), (None, "B", "p0", "v")]
     df = spark.createDataFrame(rows, "join_key string, source string, payload string, value string")
     order = [F.col("source").desc(), F.col("payload").asc_nulls_first(), F.col("value").asc_nulls_first()]
     out = windows.number_within_key(df, "join_key", order).collect()
