@@ -11,6 +11,7 @@ step on the small ``b x b`` projection then gives the leading eigenpair; converg
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,11 +49,13 @@ def leading_right_singular(cells: DataFrame, block_size: int = 16, max_iter: int
     prev = None
     theta = vec = None
     for _ in range(max_iter):
-        rows = [(int(cols[p]), int(k), float(w[p, k])) for p in range(n) for k in range(b)]
-        block = spark.createDataFrame(rows, _BLOCK_SCHEMA)
+        # The block travels as Arrow batches both ways (pandas in, pandas out), not as Python rows.
+        block = spark.createDataFrame(pd.DataFrame({"x": np.repeat(cols, b), "k": np.tile(np.arange(b, dtype=np.int32), n),
+                                                    "w": w.reshape(-1)}), _BLOCK_SCHEMA)
         z = np.zeros((n, b))
-        for x, k, val in _gram_times(a, F.broadcast(block) if n * b <= 1_000_000 else block).collect():
-            z[pos[int(x)], int(k)] = val
+        zdf = _gram_times(a, F.broadcast(block) if n * b <= 1_000_000 else block).toPandas()
+        if len(zdf):
+            z[[pos[int(x)] for x in zdf["x"]], zdf["k"].to_numpy(dtype=np.int64)] = zdf["z"].to_numpy()
         h = w.T @ z
         h = (h + h.T) / 2
         evals, evecs = np.linalg.eigh(h)
