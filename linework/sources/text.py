@@ -179,18 +179,19 @@ def write_lines(df: DataFrame, path: str, line: Column, mode: str = "overwrite",
 
 
 def write_key_value(df: DataFrame, path: str, key, value, key_sep: str = ",", value_sep: str = ",",
-                    order_by=None, mode: str = "overwrite") -> None:
+                    order_by=None, mode: str = "overwrite", single_file: bool = False) -> None:
     """Write ``key TAB value`` lines; several key or value columns are joined by the given separators.
 
     With ``order_by`` the output is globally sorted (range partitioned), so part files
-    concatenated in name order give sorted lines.
+    concatenated in name order give sorted lines.  ``single_file`` is for small, bounded results
+    (a top-K): it writes them through one task.
     """
     keys = key if isinstance(key, (list, tuple)) else [key]
     values = value if isinstance(value, (list, tuple)) else [value]
     if order_by is not None:
         df = df.orderBy(*order_by)
     line = F.concat(concat_fields(keys, key_sep), F.lit("\t"), concat_fields(values, value_sep))
-    write_lines(df, path, line, mode=mode)
+    write_lines(df, path, line, mode=mode, single_file=single_file)
 
 
 def write_tuples(df: DataFrame, path: str, key, value, key_sep: str = " ",
