@@ -92,37 +92,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("id", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id reachable through undirected edges.
 
-    Min-label propagation with pointer jumping: each round a node takes the smallest label among
-    itself and its neighbours, then the label of its label.  Stops when no label changes.
+    Each round a node, and the node that its label names, take the smallest label around the node; then
+    every node takes its label's label.  Trees of labels merge and flatten together, so the rounds grow
+    with the logarithm of a component's length.  The loop ends only when no label changes.
     """
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct().cache()
-    # Nodes linked from a large share of all edges (popular related videos) are salted in the
-    # per-round join, so their edges are spread over several tasks; found once, before the rounds.
+        .distinct().persist()
+    # Nodes on a large share of all edges are salted in the per-round join, so their edges are spread
+    # over several tasks; found once, before the rounds.
     hubs = heavy_key_values(und, "src", 0.01)
-    labels = nodes.select("id", F.col("id").alias("label"))
     checkpoint_root(nodes.sparkSession)
-    labels = labels.checkpoint(eager=True)
-    for it in range(1, max_iter + 1):
-        # Neighbours' labels plus each node's own, reduced by one min aggregate.
-        along = (salted_join(und, labels.select(F.col("id").alias("src"), "label"), "src", hubs)
-                 .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")))
-        own = labels.select("id", "label", F.col("label").alias("_old"))
-        step = (along.unionByName(own).groupBy("id")
-                .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
-        # Pointer jumping: a node adopts its label's own label.
-        jump = step.select(F.col("id").alias("label"), F.col("label").alias("_ll"))
-        step = step.join(jump, "label", "left").select(
-            "id", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
-        step = _cut(step, it, checkpoint_every).cache()
-        changed = step.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = step.drop("_old")
-        if changed == 0:
+    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    while True:
+        around = salted_join(und, labels.select(F.col("id").alias("src"), "label"), "src", hubs) \
+            .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        step = (around.unionByName(labels.withColumn("old", F.col("label"))).groupBy("id")
+                .agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        # A component's lowered label also reaches the node it was named after.
+        hooked = (step.unionByName(step.select(F.col("old").alias("id"), "label", F.lit(None).alias("old")))
+                  .groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        hooked = hooked.checkpoint(eager=True)
+        jump = hooked.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        labels = hooked.join(jump, "label").select("id", F.col("next").alias("label"), "old").checkpoint(eager=True)
+        if labels.where(F.col("label") != F.col("old")).isEmpty():
             break
+        labels = labels.drop("old")
     und.unpersist()
     return labels.select("id", F.col("label").alias("component"))
