@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import load
-from . import language, packing, pii, secrets, token_counts
+from . import decontamination, hamming, language, near_duplicates, packing, pii, secrets, token_counts, warc
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -56,3 +56,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
     return token_counts.token_counts(load(spark, folder, "documents"), tokenizer_path())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives, as read back: repeated payloads are revisits of their first page."""
+    records = warc.archive_pages(load(spark, folder, "pages"), with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with its numbers, names or units changed."""
+    return decontamination.find_leaks(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest sign codes of every embedding whose id is divisible by 50, among all embeddings."""
+    rows = load(spark, folder, "embeddings")
+    return hamming.nearest_codes(rows, rows.where("vec_id % 50 = 0"), k=10)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
+    return near_duplicates.near_duplicates(load(spark, folder, "documents"), size=4, percent=80)
