@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -38,8 +38,8 @@ def shingle_set(text: str, size: int) -> np.ndarray:
     return np.unique(out ^ out >> np.uint64(32))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One bucket key per band of the set's one-permutation sketch.
+def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One bucket key per band of the set's one-permutation sketch, and four bits of each bin.
 
     The range of hashes is cut into bins and each keeps its smallest one.  An empty bin copies that of
     the first filled bin in its own random order (optimal densification), so that bins of equal sets
@@ -51,25 +51,45 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     late = ~filled[source]
     if late.any():
         source[late] = _LOOKS[late, filled[_LOOKS[late]].argmax(axis=1)]
-    values = shingles[first[source]].reshape(BANDS, ROWS)
+    values = shingles[first[source]]
+    few = (values & np.uint64(15)).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    values = values.reshape(BANDS, ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in range(ROWS):
         keys = (keys ^ values[:, row]) * _MIX[0]
         keys ^= keys >> np.uint64(31)
-    return keys.view(np.int64)
+    return keys.view(np.int64), np.bitwise_or.reduce(few, axis=1).view(np.int64)
+
+
+def may_be_similar(a: Column, n_a: Column, b: Column, n_b: Column, percent: int) -> Column:
+    """Whether two sets can share ``percent`` of their union, by their sizes and the bins' four bits.
+
+    Bins of sets that similar agree at least that often; the bound is 5.5 standard deviations below, for
+    the number of bins that the smaller set fills, so it turns away one right pair in ten million.
+    """
+    marks, ones = 0x1111111111111111, []
+    for n in range(BINS // 16):
+        x = F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        ones.append(F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(marks))))
+    share = percent / 100 + (1 - percent / 100) / 16
+    filled = BINS * (1 - F.exp(-F.least(n_a, n_b) / BINS))
+    bound = BINS * (share - 5.5 * (share * (1 - share)) ** 0.5 / F.sqrt(filled))
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (BINS - sum(ones[1:], ones[0]) >= bound)
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``id``, ``n_shingles``, ``print`` (a hash of the set) and ``bands``."""
+    """``id``, ``n_shingles``, ``print`` (a hash of the set), ``bands`` and ``bits`` of the bins."""
 
-    @F.pandas_udf("n_shingles long, print binary, bands array<long>")
+    @F.pandas_udf("n_shingles long, print binary, bands array<long>, bits array<long>")
     def sketch(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             rows = []
             for text in batch:
                 found = shingle_set(text, size)
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), band_keys(found) if len(found) else []))
-            yield pd.DataFrame(rows, columns=["n_shingles", "print", "bands"])
+                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()),
+                             *(band_keys(found) if len(found) else ([], []))))
+            yield pd.DataFrame(rows, columns=["n_shingles", "print", "bands", "bits"])
 
     return docs.select("id", sketch("text").alias("s")).select("id", "s.*")
 
@@ -98,8 +118,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     Equal sets are one node from the start.  In each bucket of a band, a star of comparisons leads from one
     document to those of other groups; then, while a bucket still spans several groups, from ever more of
-    its documents.  So a large group of copies costs about one comparison a document, no two documents
-    of one bucket stay apart uncompared, and a pair exactly at 80 % shares no bucket once in 10 million.
+    its documents, until none is left.  Only pairs whose sketches allow it are compared in full
+    (:func:`may_be_similar`).  A pair exactly at 80 % shares no bucket once in ten million.
 
     Null, empty and blank texts have no shingles and are linked with nothing.  Rows that share an id are
     one document, whose rows are all returned; null ids are never linked.  Other columns are ignored.
@@ -120,12 +140,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     # Buckets of two or more different sets; "turn" orders a bucket's members, from 0, about one a unit.
     banded = (usable.join(same.select("id"), "id", "left_anti")
-              .select("id", "n_shingles", F.explode("bands").alias("band"))
+              .select("id", "n_shingles", "bits", F.explode("bands").alias("band"))
               .withColumn("chance", F.xxhash64("band", "id")))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("chance").alias("least")).where("many > 1")
+    shared = banded.select("band", "chance").groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("chance").alias("least")).where("many > 1")
     chance = F.col("chance") / 2.0 ** 64 + 0.5
     buckets = kept("buckets", banded.join(kept("shared", shared), "band").select(
-        "band", "id", "n_shingles", "many", F.when(F.col("chance") == F.col("least"), 0.0)
+        "band", "id", "n_shingles", "bits", "many", F.when(F.col("chance") == F.col("least"), 0.0)
         .otherwise(F.greatest(chance * F.col("many"), F.lit(1e-9))).alias("turn")))
     largest = buckets.agg(F.max("many")).first()[0] or 0
 
@@ -142,8 +162,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         labelled = buckets.join(groups, "id")
         star = labelled.where((F.col("turn") >= start) & (F.col("turn") < end)).select(
             "band", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("turn").alias("turn_a"),
-            F.col("component").alias("from"))
-        alike = 100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")
+            F.col("component").alias("from"), F.col("bits").alias("bits_a"))
+        alike = may_be_similar(F.col("bits_a"), F.col("n_a"), F.col("bits"), F.col("n_shingles"), percent)
         pairs = star.join(labelled, (star["band"] == labelled["band"]) & (F.col("turn_a") < F.col("turn"))
                           & (F.col("from") != F.col("component")) & alike)
         pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
