@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import load
-from . import decontamination, hamming, language, near_duplicates, packing, pii, secrets, token_counts, warc
+from . import (decontamination, hamming, language, near_duplicates, packing, pii, repeated_text, secrets,
+               token_counts, warc)
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -78,3 +79,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 % alike."""
     return near_duplicates.near_duplicates(load(spark, folder, "documents"), size=4, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that stand in an earlier one, as a digest."""
+    left = repeated_text.remove_repeated_text(load(spark, folder, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
