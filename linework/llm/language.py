@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
+PART = 20_000  # words scored at a time
 UNKNOWN = "und"
 
 
@@ -66,7 +67,7 @@ class WordScores(dict):
     """Word -> row of ``matrix``; a word met for the first time is scored by its n-grams and kept until
     ``most`` such words are there."""
 
-    def __init__(self, model: LanguageModel, most: int = 400_000):
+    def __init__(self, model: LanguageModel, most: int = 150_000):
         super().__init__()
         self.model, self.most = model, most
         self.matrix = np.zeros((len(model.words) + most + 1, len(model.languages)), np.float32)
@@ -97,10 +98,10 @@ class WordScores(dict):
         if not self.model.languages or not any(c.isalpha() for w in words for c in w):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.model.languages))
-        for at in range(0, len(words), 100_000):
-            if len(self) + 100_000 > len(self.matrix):
+        for at in range(0, len(words), PART):
+            if len(self) + PART > len(self.matrix):
                 self._reset()
-            part = words[at:at + 100_000]
+            part = words[at:at + PART]
             rows = np.fromiter(map(self.__getitem__, part), np.int64, len(part))
             total += self.matrix[rows].sum(axis=0, dtype=np.float64)
         odds = np.exp(total - total.max())
@@ -124,7 +125,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for batch in texts:
             yield pd.DataFrame([scores.predict(t) for t in batch], columns=["lang_pred", "score"])
 
-    return docs.withColumn(name, predict(F.coalesce(F.col(text_col), F.lit(""))))
+    # "Nondeterministic" keeps Spark from predicting a second time for a filter on the result.
+    return docs.withColumn(name, predict.asNondeterministic()(F.coalesce(F.col(text_col), F.lit(""))))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5,

@@ -50,7 +50,7 @@ class PreTokenTable(dict):
     which bounds a worker's memory however many different words a corpus has.
     """
 
-    def __init__(self, vocabulary: str, value, known: dict | None = None, most: int = 400_000):
+    def __init__(self, vocabulary: str, value, known: dict | None = None, most: int = 150_000):
         super().__init__(known or {})
         self.value, self.known, self.most = value, known or {}, most
         self.tokenizer = Tokenizer.from_str(vocabulary)
