@@ -60,8 +60,9 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
 
     Piece number ``first + i`` of that length starts at ``offset`` in sequence ``sequence + i``.
     Lengths are taken from the longest.  In each sweep the waiting pieces of a length meet the smallest
-    gap that holds them; as many as there are such gaps are placed, lowest rank first, their gaps shrink,
-    and the rest sweep on to the next larger gap.  Pieces for which no gap is left open new sequences.
+    gaps that hold them, lowest rank first; these are filled, shrink, and the rest sweep on to the next
+    larger gap.  Pieces for which no gap is left open new sequences.  The places are those of best fit one
+    piece at a time.
     """
     gaps: list[tuple[int, int, int]] = []  # size, first sequence, how many sequences; sorted
     plan, opened = [], 0
@@ -70,18 +71,20 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
         while waiting:
             at = bisect_left(gaps, (length, -1, -1))
             if at == len(gaps):
-                new = -(-waiting // (capacity // length))
+                new = max(1, waiting // (capacity // length))  # as many as will be full, then one for the rest
                 insort(gaps, (capacity, opened, new))
                 opened += new
                 continue
             size, sequence, many = gaps.pop(at)
-            taken = min(many, waiting)
-            plan.append((length, placed, taken, sequence, capacity - size))
+            each = min(size // length, waiting)  # pieces that go into one gap
+            taken = min(many, waiting // each)
+            for _ in range(each):
+                plan.append((length, placed, taken, sequence, capacity - size))
+                size, placed, waiting = size - length, placed + taken, waiting - taken
             if taken < many:
-                insort(gaps, (size, sequence + taken, many - taken))
-            if size > length:
-                insort(gaps, (size - length, sequence, taken))
-            placed, waiting = placed + taken, waiting - taken
+                insort(gaps, (size + each * length, sequence + taken, many - taken))
+            if size:
+                insort(gaps, (size, sequence, taken))
     return plan
 
 
