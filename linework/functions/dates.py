@@ -26,17 +26,19 @@ def _col(c) -> Column:
 
 
 def lenient_date(c) -> Column:
-    """The date of a month/day/year text, or null when it cannot be read.
+    """The date of a month/day/year text, or null when it cannot be read or lies outside the years
+    1 to 9999.
 
     One regex pass extracts ``m/d/yyyy``; the pieces then come from a plain split.
     """
     core = F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 1)
     parts = F.split(core, "/")
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
+    # Larger numbers leave the range of dates from any year.
+    number = lambda at, most: F.nullif(F.least(F.get(parts, at).try_cast("decimal(38,0)"), F.lit(most)), F.lit(most)).cast("int")
+    month, day = number(0, 12 * 10_000), number(1, 366 * 10_000)
     jan1 = F.try_to_date(F.concat(F.get(parts, 2), F.lit("-01-01")), "yyyy-MM-dd")
-    return F.when((core != "") & month.isNotNull() & day.isNotNull(),
-                  F.date_add(F.add_months(jan1, month - 1), day - 1))
+    date = F.date_add(F.add_months(jan1, month - 1), day - 1)
+    return F.when((core != "") & date.between(F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")), date)
 
 
 def strict_date(c) -> Column:

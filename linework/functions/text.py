@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 BOM = "﻿"
 
 #: Optional sign and decimal digits: the accepted spelling of an integer field.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 #: A decimal number such as ``4``, ``4.25``, ``.5`` or ``-1e2``, or ``NaN``.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?NaN$"
+DECIMAL_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 
 
 def _col(c) -> Column:
@@ -102,10 +102,6 @@ def parse_long(c) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
-def is_long(c) -> Column:
-    return parse_long(c).isNotNull()
-
-
 def parse_decimal(c) -> Column:
     """A decimal number or ``NaN`` as a double, else null."""
     c = _col(c)
@@ -114,7 +110,7 @@ def parse_decimal(c) -> Column:
 
 def trim_control(c) -> Column:
     """Strip characters up to U+0020 (spaces, tabs and other controls) from both ends."""
-    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def base_name(c) -> Column:

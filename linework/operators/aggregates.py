@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import WEEKDAY_LABELS, day_label
 
 
-def count_by(df: DataFrame, keys, name: str = "n") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def sum_by(df: DataFrame, keys, measures) -> DataFrame:
     """Sum several measures per key in one pass (nulls ignored; null if all are null)."""
     return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
@@ -74,28 +70,27 @@ def least_squares_by(df: DataFrame, key: str, x: str, y: str) -> DataFrame:
 
 
 def exact_products(df: DataFrame, keys, value: str = "v") -> DataFrame:
-    """Per key: ``n_values`` and the exact 64-bit product of the non-null values.
+    """Per key: ``n_values`` and the exact product of the non-null integers, as a 38-digit decimal.
 
-    A product past 64 bits is an error.  First pass (partial aggregates): counts, zeros, negatives
+    ``product`` is null if it has more digits.  First pass (partial aggregates): counts, zeros, negatives
     and the sum of log2 magnitudes, which bounds the product.  Second pass: only for groups with
-    no zero and a magnitude that fits, the factors of magnitude 2 or more are multiplied exactly;
-    there are at most 63 of them, so that small list is all any group ever holds.
+    no zero and a magnitude that can fit, the factors of magnitude 2 or more are multiplied exactly;
+    there are at most 126 of them, so that small list is all any group ever holds.
     """
-    rows = df.where(F.col(value).isNotNull())
-    v = F.col(value)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("decimal(20,0)").alias("_v"))
+    v = F.col("_v")
     stats = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_values"),
         F.count(F.when(v == 0, 1)).alias("_zeros"),
         F.count(F.when(v < 0, 1)).alias("_neg"),
-        F.sum(F.when(v != 0, F.log2(F.abs(v.cast("double"))))).alias("_log2"))
-    fits = (F.col("_zeros") == 0) & (F.coalesce(F.col("_log2"), F.lit(0.0)) < 63.5)
+        F.coalesce(F.sum(F.when(v != 0, F.log2(F.abs(v.cast("double"))))), F.lit(0.0)).alias("_log2"))
+    fits = (F.col("_zeros") == 0) & (F.col("_log2") < 126.5)  # 10 ** 38 is 2 ** 126.2
     big = (rows.where(F.abs(v) >= 2)
            .join(stats.where(fits).select(*keys), list(keys), "left_semi")
            .groupBy(*keys).agg(F.collect_list(F.abs(v)).alias("_factors")))
-    magnitude = F.aggregate(F.col("_factors"), F.lit(1).cast("bigint"), lambda acc, x: acc * x)
-    signed = F.when(F.col("_neg") % 2 == 1, -F.coalesce(magnitude, F.lit(1).cast("bigint"))) \
-        .otherwise(F.coalesce(magnitude, F.lit(1).cast("bigint")))
-    product = (F.when(F.col("_zeros") > 0, F.lit(0).cast("bigint"))
-               .when(~fits, F.raise_error(F.lit("64-bit overflow in product")).cast("bigint"))
-               .otherwise(signed))
-    return stats.join(big, list(keys), "left").select(*keys, "n_values", product.alias("product"))
+    one = F.lit(1).cast("decimal(38,0)")
+    magnitude = F.aggregate(F.coalesce("_factors", F.array().cast("array<decimal(20,0)>")), one,
+                            lambda acc, x: F.try_multiply(acc, x).cast("decimal(38,0)"))
+    product = (F.when(F.col("_zeros") > 0, F.lit(0).cast("decimal(38,0)"))
+               .when(fits, F.when(F.col("_neg") % 2 == 1, -magnitude).otherwise(magnitude)))
+    return stats.join(big, list(keys), "left").select(*keys, "n_values", product.cast("decimal(38,0)").alias("product"))

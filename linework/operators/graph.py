@@ -88,6 +88,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = new.drop("_old")
         if delta < tol:
             break
+    else:
+        raise ArithmeticError(f"no convergence within {max_iter} rounds")
     weighted.unpersist()
     return ranks.select("id", "rank")
 

@@ -91,21 +91,12 @@ def heavy_keys(df: DataFrame, on: str = "join_key", share: float = 0.01) -> Data
             .select(on, F.col("_n").cast("double").alias("approx_rows")))
 
 
-def heavy_key_values(df: DataFrame, on: str = "join_key", share: float = 0.01,
-                     sample_rows: int = 1_000_000) -> list:
+def heavy_key_values(df: DataFrame, on: str = "join_key", share: float = 0.01) -> list:
     """Keys holding at least ``share`` of the keyed rows, as a list of at most ``1/share`` keys.
 
-    Used to decide which keys to salt, so it may look at a uniform sample: with more than
-    ``sample_rows`` keyed rows, a seeded sample of about that many rows is counted instead of all
-    of them, which keeps the counting shuffle small however many distinct keys there are.  A key
-    near the threshold may fall either way; results never depend on it, only task sizes do.
+    Counted over all rows, by a partial aggregate over the key column alone.
     """
     keyed = df.select(on).where(F.col(on).isNotNull())
-    n = keyed.count()
-    expected = n
-    if n > sample_rows:
-        keyed = keyed.sample(fraction=sample_rows / n, seed=17)
-        expected = sample_rows
-    threshold = max(1, math.ceil(share * expected - 1e-9))
+    threshold = max(1, math.ceil(share * keyed.count() - 1e-9))
     counts = keyed.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
     return [r[0] for r in counts.where(F.col("_n") >= threshold).select(on).collect()]

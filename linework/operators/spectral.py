@@ -69,6 +69,8 @@ def leading_right_singular(cells: DataFrame, block_size: int = 16, max_iter: int
                 break
         prev = theta
         w, _ = np.linalg.qr(z @ evecs)
+    else:
+        raise ArithmeticError(f"no convergence within {max_iter} rounds")
     a.unpersist()
     vec = vec / np.linalg.norm(vec)
     top = int(np.argmax(np.abs(vec)))  # first index of the largest magnitude = smallest x

@@ -8,11 +8,11 @@ from a small table of counts per (task, key).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import settled
 from .joins import heavy_key_values, salted_join
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = task index << 33 | row index within the task
@@ -48,9 +48,7 @@ def number_within_key(df: DataFrame, key: str, order, name: str = "seq") -> Data
     ids = sorted_df.withColumn("_id", F.monotonically_increasing_id())
     ids = ids.withColumn("_task", F.shiftright("_id", _LOCAL_BITS)) \
              .withColumn("_local", F.col("_id").bitwiseAND((1 << _LOCAL_BITS) - 1))
-    # Both branches below read the same numbered rows.  Recomputing them (after a lost executor)
-    # gives the same numbers: range boundaries come from a seeded sample.
-    ids = ids.persist(StorageLevel.MEMORY_AND_DISK)
+    ids = settled(ids, "numbered")  # both branches below read the same numbers
     # Per (task, key): how many rows and where the key starts in the task.  At most
     # (keys + tasks) rows, so the per-key running sum below never sees a large group.
     spans = ids.groupBy("_task", key).agg(F.count(F.lit(1)).alias("_cnt"),
@@ -69,21 +67,20 @@ def number_within_key(df: DataFrame, key: str, order, name: str = "seq") -> Data
 def carry_first(df: DataFrame, key: str, order_struct, payload: str, carried: str = "carried") -> DataFrame:
     """Every row but each key's first (in ``order_struct`` order), with the first row's payload.
 
-    The first row is found with ``min_by`` (a partial aggregate), copies are handled by counting
-    identical rows, and heavy keys are salted in the join back, so no key is gathered into one
-    task.  Exactly one copy of the first row is left out; keys with a single row give nothing.
+    The first row is found with ``min_by`` (a partial aggregate) and heavy keys are salted in the join
+    back, so no key is gathered into one task.  Only rows equal to their key's first are counted.
+    Exactly one copy of the first row is left out; keys with a single row give nothing.
     Rows with a null key are left out.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    firsts = df.groupBy(key).agg(F.min_by(F.struct(*cols), order_struct).alias("_first"))
+    cols, rows = df.columns, df.where(F.col(key).isNotNull())
+    firsts = rows.groupBy(key).agg(F.min_by(F.struct(*cols), order_struct).alias("_first"))
     # A key holding a large share of the rows is salted so its rows meet their first row in
     # several tasks (the first row is copied once per salt).
-    joined = salted_join(counted, firsts, key, heavy_key_values(df.where(F.col(key).isNotNull()), key, 0.01))
+    joined = salted_join(rows, firsts, key, heavy_key_values(rows, key, 0.01))
     is_first = F.lit(True)
     for c in cols:
         is_first = is_first & F.col(c).eqNullSafe(F.col(f"_first.{c}"))
-    copies = F.when(is_first, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    return (joined.withColumn("_k", copies).where(F.col("_k") > 0)
-            .withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_k").cast("int"))))
-            .select(*cols, F.col(f"_first.{payload}").alias(carried)))
+    out = joined.select(*cols, F.col(f"_first.{payload}").alias(carried), is_first.alias("_is_first"))
+    copies = out.where("_is_first").groupBy(*cols, carried).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    copies = copies.withColumn("_n", F.explode(F.sequence(F.lit(2), F.col("_n"))))
+    return out.where("not _is_first").drop("_is_first").unionByName(copies.drop("_n"))

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import base_name, clean_line
-from ..operators import aggregates
+from ..operators import aggregates, windows
 from ..sources import landing
-from ..sources.text import byte_order_marks, read_lines
+from ..sources.text import file_stats, read_by_filename, read_lines
 from ..session import scratch_path
 from . import jobs
 from .trips import LABEL_SQL, LENIENT_DATE_SQL
@@ -36,11 +35,9 @@ def stage_files(spark: SparkSession, folder: str, fragment: str | None = None) -
     return root
 
 
-# DuckDB: the cleaned line (first-line mark and trailing carriage return removed) and its fields.
+# DuckDB: the cleaned line (leading byte-order mark and trailing carriage return removed) and its fields.
 _CLEAN_SQL = r"""
-SELECT file_path, line_no, line,
-       CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '')
-            ELSE regexp_replace(line, '\r$', '') END AS clean
+SELECT file_path, line_no, line, regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS clean
 FROM landing_lines WHERE contains(file_path, '{fragment}')
 """
 
@@ -149,14 +146,7 @@ FROM landing_lines GROUP BY file_path
 
 def landing_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file, once written and read back: lines, empty lines and a byte-order mark."""
-    root = stage_files(spark, folder)
-    lines = read_lines(spark, root)
-    body = clean_line("line", F.lit(False))  # carriage return only; the mark is reported, not removed
-    stats = lines.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.length(body) == 0, 1)).alias("n_empty"))
-    return stats.join(byte_order_marks(spark, root), "file_path", "left").select(
-        "file_path", "n_lines", "n_empty", F.coalesce("has_bom", F.lit(False)).alias("has_bom"))
+    return file_stats(read_lines(spark, stage_files(spark, folder)))
 
 
 SPLIT_RELATIONS_BY_FILENAME_SQL = """
@@ -168,11 +158,9 @@ FROM landing_lines WHERE contains(file_path, '/join/') GROUP BY file_path
 
 def split_relations_by_filename(spark: SparkSession, folder: str) -> DataFrame:
     """Each join-directory file labelled A or B by its base name, with its line count."""
-    root = stage_files(spark, folder, JOIN)
-    lines = read_lines(spark, root)
-    side = F.when(base_name("file_path").contains("relation_a"), F.lit("A")).otherwise(F.lit("B"))
-    return lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines")).select(
-        "file_path", side.alias("side"), "n_lines")
+    a, b = read_by_filename(spark, stage_files(spark, folder, JOIN), "relation_a")
+    lines = a.withColumn("side", F.lit("A")).unionByName(b.withColumn("side", F.lit("B")))
+    return lines.groupBy("file_path", "side").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 GENRE_COUNT_JOB_SQL = f"""
@@ -211,6 +199,35 @@ def weekday_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.weekday_totals_job(spark, root, scratch_path(spark, "weekday-totals"))
 
 
+WEEKDAY_REPORT_JOB_SQL = f"""
+SELECT row_number() OVER (ORDER BY base, day_no) AS line_no,
+       base || ',' || day_label || chr(9) || coalesce(trips::VARCHAR, '') || ',' || coalesce(vehicles::VARCHAR, '') AS line
+FROM (SELECT *, coalesce(list_position(['MON','TUE','WED','THR','FRI','SAT','SUN'], day_label), 0) AS day_no
+      FROM ({WEEKDAY_TOTALS_JOB_SQL}))
+"""
+
+
+def weekday_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the weekday totals job writes, numbered in the order of the report."""
+    totals = weekday_totals_job(spark, folder)
+    report = totals.select(F.lit(0).alias("report"), "base", jobs.day_number("day_label").alias("day_no"),
+                           jobs.weekday_line().alias("line"))
+    return windows.number_within_key(report, "report", [F.col("base"), F.col("day_no")], "line_no") \
+        .select("line_no", "line")
+
+
+WEEKDAY_TOTALS_RAW_LABEL_JOB_SQL = f"""
+SELECT base, coalesce({LABEL_SQL}, day) AS day_label, sum(trips)::BIGINT AS trips, sum(vehicles)::BIGINT AS vehicles
+FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM ({PARSE_TRIP_LINES_SQL})) GROUP BY 1, 2
+"""
+
+
+def weekday_totals_raw_label_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The second weekday totals job, which keeps unreadable days under their own text."""
+    root = stage_files(spark, folder, TRIPS)
+    return jobs.weekday_totals_raw_label_job(spark, root, scratch_path(spark, "weekday-totals-raw"))
+
+
 TOP_CATEGORIES_JOB_SQL = f"""
 WITH r AS ({PARSE_RATING_LINES_SQL}),
 m AS (SELECT DISTINCT regexp_replace(category, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS category, mean_rating
@@ -254,7 +271,5 @@ GROUP BY a.i, b.j
 
 def matrix_product_job(spark: SparkSession, folder: str) -> DataFrame:
     """The matrix product job over the landed left and right matrix files."""
-    root = stage_files(spark, folder, "/matrix/")
-    # Globs of every matrix/left and matrix/right folder under the restored tree.
-    left, right = f"{root}/*/*/matrix/left", f"{root}/*/*/matrix/right"
+    left, right = (stage_files(spark, folder, side) for side in (LEFT_MATRIX, RIGHT_MATRIX))
     return jobs.matrix_product_job(spark, left, right, scratch_path(spark, "matrix-product"))

@@ -23,8 +23,8 @@ def lines_under(lines: DataFrame, fragment: str) -> DataFrame:
 
 
 def with_clean_line(lines: DataFrame) -> DataFrame:
-    """Add ``clean``: the line without a trailing carriage return or a first-line byte-order mark."""
-    return lines.withColumn("clean", clean_line("line", F.col("line_no") == 1))
+    """Add ``clean``: the line without a trailing carriage return or a leading byte-order mark."""
+    return lines.withColumn("clean", clean_line("line"))
 
 
 def restore_files(spark: SparkSession, lines: DataFrame, root: str) -> str:
@@ -76,10 +76,8 @@ def parse_movie_lines(lines: DataFrame, keep_rejects: bool = False) -> DataFrame
 
 def drop_file_headers(df: DataFrame, line_col: str = "clean") -> DataFrame:
     """Drop every line equal to its file's first line; a header is never trusted for names."""
-    headers = df.where(F.col("line_no") == 1).select("file_path", F.col(line_col).alias("_header"))
-    return (df.join(headers, "file_path", "left")
-            .where(F.col("_header").isNull() | (F.col(line_col) != F.col("_header")))
-            .drop("_header"))
+    headers = df.where(F.col("line_no") == 1).select("file_path", line_col)
+    return df.join(headers, ["file_path", line_col], "left_anti").select(*df.columns)
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Readers and writers for line-oriented text files.
 
 Lines are read with ``\\n`` as the only line separator, so a carriage return before the newline stays
-in the line (the parsers strip it) and a stray carriage return inside a line never splits it.
+in the line (the parsers strip it) and a stray carriage return inside a line never splits it.  Spark's
+reader itself removes a UTF-8 byte-order mark at the start of a file.
 Writers replace earlier output (``overwrite``) or refuse to touch it (``errorifexists``), per job.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import base_name, clean_line, concat_fields, has_fields, split_keep_all
+from ..functions.text import base_name, clean_line, concat_fields, has_fields, parse_decimal, parse_long, split_keep_all
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -32,68 +33,40 @@ def decode_path(c) -> Column:
     return F.url_decode(F.regexp_replace(c, r"\+", "%2B"))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    _, fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under ``path`` (recursively), in one scan.
 
-
-def read_lines(spark: SparkSession, path: str, with_files: bool = True) -> DataFrame:
-    """Read every file under ``path`` (recursively) as lines.
-
-    Columns: ``line``, and with ``with_files`` also ``file_path`` (relative to ``path``),
-    ``is_first`` (the file's first line) and ``line_order`` (increasing within a file, in line
-    order; not contiguous).  The first line is found without gathering a file into one task: a
-    split starting at byte 0 holds it, and within a split rows keep their order.
+    Columns: ``file_path`` (relative to ``path``), ``line``, ``line_order`` (increasing within a file, in
+    line order; not contiguous) and ``file_size`` in bytes.
     """
     raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    if not with_files:
-        return raw.select(F.col("value").alias("line"))
     root = qualify(spark, path).rstrip("/") + "/"
-    df = raw.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_full_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    rel = decode_path(F.when(F.col("_full_path").startswith(root),
-                             F.substring(F.col("_full_path"), len(root) + 1, 1 << 30))
-                      .otherwise(F.col("_full_path")))
-    df = df.withColumn("file_path", rel)
-    firsts = (df.where(F.col("_block") == 0).groupBy("file_path")
-              .agg(F.min("_row").alias("_first_row")))
-    # line_order: block offset first, then row id within the split.
-    out = (df.join(firsts, "file_path", "left")
-           .withColumn("is_first", F.coalesce(F.col("_row") == F.col("_first_row"), F.lit(False)))
-           .withColumn("line_order", F.struct(F.col("_block"), F.col("_row")))
-           .select("file_path", "line", "is_first", "line_order"))
-    return out
-
-
-def byte_order_marks(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_path, has_bom)`` for every file under ``path``: does it start with a UTF-8 mark?
-
-    Line readers drop the mark from a file's first line, so it is looked up in the file's first
-    three bytes instead, through the file system API (one small read per file, not per line).
+    full = F.col("_metadata.file_path")
+    rel = F.when(full.startswith(root), F.substring(full, len(root) + 1, 1 << 30)).otherwise(full)
+    # Block offset first, then the row's place in its split.
+    order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return raw.select(decode_path(rel).alias("file_path"), F.col("value").alias("line"), order.alias("line_order"),
+                      F.col("_metadata.file_size").alias("file_size"))
+
+
+def first_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``(file_path, line)``: the first line of each file, found by a partial aggregate."""
+    return lines.groupBy("file_path").agg(F.min_by(line, "line_order").alias(line))
+
+
+def file_stats(lines: DataFrame) -> DataFrame:
+    """Per file of :func:`read_lines`: ``n_lines``, ``n_empty`` (a carriage return aside) and ``has_bom``.
+
+    The reader drops a byte-order mark, so a file that starts with one is longer than its lines and
+    their newlines by the mark's three bytes (two if the last line has no newline).
     """
-    jvm, fs, root = _hadoop_path(spark, path)
-    prefix = fs.makeQualified(root).toString().rstrip("/") + "/"
-    found = []
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        full = status.getPath().toString()
-        name = status.getPath().getName()
-        if name.startswith((".", "_")):
-            continue
-        head = b""
-        if status.getLen() >= 3:
-            stream = fs.open(status.getPath())
-            try:
-                head = bytes((stream.read() & 0xFF) for _ in range(3))
-            finally:
-                stream.close()
-        found.append((full[len(prefix):] if full.startswith(prefix) else full, head == b"\xef\xbb\xbf"))
-    return spark.createDataFrame(found, "file_path string, has_bom boolean")
+    body = clean_line("line", F.lit(False))
+    stats = lines.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.length(body) == 0, 1)).alias("_empty"),
+        (F.max("file_size") - F.sum(F.octet_length("line") + 1) >= 2).alias("has_bom"),
+        F.min_by(body, "line_order").alias("_first"))
+    mark_alone = (F.col("has_bom") & (F.col("_first") == "")).cast("long")  # such a line is not empty
+    return stats.select("file_path", "n_lines", (F.col("_empty") - mark_alone).alias("n_empty"), "has_bom")
 
 
 def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = False) -> DataFrame:
@@ -102,17 +75,14 @@ def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = F
     ``fields`` holds every piece of the split; test record length with
     :func:`linework.functions.text.has_fields`, which applies the trailing-empty-field rule.
 
-    A leading byte-order mark on a file's first line and a trailing carriage return are removed.
+    A byte-order mark at a file's start and a trailing carriage return are removed.
     With ``drop_header`` every line equal to its file's first line is dropped (a header repeated
     inside the file goes too); header names are never used, fields bind by position.
     """
-    df = read_lines(spark, path)
-    df = df.withColumn("line", clean_line("line", F.col("is_first")))
+    df = read_lines(spark, path).withColumn("line", clean_line("line", F.lit(False)))
     if drop_header:
-        headers = df.where("is_first").select("file_path", F.col("line").alias("_header"))
-        df = (df.join(headers, "file_path", "left")
-              .where(F.col("_header").isNull() | (F.col("line") != F.col("_header")))
-              .drop("_header"))
+        # Joined on the line as well, so a large file is no hot key.
+        df = df.join(first_lines(df), ["file_path", "line"], "left_anti")
     return df.select("file_path", "line", split_keep_all("line", sep).alias("fields"))
 
 
@@ -124,7 +94,6 @@ def read_delimited(spark: SparkSession, path: str, sep: str, fields: dict, heade
     Records with too few fields, or numbers that do not parse, are skipped (``on_bad='skip'``) or
     fail the job (``on_bad='error'``).  ``header`` drops lines equal to their file's first line.
     """
-    from ..functions.text import parse_decimal, parse_long
     recs = read_records(spark, path, sep, drop_header=header)
     need = max(fields) + 1
     cols, ok = [], has_fields("fields", need, F.col("line"))
@@ -153,16 +122,6 @@ def read_by_filename(spark: SparkSession, path: str, marker: str) -> tuple[DataF
     return lines.where(hit), lines.where(~hit)
 
 
-def project_fields(df: DataFrame, positions: dict) -> DataFrame:
-    """Pick, name and reorder split fields by 0-based position: ``{position: name}``."""
-    return df.select(*[F.get(F.col("fields"), p).alias(n) for p, n in positions.items()])
-
-
-def drop_short_records(df: DataFrame, n: int) -> DataFrame:
-    """Keep records with at least ``n`` fields under the trailing-empty-field rule."""
-    return df.where(has_fields("fields", n, F.col("line")))
-
-
 def field(i: int, name: str | None = None) -> Column:
     """Field ``i`` (0-based) of ``fields``; null when the record is shorter."""
     c = F.get(F.col("fields"), i)

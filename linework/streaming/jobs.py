@@ -6,7 +6,7 @@ lost or counted twice:
 
 * running totals (:func:`run_weekday_totals`, :func:`run_tag_counts`): a streaming aggregate in
   ``update`` mode; each micro-batch's changed groups replace theirs in a versioned table, and the
-  table records the batch ids it has applied, so a replayed batch is skipped;
+  table records the batch it has applied last, so a replayed batch is skipped;
 * enrichment (:func:`run_lookup_join`): a stream-static join into a Parquet file sink, whose commit
   log makes each batch's files appear exactly once;
 * on-time daily totals (:func:`run_daily_totals_on_time`): late rows go to their own file sink;
@@ -31,18 +31,25 @@ from ..operators.upserts import VersionedTable
 
 
 def replace_by_key(table: VersionedTable, rows: DataFrame, keys, batch_id: str) -> None:
-    """Replace the stored rows of the keys in ``rows`` (insert new keys); skip applied batches."""
+    """Replace the stored rows of the keys in ``rows`` (insert new keys); skip a batch applied last.
+
+    A restarted stream repeats its last batch at most, so only that batch's id is kept.
+    """
     if batch_id in table.applied():
         return
     current = table.read()
     merged = rows if current is None else current.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
-    table.commit(merged, table.applied() | {batch_id})
+    table.commit(merged, {batch_id})
 
 
 def _upsert_sink(table_root: str, keys):
     def sink(batch: DataFrame, batch_id: int) -> None:
         table = VersionedTable(batch.sparkSession, table_root)
-        replace_by_key(table, batch, keys, f"batch-{batch_id}")
+        batch.persist()  # used twice below; its state must be updated once
+        try:
+            replace_by_key(table, batch, keys, f"batch-{batch_id}")
+        finally:
+            batch.unpersist()
     return sink
 
 
@@ -73,9 +80,13 @@ def run_tag_counts(spark: SparkSession, source: str, schema, checkpoint: str, ta
 
 def run_lookup_join(spark: SparkSession, source: str, schema, lookup: DataFrame, checkpoint: str,
                     sink: str) -> None:
-    """Append each arriving fact row joined with the static lookup relation to a Parquet sink."""
+    """Append each arriving fact row joined with the static lookup relation to a Parquet sink.
+
+    Keys that hold at least 1 % of the rows in ``source`` are spread over several tasks.
+    """
     stream = spark.readStream.schema(schema).parquet(source)
-    joined = joins.lookup_join(stream, lookup)
+    heavy = joins.heavy_key_values(spark.read.schema(schema).parquet(source))
+    joined = joins.salted_lookup_join(stream, lookup, heavy)
     _run(joined.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
          .option("path", sink))
 
@@ -121,7 +132,8 @@ def run_daily_totals_on_time(spark: SparkSession, source: str, schema, checkpoin
 
     The watermark follows arrival time (the stream arrives in ``received_at`` order).  A day's
     state times out, and its row is marked final, once the watermark passes the day plus the
-    allowance: every report of that day still to come would be late.
+    allowance: every report of that day still to come would be late.  It stays a second behind, so that
+    a report with the arrival time of the last one read still counts after a restart.
     """
     stream = spark.readStream.schema(schema).parquet(source)
     dated = stream.withColumn("service_date", lenient_date("day")).where(F.col("service_date").isNotNull())
@@ -132,7 +144,7 @@ def run_daily_totals_on_time(spark: SparkSession, source: str, schema, checkpoin
               .option("checkpointLocation", checkpoint + "/late").option("path", late_sink))
     _run(late_q)
     kept = (dated.where(on_time).withColumn("_arrival", F.col("received_at").cast("timestamp"))
-            .withWatermark("_arrival", "0 seconds"))
+            .withWatermark("_arrival", "1 second"))
     daily = kept.groupBy("base", "service_date").applyInPandasWithState(
         _daily_state_fn(ALLOWANCE_DAYS), _OUT_SCHEMA, _STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout)

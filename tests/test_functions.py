@@ -69,3 +69,11 @@ def test_strict_dates_and_iso_text(spark):
     days = ["2/28/2025", "2/30/2025", "1/5/2026 06:00", "junk"]
     assert _one(spark, strict_date, days) == [dt.date(2025, 2, 28), None, None, None]
     assert _one(spark, lambda c: iso_date_text(lenient_date(c)), days) == ["2025-02-28", "2025-03-02", "2026-01-05", None]
+
+
+def test_numbers_and_dates_at_their_limits(spark):
+    df = spark.createDataFrame([("3\r", "999999999/1/2025"), ("3\n", "1/99999999999999999999/2025"), ("+3", "13/1/9999"),
+                                ("3", "13/0/2024"), ("NaN\n", "0/1/0001")], "n string, d string")
+    got = df.select(parse_long("n").alias("n"), parse_decimal("n").alias("x"), lenient_date("d").cast("string").alias("d")).collect()
+    assert [(r.n, r.x, r.d) for r in got] == [(None, None, None), (None, None, None), (3, 3.0, None), (3, 3.0, "2024-12-31"),
+                                              (None, None, None)]

@@ -36,10 +36,12 @@ def test_exact_products(spark):
                    (4, 4): (2, 2**31 * (2**31 - 1))}
 
 
-def test_exact_products_overflow_is_an_error(spark):
-    df = spark.createDataFrame([(0, 0, 10**6)] * 4, "i long, j long, v long")
-    with pytest.raises(Exception, match="overflow"):
-        aggregates.exact_products(df, ["i", "j"]).collect()
+def test_exact_products_up_to_38_digits(spark):
+    rows = [(0, 0, 10**6)] * 4 + [(1, 0, 10**12)] * 4 + [(2, 0, -2**63), (3, 0, -2**63), (3, 0, 1), (4, 0, 0)] + \
+        [(4, 0, 10**18)] * 5 + [(5, 0, -2**63)] * 2 + [(6, 0, 10**18), (6, 0, 10**18), (6, 0, 99), (7, 0, 10**18), (7, 0, 10**18), (7, 0, 100)]
+    df = spark.createDataFrame(rows, "i long, j long, v long")
+    got = {r.i: r.product for r in aggregates.exact_products(df, ["i", "j"]).collect()}
+    assert got == {0: 10**24, 1: None, 2: -2**63, 3: -2**63, 4: 0, 5: 2**126, 6: 99 * 10**36, 7: None}
 
 
 def test_top_k_ties_and_bounds(spark):
@@ -141,7 +143,6 @@ def test_salted_lookup_join_equals_the_plain_join(spark):
     plain = Counter(tuple(r) for r in joins.lookup_join(f, d).collect())
     heavy = joins.heavy_key_values(f, "join_key", 0.1)
     assert heavy == ["hot"]
-    assert joins.heavy_key_values(f, "join_key", 0.1, sample_rows=200) == ["hot"]
     salted = Counter(tuple(r) for r in joins.salted_lookup_join(f, d, heavy, buckets=7).collect())
     assert salted == plain
     assert sum(plain.values()) == 2 * 603 + sum(1 for r in fact if r[2] in ("k1", "k2"))

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from linework.sources.landing import restore_files
-from linework.sources.text import (byte_order_marks, read_by_filename, read_delimited, read_lines, read_records,
+from linework.sources.text import (file_stats, first_lines, read_by_filename, read_delimited, read_lines, read_records,
                                    write_key_value, write_tuples)
 
 
@@ -39,14 +39,10 @@ def test_restore_and_read_back_lines(spark):
     restore_files(spark, lines, root)
     with open(os.path.join(root, "d/x/relation_a-1.txt"), encoding="utf-8", newline="") as fh:
         assert fh.read() == "﻿a1|10|K1\r\n\na2|7|K1\n"
-    back = read_lines(spark, root).collect()
-    by_file = {}
-    for r in back:
-        by_file.setdefault(r.file_path, []).append(r)
-    first = [r.line for r in by_file["d/x/relation_a-1.txt"] if r.is_first]
-    assert len(first) == 1 and first[0].endswith("a1|10|K1\r")
-    assert dict(byte_order_marks(spark, root).collect()) == {"d/x/relation_a-1.txt": True,
-                                                             "d/relation_a/other.txt": False}
+    lines = read_lines(spark, root)
+    assert dict(first_lines(lines).collect()) == {"d/x/relation_a-1.txt": "a1|10|K1\r", "d/relation_a/other.txt": "K1|desc"}
+    assert {tuple(r) for r in file_stats(lines).collect()} == {("d/x/relation_a-1.txt", 3, 1, True),
+                                                               ("d/relation_a/other.txt", 1, 0, False)}
     recs = read_records(spark, root, "|").where(F.col("file_path").endswith("relation_a-1.txt")).collect()
     assert sorted(r.fields for r in recs) == [[""], ["a1", "10", "K1"], ["a2", "7", "K1"]]
 
@@ -61,7 +57,7 @@ def test_first_line_found_when_a_file_is_split(spark):
     try:
         lines = read_lines(spark, root)
         assert lines.rdd.getNumPartitions() > 1
-        firsts = lines.where("is_first").collect()
+        firsts = first_lines(lines).collect()
         kept = read_records(spark, root, ",", drop_header=True).count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
@@ -94,4 +90,22 @@ def test_file_paths_with_spaces_plus_and_percent(spark):
     with open(os.path.join(root, "a b+c", "x y+z%.txt"), "w") as fh:
         fh.write("line\n")
     assert [r.file_path for r in read_lines(spark, root).collect()] == ["a b+c/x y+z%.txt"]
-    assert [r.file_path for r in byte_order_marks(spark, root).collect()] == ["a b+c/x y+z%.txt"]
+
+
+def test_marks_are_told_from_file_sizes(spark):
+    root = tempfile.mkdtemp(prefix="marks-")
+    # Made-up files: with and without a byte-order mark and a last newline; a first line of the mark alone.
+    made = {"a": b"\xef\xbb\xbfx\n", "b": b"\xef\xbb\xbfx", "c": b"x", "d": b"\xc3\xa9\r\n\r\n", "e": b"\xef\xbb\xbf\n\n"}
+    for name, data in made.items():
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(data)
+    got = {r.file_path: (r.n_lines, r.n_empty, r.has_bom) for r in file_stats(read_lines(spark, root)).collect()}
+    assert got == {"a": (1, 0, True), "b": (1, 0, True), "c": (1, 0, False), "d": (2, 1, False), "e": (2, 1, True)}
+
+
+def test_text_is_scanned_once_without_a_header(spark):
+    root = tempfile.mkdtemp(prefix="once-")
+    with open(os.path.join(root, "t.txt"), "w") as fh:
+        fh.write("a|b\n")
+    plan = read_records(spark, root, "|")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Join" not in plan
