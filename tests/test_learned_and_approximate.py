@@ -132,3 +132,10 @@ def test_low_rank_factors_and_clusters_are_well_formed(spark, small):
     assert len(ids) == len(set(ids))
     assert set(ids) == {r[0] for r in _rows(small, "select distinct video_id from '{f}/videos.parquet'")}
     assert len({r.cluster for r in clusters}) == 8
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = np.random.default_rng(2).permutation(1200).tolist()
+    edges = spark.createDataFrame(list(zip(order[:-1], order[1:])), "src long, dst long")
+    found = graph.connected_components(spark.range(1201), edges).collect()
+    assert {(r.id, r.component) for r in found} == {(i, 0) for i in range(1200)} | {(1200, 1200)}
