@@ -15,6 +15,7 @@ from ..session import scratch_path
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS  # a power of two
+MAP = 1024  # bits of a set's bitmap
 _MIX = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)]
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 #: For each bin the bins that it looks into, in order, until one is filled; its own comes first.
@@ -39,7 +40,8 @@ def shingle_set(text: str, size: int) -> np.ndarray:
 
 
 def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One bucket key per band of the set's one-permutation sketch, and four bits of each bin.
+    """One bucket key per band of the set's one-permutation sketch; and four bits of each bin, followed by a
+    bitmap of all the set's hashes.
 
     The range of hashes is cut into bins and each keeps its smallest one.  An empty bin copies that of
     the first filled bin in its own random order (optimal densification), so that bins of equal sets
@@ -58,14 +60,19 @@ def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for row in range(ROWS):
         keys = (keys ^ values[:, row]) * _MIX[0]
         keys ^= keys >> np.uint64(31)
-    return keys.view(np.int64), np.bitwise_or.reduce(few, axis=1).view(np.int64)
+    present = np.zeros(MAP, bool)
+    present[(shingles >> np.uint64(8) & np.uint64(MAP - 1)).astype(np.int64)] = True
+    return keys.view(np.int64), np.r_[np.bitwise_or.reduce(few, axis=1).view(np.int64), np.packbits(present).view(np.int64)]
 
 
 def may_be_similar(a: Column, n_a: Column, b: Column, n_b: Column, percent: int) -> Column:
-    """Whether two sets can share ``percent`` of their union, by their sizes and the bins' four bits.
+    """Whether two sets can share ``percent`` of their union, by their sizes, bitmaps and the bins' four bits.
 
-    Bins of sets that similar agree at least that often; the bound is 5.5 standard deviations below, for
-    the number of bins that the smaller set fills, so it turns away one right pair in ten million.
+    Each bit in which the bitmaps differ stands for at least one shingle that only one of the sets has, so
+    too many of them rule a pair out for certain; this decides on all but long texts, whose bitmaps are
+    full.  For those the bins tell more: bins of sets that similar agree at least that often; the bound is
+    5.5 standard deviations below, for the number of bins that the smaller set fills, so it turns away one
+    right pair in ten million.
     """
     marks, ones = 0x1111111111111111, []
     for n in range(BINS // 16):
@@ -75,11 +82,14 @@ def may_be_similar(a: Column, n_a: Column, b: Column, n_b: Column, percent: int)
     share = percent / 100 + (1 - percent / 100) / 16
     filled = BINS * (1 - F.exp(-F.least(n_a, n_b) / BINS))
     bound = BINS * (share - 5.5 * (share * (1 - share)) ** 0.5 / F.sqrt(filled))
-    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (BINS - sum(ones[1:], ones[0]) >= bound)
+    apart = [F.bit_count(F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n)))) for n in range(BINS // 16, BINS // 16 + MAP // 64)]
+    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
+            & ((100 + percent) * sum(apart[1:], apart[0]) <= (100 - percent) * (n_a + n_b))
+            & (BINS - sum(ones[1:], ones[0]) >= bound))
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``id``, ``n_shingles``, ``print`` (a hash of the set), ``bands`` and ``bits`` of the bins."""
+    """``id``, ``n_shingles``, ``print`` (a hash of the set), ``bands`` and ``bits`` (see :func:`band_keys`)."""
 
     @F.pandas_udf("n_shingles long, print binary, bands array<long>, bits array<long>")
     def sketch(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -121,8 +131,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     its documents, until none is left.  Only pairs whose sketches allow it are compared in full
     (:func:`may_be_similar`).  A pair exactly at 80 % shares no bucket once in ten million.
 
-    Null, empty and blank texts have no shingles and are linked with nothing.  Rows that share an id are
-    one document, whose rows are all returned; null ids are never linked.  Other columns are ignored.
+    Null, empty and blank texts have no shingles and are linked with nothing.  Repeated rows are returned
+    each; rows that share an id but not their text are grouped each by its own text.  Null ids are never
+    linked.  Other columns are ignored.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "near-duplicates")
@@ -136,17 +147,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     usable = sketches.where("n_shingles > 0 and id is not null")
     copies = kept("copies", usable.groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("many"))
                   .where("many > 1").drop("many"))
-    same = kept("same", usable.select("id", "print").join(copies, "print").where("id != first").select("id", "first"))
+    same = kept("same", usable.select("id", "print").join(copies, "print").where("id != first").distinct())
+    firsts = kept("firsts", usable.join(same, ["id", "print"], "left_anti").dropDuplicates(["print"]))
 
     # Buckets of two or more different sets; "turn" orders a bucket's members, from 0, about one a unit.
-    banded = (usable.join(same.select("id"), "id", "left_anti")
-              .select("id", "n_shingles", "bits", F.explode("bands").alias("band"))
-              .withColumn("chance", F.xxhash64("band", "id")))
+    banded = firsts.select("id", "print", F.explode("bands").alias("band")).withColumn("chance", F.xxhash64("band", "id"))
     shared = banded.select("band", "chance").groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("chance").alias("least")).where("many > 1")
     chance = F.col("chance") / 2.0 ** 64 + 0.5
-    buckets = kept("buckets", banded.join(kept("shared", shared), "band").select(
-        "band", "id", "n_shingles", "bits", "many", F.when(F.col("chance") == F.col("least"), 0.0)
-        .otherwise(F.greatest(chance * F.col("many"), F.lit(1e-9))).alias("turn")))
+    in_shared = banded.join(kept("shared", shared), "band").select(
+        "band", "print", "many", F.when(F.col("chance") == F.col("least"), 0.0)
+        .otherwise(F.greatest(chance * F.col("many"), F.lit(1e-9))).alias("turn"))
+    buckets = kept("buckets", in_shared.join(firsts.select("id", "print", "n_shingles", "bits"), "print"))
     largest = buckets.agg(F.max("many")).first()[0] or 0
 
     @F.pandas_udf("binary")
@@ -178,7 +189,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         start, end = end, max(16.0, 16 * end)
 
     # Copies follow their first document, whose group has the smallest id of all.
-    named = sketches.select("id", "n_shingles").join(same.distinct(), "id", "left") \
+    named = sketches.select("id", "print", "n_shingles").join(same, ["id", "print"], "left") \
         .withColumn("first", F.coalesce("first", "id"))
     named = named.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
     component = F.coalesce("component", "first")
@@ -189,5 +200,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that :func:`near_duplicates` does not keep."""
-    gone = near_duplicates(docs, size, percent, id_col, text_col).where("not kept").select(id_col).distinct()
+    found = near_duplicates(docs, size, percent, id_col, text_col).groupBy(id_col).agg(F.max("kept").alias("kept"))
+    gone = found.where("not kept").select(id_col)
     return docs.join(gone, id_col, "left_anti").select(*docs.columns)

@@ -57,6 +57,26 @@ def test_one_of_each_group_stays(spark):
     assert {r.doc_id for r in left.collect()} == {i for i, _, _, kept in by_all_pairs(rows, 5, 80) if kept}
 
 
+def test_many_texts_of_one_form_just_short_of_alike(spark):
+    """Made-up forms with some words changed: all share buckets, few are alike enough."""
+    rng, form, rows = random.Random(4), random.Random(3).choices(WORDS, k=150), []
+    for i in range(150):
+        words = list(form)
+        for at in rng.sample(range(150), rng.randint(1, 9)):
+            words[at] = f"w{rng.random()}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs, 4).collect()} == by_all_pairs(rows, 4, 80)
+
+
+def test_rows_of_one_id_with_other_texts(spark):
+    one, two = " ".join(WORDS[:30]), " ".join(WORDS[20:55])
+    docs = spark.createDataFrame([(1, one), (5, one), (5, two), (7, two)], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == {
+        (1, 26, 1, True), (5, 26, 1, False), (5, 31, 5, True), (7, 31, 5, False)}
+    assert {r.doc_id for r in without_near_duplicates(docs).collect()} == {1, 5}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = " ".join(WORDS[:30])
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
