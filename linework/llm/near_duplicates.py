@@ -119,6 +119,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(linked("of_a", "of_b")).select("a", "b")
 
 
+def _merged_groups(edges: DataFrame) -> DataFrame:
+    """``(component, to)``: for each group on an edge, the smallest that edges lead to.
+
+    Each group first joins its smallest neighbour, and edges are kept between the groups joined: a star's
+    thousands of edges shrink to a few before components are searched for.
+    """
+    both = edges.union(edges.select("dst", "src"))
+    joined = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("by"))
+    shorter = (edges.join(joined, "src").select("dst", F.col("by").alias("low")).join(joined.toDF("dst", "high"), "dst")
+               .where("low != high").select(F.col("low").alias("src"), F.col("high").alias("dst")).distinct())
+    found = connected_components(joined.select(F.col("by").alias("id")).distinct(), shorter).toDF("by", "to")
+    return joined.join(found, "by").select(F.col("src").alias("component"), "to")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id, kept)``: groups of documents linked by similar shingle sets.
@@ -182,8 +196,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         if not links.isEmpty():
             of = lambda name, to: groups.select(F.col("id").alias(name), F.col("component").alias(to))
             edges = links.join(of("a", "src"), "a").join(of("b", "dst"), "b").select("src", "dst").distinct()
-            nodes = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-            merged = connected_components(nodes, edges).select(F.col("id").alias("component"), F.col("component").alias("to"))
+            merged = _merged_groups(kept(f"edges-{turn}", edges))
             groups = kept(f"groups-{turn}", groups.join(merged, "component", "left")
                           .select("id", F.coalesce("to", "component").alias("component")))
         start, end = end, max(16.0, 16 * end)
