@@ -1,7 +1,7 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Texts are reduced to templates, in which typed placeholders stand for numbers, names and units.  Windows
-of template words are joined by hash, and what stands in the placeholders has to correspond throughout.
+of template words are joined by hash, and what stands in the placeholders has to correspond throughout one copy.
 Everything is a Spark SQL expression.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
@@ -54,14 +54,14 @@ def template_windows(words: Column, size: int) -> Column:
 
 
 def window_values(text: Column, size: int) -> Column:
-    """Of each template window of ``text`` that has a placeholder: ``hash`` and ``values``, what stands in
-    the placeholders (null for words)."""
+    """Of each template window of ``text`` that has a placeholder: ``at``, ``hash`` and ``values``, what
+    stands in the placeholders (null for words)."""
     def windows(words: Column, raw: Column, hashes: Column) -> Column:
         marked = lambda at: F.get(words, at).isin(NUMBER, NAME, UNIT)
         starts = F.filter(F.sequence(F.lit(0), F.size(hashes)), lambda at: (at < F.size(hashes)) & reduce(
             Column.__or__, (marked(at + n) for n in range(size))))
         return F.transform(starts, lambda at: F.struct(
-            F.get(hashes, at).alias("hash"),
+            at.alias("at"), F.get(hashes, at).alias("hash"),
             F.array(*(F.when(marked(at + n), F.lower(F.get(raw, at + n))) for n in range(size))).alias("values")))
 
     return bound(template_words(text), lambda words: bound(raw_words(text), lambda raw: bound(
@@ -79,14 +79,44 @@ def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> Dat
     return distinct.join(totals, "item_id")
 
 
+def apart(text: Column) -> Column:
+    """An offset that keeps positions in different texts of one id apart."""
+    return F.xxhash64(text) % 2**27 * 2**32
+
+
+def compare_values(slots: DataFrame, least: float) -> DataFrame:
+    """``agree`` and ``same`` of each ``doc_id`` and ``item_id``: the best share of item values that correspond
+    to one value in a copy, and whether a copy with a share of ``least`` has the item's own values.
+
+    ``slots`` has each placeholder's ``place`` in the item, its value ``there``, a value ``here`` in the document
+    and the ``start`` that the item would have in the document.  Each start is tried as that of a copy, which takes
+    for each place the value whose own start is nearest, so copies with words put in or left out count too.
+    """
+    pair = ["doc_id", "item_id"]
+    slots = slots.groupBy(*pair, "place", "start").agg(F.first("there").alias("there"), F.first("here").alias("here"))
+    tried = (slots.select(*pair, "start").distinct().join(slots.select(*pair, "place", "there").distinct(), pair)
+             .join(slots.drop("there"), [*pair, "place", "start"], "left"))
+    known = F.when(F.col("here").isNotNull(), F.struct("start", "here"))
+    place = Window.partitionBy(*pair, "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tried = (tried.withColumn("left", F.last(known, True).over(place.orderBy("start")))
+             .withColumn("right", F.last(known, True).over(place.orderBy(F.desc("start")))))
+    nearer = F.col("right").isNull() | (F.col("start") - F.col("left.start") <= F.col("right.start") - F.col("start"))
+    here = F.when(nearer & F.col("left").isNotNull(), F.col("left.here")).otherwise(F.col("right.here"))
+    values = (tried.withColumn("here", here).groupBy(*pair, "start", "there")
+              .agg((F.min("here") == F.max("here")).alias("one"), F.max(F.col("here") != F.col("there")).alias("other")))
+    copies = values.groupBy(*pair, "start").agg(F.avg(F.col("one").cast("double")).alias("agree"), F.max("other").alias("other"))
+    return copies.groupBy(*pair).agg(F.max("agree").alias("agree"),
+                                     F.max((F.col("agree") >= least) & ~F.col("other")).alias("same"))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", size: int = 5, least: float = 0.8) -> DataFrame:
     """Documents that contain a benchmark item or its template with other values.
 
     A document holds an item if at least ``least`` of the item's distinct template windows of ``size``
     words occur in it, and at least ``least`` of the item's placeholder values each correspond to one value
-    there.  Returns ``doc_id``, ``item_id``, ``n_windows`` (of the item), ``n_found`` and ``same_values``
-    (false if the question was given other values).
+    in one of its copies there.  Returns ``doc_id``, ``item_id``, ``n_windows`` (of the item), ``n_found`` and
+    ``same_values`` (false if the question was given other values in every copy).
 
     Null texts, texts and items shorter than a window, and items that are nearly all placeholders match
     nothing.  Rows that share a document id are one document, rows that share an item id one item; null
@@ -107,17 +137,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     # What stands in the placeholders of the windows that a found document shares with the item.
     placed = texts.join(hits.select("doc_id").distinct(), "doc_id") \
-        .select("doc_id", F.inline(window_values(F.col("text"), size)).alias("hash", "here"))
-    asked = items.select(F.col(item_col).alias("item_id"),
-                         F.inline(window_values(F.col(item_text_col), size)).alias("hash", "there")).distinct()
-    pairs = (placed.join(asked, "hash").join(hits.select("doc_id", "item_id"), ["doc_id", "item_id"])
-             .select("doc_id", "item_id", F.explode(F.arrays_zip("there", "here")).alias("slot"))
-             .where("slot.there is not null").groupBy("doc_id", "item_id", "slot.there")
-             .agg(F.count_distinct("slot.here").alias("values"), F.max(F.col("slot.here") != F.col("slot.there")).alias("other")))
-    checked = pairs.groupBy("doc_id", "item_id").agg(F.avg((F.col("values") == 1).cast("double")).alias("agree"),
-                                                     F.max("other").alias("other"))
-    return (hits.join(checked, ["doc_id", "item_id"], "left").where(F.coalesce("agree", F.lit(1.0)) >= least)
-            .select("doc_id", "item_id", "n_windows", "n_found", (~F.coalesce("other", F.lit(False))).alias("same_values")))
+        .select("doc_id", apart(F.col("text")).alias("text_at"), F.inline(window_values(F.col("text"), size)).alias("at", "hash", "here"))
+    asked = items.select(F.col(item_col).alias("item_id"), apart(F.col(item_text_col)).alias("item_text_at"),
+                         F.inline(window_values(F.col(item_text_col), size)).alias("item_at", "hash", "there")).distinct()
+    slots = (placed.join(asked, "hash").join(hits.select("doc_id", "item_id"), ["doc_id", "item_id"])
+             .select("doc_id", "item_id", (F.col("item_text_at") + F.col("item_at")).alias("item_at"),
+                     (F.col("text_at") + F.col("at") - F.col("item_at")).alias("start"),
+                     F.posexplode(F.arrays_zip("there", "here")).alias("n", "slot"))
+             .where("slot.there is not null")
+             .select("doc_id", "item_id", "start", (F.col("item_at") + F.col("n")).alias("place"), "slot.there", "slot.here"))
+    return (hits.join(compare_values(slots, least), ["doc_id", "item_id"], "left")
+            .where(F.coalesce("agree", F.lit(1.0)) >= least)
+            .select("doc_id", "item_id", "n_windows", "n_found", F.coalesce("same", F.lit(True)).alias("same_values")))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

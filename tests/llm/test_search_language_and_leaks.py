@@ -70,9 +70,20 @@ def test_items_with_other_values_are_found(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(1, texts[1], "x"), (None, ITEM, "x")],
                                  "doc_id long, text string, item_id string")
     found = {(r.doc_id, r.item_id): r.same_values for r in find_leaks(docs, items).collect()}
-    assert found[1, 1] and found[8, 1] and not found[2, 1]
-    assert {d for d, _ in found} >= {1, 2, 8} and not {d for d, _ in found} & {3, 4, 5, 7, 9}
+    assert found[1, 1] and found[8, 1] and not found[2, 1] and not found[7, 1]
+    assert {d for d, _ in found} >= {1, 2, 7, 8} and not {d for d, _ in found} & {3, 4, 5, 9}
     left = without_leaks(docs, items)
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {None, *texts} - {d for d, _ in found}
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_each_copy_of_an_item_is_compared_by_itself(spark):
+    apples = "Then Anna has 3 apples and Ben has 5 apples and Carl has 7 apples"
+    other = ITEM.replace("120", "75").replace("9", "14").replace("Alice", "Robert")
+    edited = ITEM.replace("the old station", "the very old station")
+    texts = {1: f"{other} {ITEM}", 2: apples, 3: f"{other} Some words between. {edited} {other}", 4: f"{other} {other.replace('75', '80')}"}
+    items = spark.createDataFrame([(1, ITEM), (2, apples)], "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.item_id): r.same_values for r in find_leaks(docs, items).collect()}
+    assert found == {(1, 1): True, (2, 2): True, (3, 1): True, (4, 1): False}
