@@ -21,8 +21,10 @@ UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles met
          "minute minutes hour hours day days week weeks month months year years dollar dollars euro euros cent cents "
          "percent degree degrees").split()
 NUMBER_FORM = r"[0-9]+(?:[.,:][0-9]+)*"
+#: White space other than a single plain space.
+WIDE_SPACE = r"(?! [^\s\p{Z}])[\s\p{Z}]+"
 #: A capitalised word inside a sentence, behind another word or a comma.
-NAME_FORM = r"(?<=[\p{L},;] )\p{Lu}\p{Ll}+(?!\p{L})"
+NAME_FORM = r"\p{Lu}(?<=[\p{L},;] \p{Lu})\p{Ll}+(?!\p{L})"
 UNIT_FORM = rf"(?<=[0-9] ?)(?:{'|'.join(UNITS)})(?!\p{{L}})"
 
 
@@ -32,12 +34,23 @@ def raw_words(text: Column) -> Column:
 
 
 def template_words(text: Column) -> Column:
-    """Lower-case words with placeholders for names, units and numbers."""
-    for form, mark in ((NAME_FORM, NAME), (UNIT_FORM, UNIT), (NUMBER_FORM, NUMBER)):
+    """Lower-case words with placeholders for units and numbers; names stay, behind the placeholder for names."""
+    text = F.regexp_replace(text, WIDE_SPACE, " ")
+    for form, mark in ((NAME_FORM, f"{NAME}$0"), (UNIT_FORM, UNIT), (NUMBER_FORM, NUMBER)):
         text = F.regexp_replace(text, form, f" {mark} ")
     return F.filter(F.split(F.lower(text), rf"[^\p{{L}}{NUMBER}{NAME}{UNIT}]+"), lambda w: w != "")
 
 
+def without_names(words: Column) -> Column:
+    """Template words with nothing but the placeholder for each name."""
+    return F.transform(words, lambda w: F.when(w.startswith(NAME), NAME).otherwise(w))
+
+
+def with_names(words: Column) -> Column:
+    """Template words with names as words like others, as where they are not capitalised."""
+    return F.transform(words, lambda w: F.ltrim(w, F.lit(NAME)))
+
+
 def bound(value: Column, body) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -53,30 +66,33 @@ def template_windows(words: Column, size: int) -> Column:
     return bound(F.transform(words, lambda w: F.xxhash64(w)), windows)
 
 
-def window_values(text: Column, size: int) -> Column:
-    """Of each template window of ``text`` that has a placeholder: ``at``, ``hash`` and ``values``, what
-    stands in the placeholders (null for words)."""
-    def windows(words: Column, raw: Column, hashes: Column) -> Column:
-        marked = lambda at: F.get(words, at).isin(NUMBER, NAME, UNIT)
-        starts = F.filter(F.sequence(F.lit(0), F.size(hashes)), lambda at: (at < F.size(hashes)) & reduce(
-            Column.__or__, (marked(at + n) for n in range(size))))
-        return F.transform(starts, lambda at: F.struct(
-            at.alias("at"), F.get(hashes, at).alias("hash"),
-            F.array(*(F.when(marked(at + n), F.lower(F.get(raw, at + n))) for n in range(size))).alias("values")))
+def window_values(text: Column, size: int, placeholders: bool = False) -> Column:
+    """Of each window of ``text``, without and with names: ``at``, ``hash`` and ``values``, a hash of each word as it
+    stands; with ``placeholders``, null for words that are none."""
+    def windows(words: Column) -> Column:
+        values = F.transform(raw_words(text), lambda w: F.xxhash64(F.lower(w)))
+        if placeholders:
+            values = F.zip_with(words, values, lambda w, value: F.when(w.startswith(NAME) | w.isin(NUMBER, UNIT), value))
+        return bound(values, lambda values: F.concat(*(
+            F.transform(template_windows(form(words), size), lambda window, at: F.struct(
+                at.alias("at"), window.alias("hash"), F.slice(values, at + 1, size).alias("values")))
+            for form in (without_names, with_names))))
 
-    return bound(template_words(text), lambda words: bound(raw_words(text), lambda raw: bound(
-        template_windows(words, size), lambda hashes: windows(words, raw, hashes))))
+    return bound(template_words(text), windows)
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """``item_id``, ``at``, ``hash`` and ``n_windows`` of each item's distinct windows of which more than half
-    the words are no placeholders."""
+    """``item_id``, ``named``, ``hash`` and ``n_windows`` of each item's distinct windows of which more than half
+    the words are no placeholders, once without names and once with them (``named``)."""
     words = items.select(F.col(id_col).alias("item_id"), template_words(F.col(text_col)).alias("words"))
-    found = words.select("item_id", "words", F.posexplode(template_windows(F.col("words"), size)).alias("at", "hash"))
+    forms = words.select("item_id", F.explode(F.array(*(
+        F.struct(F.lit(named).alias("named"), form(F.col("words")).alias("words"))
+        for named, form in ((False, without_names), (True, with_names))))).alias("form")).select("item_id", "form.*")
+    found = forms.select("item_id", "named", "words", F.posexplode(template_windows(F.col("words"), size)).alias("at", "hash"))
     literal = F.size(F.filter(F.slice("words", F.col("at") + 1, size), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
-    distinct = found.where(2 * literal > size).groupBy("item_id", "hash").agg(F.min("at").alias("at"))
-    totals = distinct.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    return distinct.join(totals, "item_id")
+    distinct = found.where(2 * literal > size).select("item_id", "named", "hash").distinct()
+    totals = distinct.groupBy("item_id", "named").agg(F.count(F.lit(1)).alias("n_windows"))
+    return distinct.join(totals, ["item_id", "named"])
 
 
 def apart(text: Column) -> Column:
@@ -114,7 +130,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """Documents that contain a benchmark item or its template with other values.
 
     A document holds an item if at least ``least`` of the item's distinct template windows of ``size``
-    words occur in it, and at least ``least`` of the item's placeholder values each correspond to one value
+    words occur in it, with names either left open or as they are in lower case, and at least ``least`` of the item's placeholder values each correspond to one value
     in one of its copies there.  Returns ``doc_id``, ``item_id``, ``n_windows`` (of the item), ``n_found`` and
     ``same_values`` (false if the question was given other values in every copy).
 
@@ -127,11 +143,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     item_windows(items.where(F.col(item_col).isNotNull()), item_col, item_text_col, size).write.parquet(f"{path}/windows")
     windows = spark.read.parquet(f"{path}/windows")  # now of known size, and broadcast only if that is small
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    found = texts.select("doc_id", F.explode(F.array_distinct(template_windows(template_words(F.col("text")), size)))
-                         .alias("hash"))
-    hits = (found.join(windows, "hash").groupBy("doc_id", "item_id")
+    found = texts.select("doc_id", F.explode(bound(template_words(F.col("text")), lambda words: F.array_union(
+        template_windows(without_names(words), size), template_windows(with_names(words), size)))).alias("hash"))
+    hits = (found.join(windows, "hash").groupBy("doc_id", "item_id", "named")
             .agg(F.count_distinct("hash").alias("n_found"), F.first("n_windows").alias("n_windows"))
-            .where(F.col("n_found") >= least * F.col("n_windows")))
+            .where(F.col("n_found") >= least * F.col("n_windows"))
+            .groupBy("doc_id", "item_id").agg(F.min(F.struct("named", "n_windows", "n_found")).alias("best"))
+            .select("doc_id", "item_id", "best.n_windows", "best.n_found"))
     hits.write.parquet(f"{path}/hits")
     hits = spark.read.parquet(f"{path}/hits")
 
@@ -139,7 +157,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     placed = texts.join(hits.select("doc_id").distinct(), "doc_id") \
         .select("doc_id", apart(F.col("text")).alias("text_at"), F.inline(window_values(F.col("text"), size)).alias("at", "hash", "here"))
     asked = items.select(F.col(item_col).alias("item_id"), apart(F.col(item_text_col)).alias("item_text_at"),
-                         F.inline(window_values(F.col(item_text_col), size)).alias("item_at", "hash", "there")).distinct()
+                         F.inline(window_values(F.col(item_text_col), size, placeholders=True))
+                         .alias("item_at", "hash", "there")).where(F.exists("there", lambda v: v.isNotNull())).distinct()
     slots = (placed.join(asked, "hash").join(hits.select("doc_id", "item_id"), ["doc_id", "item_id"])
              .select("doc_id", "item_id", (F.col("item_text_at") + F.col("item_at")).alias("item_at"),
                      (F.col("text_at") + F.col("at") - F.col("item_at")).alias("start"),

@@ -87,3 +87,14 @@ def test_each_copy_of_an_item_is_compared_by_itself(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {(r.doc_id, r.item_id): r.same_values for r in find_leaks(docs, items).collect()}
     assert found == {(1, 1): True, (2, 2): True, (3, 1): True, (4, 1): False}
+
+
+def test_names_are_found_in_any_case_and_spacing(spark):
+    names = "At noon Anna gives Ben 3 apples, then Carl and Dora take 7 of these apples home before dinner is served"
+    other = names.replace("Anna", "Emma").replace("Carl", "Paul").replace("3", "4")
+    texts = {1: names.lower(), 2: names.replace(" ", "  "), 3: names.replace(" ", "\n"), 4: other.replace(" ", "\u00a0 "), 5: other,
+             6: names.lower().replace("3", "5")}
+    items = spark.createDataFrame([(1, names)], "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.same_values for r in find_leaks(docs, items).collect()}
+    assert found == {1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
