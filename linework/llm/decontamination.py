@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-#: Placeholders; they count as word characters below.
-NUMBER, NAME, UNIT = "①", "②", "③"
+#: Placeholders, of characters for private use, which texts hardly have.
+NUMBER, NAME, UNIT = "\ue001", "\ue002", "\ue003"
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+#: A word, or one letter of a script without spaces.
+WORD_FORM = rf"[\p{{L}}&&[^{UNSPACED}]]+|\p{{L}}"
 UNITS = ("mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres mg g kg lb oz "
          "gram grams pound pounds ounce ounces ton tons ml l liter liters litre litres s sec min h hr second seconds "
          "minute minutes hour hours day days week weeks month months year years dollar dollars euro euros cent cents "
@@ -30,7 +34,7 @@ UNIT_FORM = rf"(?<=[0-9] ?)(?:{'|'.join(UNITS)})(?!\p{{L}})"
 
 def raw_words(text: Column) -> Column:
     """Words and numbers as they stand, one for each of :func:`template_words`."""
-    return F.regexp_extract_all(text, F.lit(rf"{NUMBER_FORM}|\p{{L}}+"), F.lit(0))
+    return F.regexp_extract_all(text, F.lit(f"{NUMBER_FORM}|{WORD_FORM}"), F.lit(0))
 
 
 def template_words(text: Column) -> Column:
@@ -38,7 +42,8 @@ def template_words(text: Column) -> Column:
     text = F.regexp_replace(text, WIDE_SPACE, " ")
     for form, mark in ((NAME_FORM, f"{NAME}$0"), (UNIT_FORM, UNIT), (NUMBER_FORM, NUMBER)):
         text = F.regexp_replace(text, form, f" {mark} ")
-    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}{NUMBER}{NAME}{UNIT}]+"), lambda w: w != "")
+    words = F.regexp_extract_all(text, F.lit(f"{NAME}?(?:{WORD_FORM})|[{NUMBER}{UNIT}]"), F.lit(0))
+    return F.transform(words, lambda w: F.lower(w))
 
 
 def without_names(words: Column) -> Column:
@@ -125,6 +130,35 @@ def compare_values(slots: DataFrame, least: float) -> DataFrame:
                                      F.max((F.col("agree") >= least) & ~F.col("other")).alias("same"))
 
 
+def exact_leaks(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``n_windows`` where all words and numbers of an item follow each other in a text.
+
+    Both tables have ``text``.  Items of fewer than ``size`` words are one window of their own length.
+    """
+    def lower_words(text: Column) -> Column:
+        return F.transform(raw_words(text), lambda w: F.lower(w))
+
+    lengths = items.select("item_id", apart(F.col("text")).alias("text_at"), lower_words(F.col("text")).alias("words")) \
+        .where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(size)))
+    needed = sorted(r.length for r in lengths.select("length").distinct().collect())  # at most ``size`` numbers
+    if not needed:
+        return texts.select("doc_id").join(items.select("item_id"), F.lit(False)).withColumn("n_windows", F.lit(0).cast("long"))
+
+    def windows(words: Column, length: int) -> Column:
+        return F.transform(template_windows(words, length), lambda window, at: F.struct(at.alias("at"), window.alias("hash")))
+
+    chosen = reduce(lambda rest, n: F.when(F.col("length") == n, windows(F.col("words"), n)).otherwise(rest), needed,
+                    F.lit(None))
+    asked = lengths.select("item_id", "text_at", (F.size("words") - F.col("length") + 1).cast("long").alias("n_windows"),
+                           F.inline(chosen).alias("item_at", "hash")).distinct()
+    here = texts.select("doc_id", apart(F.col("text")).alias("doc_at"), F.inline(bound(lower_words(F.col("text")), lambda words: F.concat(
+        *(windows(words, n) for n in needed)))).alias("at", "hash"))
+    start = (F.col("doc_at") + F.col("at") - F.col("item_at")).alias("start")
+    return (here.join(asked, "hash").groupBy("doc_id", "item_id", "text_at", "n_windows", start)
+            .agg(F.count_distinct("item_at").alias("n_found")).where("n_found = n_windows")
+            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", size: int = 5, least: float = 0.8) -> DataFrame:
     """Documents that contain a benchmark item or its template with other values.
@@ -134,8 +168,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     in one of its copies there.  Returns ``doc_id``, ``item_id``, ``n_windows`` (of the item), ``n_found`` and
     ``same_values`` (false if the question was given other values in every copy).
 
-    Null texts, texts and items shorter than a window, and items that are nearly all placeholders match
-    nothing.  Rows that share a document id are one document, rows that share an item id one item; null
+    Items shorter than a window and items that are nearly all placeholders have no such windows; they are held
+    by documents in which all their words and numbers follow each other, whatever signs stand between.  So an item
+    of one word is held by every document with that word.  Null texts and texts without words match nothing.  Rows that share a document id are one document, rows that share an item id one item; null
     ids are left out; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -165,9 +200,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                      F.posexplode(F.arrays_zip("there", "here")).alias("n", "slot"))
              .where("slot.there is not null")
              .select("doc_id", "item_id", "start", (F.col("item_at") + F.col("n")).alias("place"), "slot.there", "slot.here"))
-    return (hits.join(compare_values(slots, least), ["doc_id", "item_id"], "left")
+    leaks = (hits.join(compare_values(slots, least), ["doc_id", "item_id"], "left")
             .where(F.coalesce("agree", F.lit(1.0)) >= least)
             .select("doc_id", "item_id", "n_windows", "n_found", F.coalesce("same", F.lit(True)).alias("same_values")))
+    rest = (items.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null")
+            .join(windows.select("item_id").distinct(), "item_id", "left_anti"))
+    exact = exact_leaks(texts, rest, size)
+    return leaks.unionByName(exact.select("*", F.col("n_windows").alias("n_found"), F.lit(True).alias("same_values")))
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -98,3 +98,14 @@ def test_names_are_found_in_any_case_and_spacing(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r.same_values for r in find_leaks(docs, items).collect()}
     assert found == {1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    sums = "Compute 12 + 35 * 7 - 4, then 18 / 3 + 9."
+    apples = "小明有三个苹果，小红又给了他五个苹果，请问他现在一共有多少个苹果？"
+    items = spark.createDataFrame([(1, "What is 12 + 35?"), (2, sums), (3, apples), (4, "?!"), (5, None)], "item_id long, text string")
+    texts = {1: "Question: what is 12 + 35? Answer it.", 2: f"First. {sums} Last.", 3: f"问题：{apples}谢谢", 4: "What is 12 + 36?",
+             5: sums.replace("9", "8"), 6: "What is it? 12 + 35", 7: None, 8: "小明有三个苹果。"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = sorted(tuple(r) for r in find_leaks(docs, items).select("doc_id", "item_id", "same_values").collect())
+    assert found == [(1, 1, True), (2, 2, True), (3, 3, True)]
