@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import load
-from . import (decontamination, hamming, language, near_duplicates, packing, pii, repeated_text, secrets,
+from . import (decontamination, filter_audit, hamming, language, near_duplicates, packing, pii, repeated_text, secrets,
                token_counts, warc)
 
 
@@ -85,3 +85,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-byte strings that stand in an earlier one, as a digest."""
     left = repeated_text.remove_repeated_text(load(spark, folder, "documents"), length=50)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per language, in every order in which they can be applied."""
+    return filter_audit.audit_filters(load(spark, folder, "documents"), load(spark, folder, "labels"))
