@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import load
-from . import (decontamination, filter_audit, hamming, language, near_duplicates, packing, pii, repeated_text, secrets,
-               token_counts, warc)
+from . import (decontamination, filter_audit, hamming, language, near_duplicates, packing, page_text, pii, repeated_text,
+               secrets, token_counts, warc)
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -90,3 +90,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove per language, in every order in which they can be applied."""
     return filter_audit.audit_filters(load(spark, folder, "documents"), load(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without what surrounds the article."""
+    pages = load(spark, folder, "pages")
+    found = page_text.extract_text(pages, page_text.learn_pages(pages))
+    return found.select("page_id", "url", "main.text", "main.n_chars")
