@@ -113,8 +113,12 @@ def _marginals(score: list[float], moves: list, same: list[bool]) -> tuple[np.nd
 def learn_pages(pages: DataFrame, html_col: str = "html", sample: int = SAMPLE, made: int = MADE) -> PageModel:
     """A model learnt from up to ``sample`` pages of the table, chosen by a hash of their text, that are no longer
     than :data:`LONGEST`, and from ``made`` pages laid out with their texts."""
-    rows = pages.select(F.col(html_col).alias("html")).where(F.length("html") <= LONGEST) \
-        .orderBy(F.xxhash64("html")).limit(sample).collect()
+    # About twice the sample passes the hash, so few pages leave their tasks however many there are.
+    share = min(1.0, 2 * sample / max(1, pages.count()))
+    number = F.xxhash64("html")
+    rows = pages.select(F.col(html_col).alias("html")) \
+        .where((F.length("html") <= LONGEST) & (number <= F.lit(int((share - 0.5) * 2.0 ** 64) if share < 1 else 2 ** 63 - 1))) \
+        .orderBy(number).limit(sample).collect()
     return train(labelled_pages([r.html for r in rows], made))
 
 
