@@ -104,19 +104,37 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("id", sketch("text").alias("s")).select("id", "s.*")
 
 
+def _sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``(print, hashes)``: the full sets of the texts with a ``wanted`` id and print, as five bytes a shingle."""
+
+    @F.pandas_udf("print binary, hashes binary")
+    def full_set(batch: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(text, size) for text in batch]
+        return pd.DataFrame({"print": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                             "hashes": [s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for s in sets]})
+
+    found = texts.join(wanted.select("id").distinct(), "id", "left_semi").select(full_set("text").alias("s")).select("s.*")
+    return found.groupBy("print").agg(F.first("hashes").alias("hashes"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets share at least ``percent`` of their union."""
+    """The ``pairs`` (a, b, ...) whose full sets share at least ``percent`` of their union."""
 
     @F.pandas_udf("boolean")
     def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(a: bytes, b: bytes) -> bool:
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        def whole(data: bytes) -> np.ndarray:
+            out = np.zeros((len(data) // 5, 8), np.uint8)
+            out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+            return out.view(">u8").ravel().astype(np.uint64)
+
+        def test(x: np.ndarray, y: np.ndarray) -> bool:
             both = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * both >= percent * (len(x) + len(y) - both)
-        return pd.Series([test(a, b) for a, b in zip(left, right)], dtype=bool)
+        return pd.Series([test(whole(a), whole(b)) for a, b in zip(left, right)], dtype=bool)
 
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(linked("of_a", "of_b")).select("a", "b")
+    side = lambda name: sets.select(F.col("print").alias(name), F.col("hashes").alias(f"of_{name}"))
+    centres = side("a").join(pairs.select("a").distinct(), "a", "left_semi")
+    return pairs.join(side("b"), "b").join(centres, "a").where(linked("of_a", "of_b")).select(pairs.columns)
 
 
 def _merged_groups(edges: DataFrame) -> DataFrame:
@@ -140,10 +158,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     Two documents are linked if their sets share at least ``percent`` of their union; ``component_id`` is
     the smallest id that links lead to, and the document of that id is the one ``kept``.
 
-    Equal sets are one node from the start.  In each bucket of a band, a star of comparisons leads from one
-    document to those of other groups; then, while a bucket still spans several groups, from ever more of
-    its documents, until none is left.  Only pairs whose sketches allow it are compared in full
-    (:func:`may_be_similar`).  A pair exactly at 80 % shares no bucket once in ten million.
+    Equal sets are one node from the start, named by the print of the set.  In each bucket of a band, a star
+    of comparisons leads from one node to those of other groups; then, while a bucket still spans several
+    groups, from ever more of its nodes, until none is left.  The star's centre is the node that comes first in
+    all its buckets, so alike nodes meet once and not in every band.  Only pairs whose sketches allow it are
+    compared in full (:func:`may_be_similar`).  A pair exactly at 80 % shares no bucket once in ten million.
 
     Null, empty and blank texts have no shingles and are linked with nothing.  Repeated rows are returned
     each; rows that share an id but not their text are grouped each by its own text.  Null ids are never
@@ -159,55 +178,50 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sketches = kept("sketches", _sketches(texts, size))
     usable = sketches.where("n_shingles > 0 and id is not null")
-    copies = kept("copies", usable.groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("many"))
-                  .where("many > 1").drop("many"))
-    same = kept("same", usable.select("id", "print").join(copies, "print").where("id != first").distinct())
-    firsts = kept("firsts", usable.join(same, ["id", "print"], "left_anti").dropDuplicates(["print"]))
-
-    # Buckets of two or more different sets; "turn" orders a bucket's members, from 0, about one a unit.
-    banded = firsts.select("id", "print", F.explode("bands").alias("band")).withColumn("chance", F.xxhash64("band", "id"))
-    shared = banded.select("band", "chance").groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("chance").alias("least")).where("many > 1")
-    chance = F.col("chance") / 2.0 ** 64 + 0.5
-    in_shared = banded.join(kept("shared", shared), "band").select(
+    copies = kept("copies", usable.groupBy("print").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("many")).where("many > 1"))
+    # One row for each set, with its smallest id.
+    firsts = usable.join(copies, "print", "left_anti").unionByName(
+        usable.join(copies.drop("many"), ["print", "id"]).dropDuplicates(["print"]))
+
+    # Buckets of two or more sets; "turn" orders a bucket's members, from 0, about one a unit.
+    banded = firsts.select("print", F.xxhash64("print").alias("chance"), F.explode("bands").alias("band"))
+    shared = kept("shared", banded.groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("chance").alias("least")).where("many > 1"))
+    members = banded.join(shared, "band").select(
         "band", "print", "many", F.when(F.col("chance") == F.col("least"), 0.0)
-        .otherwise(F.greatest(chance * F.col("many"), F.lit(1e-9))).alias("turn"))
-    buckets = kept("buckets", in_shared.join(firsts.select("id", "print", "n_shingles", "bits"), "print"))
-    largest = buckets.agg(F.max("many")).first()[0] or 0
-
-    @F.pandas_udf("binary")
-    def full_set(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda text: shingle_set(text, size).tobytes())
-
-    members = kept("members", buckets.select("id").distinct())
-    sets = kept("sets", texts.join(members, "id").select("id", full_set("text").alias("shingles")))
-    groups = members.withColumn("component", F.col("id"))
+        .otherwise(F.greatest((F.col("chance") / 2.0 ** 64 + 0.5) * F.col("many"), F.lit(1e-9))).alias("turn"))
+    buckets = kept("buckets", members.join(firsts.select("id", "print", "n_shingles", "bits"), "print")
+                   .withColumn("component", F.col("print")))
+    groups = kept("groups", buckets.select("print", "id", "component").distinct())
     start, end, turn = 0.0, 1e-9, 0
-    while start < largest:
+    while not buckets.isEmpty():
         turn += 1
-        labelled = buckets.join(groups, "id")
-        star = labelled.where((F.col("turn") >= start) & (F.col("turn") < end)).select(
-            "band", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("turn").alias("turn_a"),
-            F.col("component").alias("from"), F.col("bits").alias("bits_a"))
+        star = buckets.where((F.col("turn") >= start) & (F.col("turn") < end)).select(
+            F.col("band").alias("in"), F.col("print").alias("a"), F.col("id").alias("id_a"), F.col("n_shingles").alias("n_a"),
+            F.col("turn").alias("turn_a"), F.col("component").alias("src"), F.col("bits").alias("bits_a"))
         alike = may_be_similar(F.col("bits_a"), F.col("n_a"), F.col("bits"), F.col("n_shingles"), percent)
-        pairs = star.join(labelled, (star["band"] == labelled["band"]) & (F.col("turn_a") < F.col("turn"))
-                          & (F.col("from") != F.col("component")) & alike)
-        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        links = kept(f"links-{turn}", _similar(pairs, sets, percent))
-        if not links.isEmpty():
-            of = lambda name, to: groups.select(F.col("id").alias(name), F.col("component").alias(to))
-            edges = links.join(of("a", "src"), "a").join(of("b", "dst"), "b").select("src", "dst").distinct()
-            merged = _merged_groups(kept(f"edges-{turn}", edges))
-            groups = kept(f"groups-{turn}", groups.join(merged, "component", "left")
-                          .select("id", F.coalesce("to", "component").alias("component")))
+        pairs = kept(f"pairs-{turn}", star.join(buckets, (F.col("in") == F.col("band")) & (F.col("turn_a") < F.col("turn"))
+                                                & (F.col("src") != F.col("component")) & alike)
+                     .select("a", F.col("print").alias("b"), "src", F.col("component").alias("dst"), "id_a", "id").distinct())
+        sets = kept(f"sets-{turn}", _sets(texts, pairs.select("id").union(pairs.select("id_a")), size))
+        edges = kept(f"edges-{turn}", _similar(pairs.select("a", "b", "src", "dst"), sets, percent).select("src", "dst").distinct())
         start, end = end, max(16.0, 16 * end)
-
-    # Copies follow their first document, whose group has the smallest id of all.
-    named = sketches.select("id", "print", "n_shingles").join(same, ["id", "print"], "left") \
-        .withColumn("first", F.coalesce("first", "id"))
-    named = named.join(groups.select(F.col("id").alias("first"), "component"), "first", "left")
-    component = F.coalesce("component", "first")
-    return named.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+        buckets = buckets.where(F.col("many") > start)
+        if not edges.isEmpty():
+            merged = kept(f"merged-{turn}", _merged_groups(edges))
+            joined = lambda df: df.join(merged, "component", "left").withColumn("component", F.coalesce("to", "component")).drop("to")
+            groups, buckets = kept(f"groups-{turn}", joined(groups)), joined(buckets)
+            several = buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+            buckets = kept(f"buckets-{turn}", buckets.join(several.select("band"), "band", "left_semi"))
+
+    # Rows of a set that stands alone keep their own id; all others take the smallest id of their group.
+    lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    named = kept("named", groups.join(lowest, "component").select("print", "component_id")
+                 .unionByName(copies.select("print", F.col("id").alias("component_id")))
+                 .groupBy("print").agg(F.min("component_id").alias("component_id")))
+    rows = sketches.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("print")).alias("print"))
+    return rows.join(named, "print", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce(F.coalesce("component_id", "id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",

@@ -77,6 +77,13 @@ def test_rows_of_one_id_with_other_texts(spark):
     assert {r.doc_id for r in without_near_duplicates(docs).collect()} == {1, 5}
 
 
+def test_an_id_with_two_texts_links_no_others(spark):
+    one, two = " ".join(WORDS[:40]), " ".join(WORDS[15:58])
+    docs = spark.createDataFrame([(1, one), (5, one + " end"), (5, two + " end"), (7, two)], "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == {
+        (1, 36, 1, True), (5, 37, 1, False), (5, 40, 5, True), (7, 39, 5, False)}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     text = " ".join(WORDS[:30])
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (None, None)], "doc_id long, text string")
