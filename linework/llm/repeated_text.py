@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +68,9 @@ def _first_in_run(*columns: np.ndarray) -> np.ndarray:
     return np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])] if len(columns[0]) else np.zeros(0, bool)
 
 
-FIELDS = {"anchor": "<u8", "content": "<u8", "doc": "<i8", "uid": "<i8", "start": "<i8", "windows": "<u1"}
-SPANS = "uid long, doc long, start long, end long, anchor long"
+FIELDS = {"anchor": "<u8", "content": "<u8", "doc": "<i8", "uid": "<i4", "start": "<u4", "windows": "<u1"}
+SPANS = "uid int, doc long, start long, end long, anchor long"
+BATCH = 1 << 20  # bytes of pieces compared at a time; an anchor with more of them is spread over tasks
 
 
 def _resolve(f: dict[str, np.ndarray], length: int) -> tuple[dict, np.ndarray, np.ndarray]:
@@ -121,7 +123,7 @@ def _anchor_blocks(texts: DataFrame, length: int, parts: int, block: int = 16 <<
 
 def _as_spans(f: dict, which: np.ndarray, length: int, with_anchor: bool) -> pd.DataFrame:
     out = pd.DataFrame({"uid": f["uid"][which], "doc": f["doc"][which], "start": f["start"][which],
-                        "end": f["start"][which] + f["windows"][which] + length - 1})
+                        "end": f["start"][which].astype(np.int64) + f["windows"][which] + length - 1})
     out["anchor"] = pd.array(f["anchor"][which].view(np.int64), "Int64") if with_anchor else pd.array([None] * len(out), "Int64")
     return out
 
@@ -151,7 +153,38 @@ def repeated_windows(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     cut = np.r_[True, (np.diff(hit) > 1) | (np.diff(row[hit]) > 0)] if len(hit) else np.zeros(0, bool)
     first, last = hit[cut], hit[np.r_[cut[1:], True]] if len(hit) else hit
     start = pieces["start"].to_numpy()[row[first]] + at[first] - begins[row[first]]
-    return pd.DataFrame({"uid": pieces["uid"].to_numpy()[row[first]], "start": start, "end": start + last - first + length})
+    return pd.DataFrame({"uid": pieces["uid"].to_numpy()[row[first]], "doc": pieces["doc"].to_numpy()[row[first]],
+                         "start": start, "end": start + last - first + length})
+
+
+def _by_anchor(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """:func:`repeated_windows` over the pieces of a few anchors at a time, so that memory does not grow with them.
+
+    A row without a piece is a window found repeated before.
+    """
+    done = pieces["piece"].isna()
+    known = pieces.loc[done, ["uid", "doc", "start"]].assign(end=pieces.loc[done, "start"] + length)
+    pieces = pieces[~done].sort_values("anchor", kind="stable")
+    ends = pieces["piece"].map(len).to_numpy(np.int64).cumsum()
+    last = np.flatnonzero(np.r_[pieces["anchor"].to_numpy()[1:] != pieces["anchor"].to_numpy()[:-1], True][:len(pieces)])
+    out, at = [known], 0
+    for batch in np.split(last, np.flatnonzero(np.diff(ends[last] // BATCH)) + 1) if len(last) else ():
+        out.append(repeated_windows(pieces.iloc[at:batch[-1] + 1], length))
+        at = batch[-1] + 1
+    return pd.concat(out)
+
+
+def _single_windows(pieces: list[tuple], length: int) -> list[tuple]:
+    """Every window of ``pieces`` (uid, doc, start, bytes) as a piece of its own, under its own hash as anchor.
+
+    Of equal windows only those of the smallest document keep their bytes; the others are repeated for certain.
+    """
+    least: dict[bytes, int] = {}
+    windows = [(uid, doc, start + at, data[at:at + length]) for uid, doc, start, data in pieces for at in range(len(data) - length + 1)]
+    for _, doc, _, window in windows:
+        least[window] = min(doc, least.get(window, doc))
+    return [(uid, doc, start, xxhash.xxh3_64_intdigest(window) - (1 << 63) if doc == least[window] else uid,
+             window if doc == least[window] else None) for uid, doc, start, window in windows]
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -173,7 +206,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(2 ** 63 - 1)).alias("doc"),
                         text.alias("text"))
-    texts = texts.withColumn("uid", F.xxhash64("doc", "text"))
+    texts = texts.withColumn("uid", F.hash("text"))  # tells apart texts that share an id
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = 1 + total // (8 << 20)
 
@@ -191,23 +224,40 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     _anchor_blocks(texts, length, parts).groupBy("part").applyInPandas(meet, SPANS).write.parquet(path)
     spans = spark.read.parquet(path)
 
+    # Anchors of many unclear bytes, such as a header that much text follows, are compared window by window.
+    unclear = spans.where("anchor is not null")
+    sizes = unclear.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("size")).where(F.col("size") > BATCH)
+    sizes.write.parquet(f"{path}-common")
+    common = spark.read.parquet(f"{path}-common")
+    parts += (common.agg(F.sum("size")).first()[0] or 0) * length // (8 << 20)
+
     # Both joins below read the texts in the same partitioning, so Spark shuffles them once.
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, shared, size = [], [], 0
             for doc, uid, given, asked in batch[["doc", "uid", "text", "asked"]].itertuples(index=False, name=None):
-                if asked is not None and len(asked):
-                    data = given.encode("utf-8", "replace")
-                    rows += [(uid, doc, s["start"], s["anchor"], data[s["start"]:s["end"]]) for s in asked]
-            yield pd.DataFrame(rows, columns=["uid", "doc", "start", "anchor", "piece"])
-
-    listed = lambda df, *names: df.groupBy("uid").agg(F.collect_list(F.struct(*names)).alias("asked"))
-    unclear = listed(spans.where("anchor is not null"), "start", "end", "anchor")
-    pieces = texts.join(unclear, "uid", "left").select("id", "doc", "uid", "text", "asked") \
-        .mapInPandas(cut, "uid long, doc long, start long, anchor long, piece binary")
+                if asked is None or not len(asked):
+                    continue
+                data = given.encode("utf-8", "replace")
+                for s in asked:
+                    piece = data[s["start"]:s["end"]]
+                    if s["size"] is None:
+                        rows.append((uid, doc, s["start"], s["anchor"], piece))
+                        continue
+                    shared.append((uid, doc, s["start"], piece))
+                    size += len(piece)
+                    if size > BATCH // 4:
+                        yield pd.DataFrame(_single_windows(shared, length), columns=columns)
+                        shared, size = [], 0
+            yield pd.DataFrame(rows + _single_windows(shared, length), columns=columns)
+
+    columns = ["uid", "doc", "start", "anchor", "piece"]
+    listed = lambda df, *names: df.groupBy("doc", "uid").agg(F.collect_list(F.struct(*names)).alias("asked"))
+    pieces = texts.join(listed(unclear.join(common, "anchor", "left"), "start", "end", "anchor", "size"), ["doc", "uid"], "left") \
+        .select("id", "doc", "uid", "text", "asked").mapInPandas(cut, "uid int, doc long, start long, anchor long, piece binary")
     fine = pieces.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")) \
-        .applyInPandas(lambda p: repeated_windows(p, length), "uid long, start long, end long")
-    removed = listed(spans.where("anchor is null").select("uid", "start", "end").unionByName(fine), "start", "end")
+        .applyInPandas(lambda p: _by_anchor(p, length), "uid int, doc long, start long, end long")
+    removed = listed(spans.where("anchor is null").select("uid", "doc", "start", "end").unionByName(fine), "start", "end")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def strip(batch: pd.Series, asked: pd.Series) -> pd.DataFrame:
@@ -223,5 +273,5 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
             rows.append((len(data), gone, runs, b"".join([*parts_kept, data[at:]])))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    done = texts.join(removed, "uid", "left").select("id", "doc", "uid", "text", "asked")
+    done = texts.join(removed, ["doc", "uid"], "left").select("id", "doc", "uid", "text", "asked")
     return done.select(F.col("id").alias(id_col), strip("text", "asked").alias("s")).select(id_col, "s.*")

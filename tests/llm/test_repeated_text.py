@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from linework.llm import repeated_text
 from linework.llm.repeated_text import remove_repeated_text
 
 
@@ -44,3 +45,15 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     found = sorted((str(r.doc_id), r.n_removed, bytes(r.kept)) for r in remove_repeated_text(docs).collect())
     assert found == [("5", 0, text.encode()), ("5", 0, text.encode()), ("9", 120, b"_"), ("None", 120, b"")]
     assert remove_repeated_text(docs.limit(0)).count() == 0
+
+
+def test_one_string_before_much_other_text(spark, monkeypatch):
+    """A made-up header stands in most documents, followed by texts of which some agree."""
+    monkeypatch.setattr(repeated_text, "BATCH", 500)
+    rng = random.Random(6)
+    tails = ["".join(rng.choices("abcdefgh", k=60)) for _ in range(9)]
+    rows = [(i, "".join(rng.choices("xyz", k=rng.randint(0, 9))) + "== header of all texts ==" + rng.choice(tails)[:rng.randint(20, 60)])
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeated_text(docs.repartition(7)).collect()}
+    assert found == by_plain_comparison(rows)
