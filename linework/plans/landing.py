@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates, windows
 from ..sources import landing
-from ..sources.text import file_stats, read_by_filename, read_lines
+from ..sources.text import BadRecords, file_stats, read_by_filename, read_lines
 from ..session import scratch_path
 from . import jobs
 from .trips import LABEL_SQL, LENIENT_DATE_SQL
@@ -273,3 +273,44 @@ def matrix_product_job(spark: SparkSession, folder: str) -> DataFrame:
     """The matrix product job over the landed left and right matrix files."""
     left, right = (stage_files(spark, folder, side) for side in (LEFT_MATRIX, RIGHT_MATRIX))
     return jobs.matrix_product_job(spark, left, right, scratch_path(spark, "matrix-product"))
+
+
+_BAD_LINES_SQL = f"""
+SELECT '{{job}}' AS job, file_path, line_no FROM (SELECT *, string_split(clean, '{{sep}}') AS f
+FROM ({_CLEAN_SQL.format(fragment='{fragment}')})) WHERE {{bad}}
+"""
+_NOT_INTEGER = "(coalesce(NOT regexp_matches(f[{0}], '^[+-]?[0-9]+$') OR TRY_CAST(f[{0}] AS BIGINT) IS NULL, true))"
+
+STRICT_JOBS_OUTCOME_SQL = f"""
+WITH bad AS (
+  {_BAD_LINES_SQL.format(job='ratings', sep='|', fragment='/videos/', bad="""coalesce(NOT regexp_matches(f[7],
+      '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN)$'), true)""")}
+  UNION ALL {_BAD_LINES_SQL.format(job='join', sep='|', fragment='/join/', bad=_FIELD_COUNT_SQL.format(sep='|')
+      + " < CASE WHEN contains(regexp_extract(file_path, '[^/]*$'), 'relation_a') THEN 3 ELSE 2 END")}
+  UNION ALL {_BAD_LINES_SQL.format(job='matrix', sep=' ', fragment='/matrix/', bad='('
+      + ' OR '.join(_NOT_INTEGER.format(n) for n in (1, 2, 3)) + ") AND regexp_matches(file_path, '/matrix/(left|right)/')")}
+)
+SELECT job, count(file_path) > 0 AS failed, count(file_path)::BIGINT AS n_bad, min(file_path) AS first_path,
+       min(line_no) FILTER (WHERE file_path = first) AS first_line_no
+FROM (SELECT unnest(['ratings', 'join', 'matrix']) AS job)
+LEFT JOIN (SELECT *, min(file_path) OVER (PARTITION BY job) AS first FROM bad) USING (job) GROUP BY job
+"""
+
+
+def strict_jobs_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ratings, join and matrix jobs end when they take no bad record: whether each failed, and why."""
+    out = scratch_path(spark, "strict-jobs")
+    strict = {
+        "ratings": lambda: jobs.top_categories_job(spark, stage_files(spark, folder, VIDEOS), f"{out}/ratings", 10, on_bad="error"),
+        "join": lambda: jobs.relation_join_job(spark, stage_files(spark, folder, JOIN), f"{out}/join", on_bad="error"),
+        "matrix": lambda: jobs.matrix_product_job(spark, *(stage_files(spark, folder, side) for side in (LEFT_MATRIX, RIGHT_MATRIX)),
+                                                  f"{out}/matrix", on_bad="error"),
+    }
+    rows = []
+    for name, job in strict.items():
+        try:
+            job()
+            rows.append((name, False, 0, None, None))
+        except BadRecords as bad:
+            rows.append((name, True, bad.n_bad, bad.first_path, bad.first_line_no))
+    return spark.createDataFrame(rows, "job string, failed boolean, n_bad long, first_path string, first_line_no long")

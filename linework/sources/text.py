@@ -12,6 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import base_name, clean_line, concat_fields, has_fields, parse_decimal, parse_long, split_keep_all
+from ..session import settled
+
+
+class BadRecords(ValueError):
+    """A job that takes no bad record found some: how many, and where the first one stands."""
+
+    def __init__(self, n_bad: int, first_path: str, first_line_no: int):
+        super().__init__(f"{n_bad} bad records, the first at {first_path}:{first_line_no} (bad record)")
+        self.n_bad, self.first_path, self.first_line_no = n_bad, first_path, first_line_no
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -44,7 +53,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     full = F.col("_metadata.file_path")
     rel = F.when(full.startswith(root), F.substring(full, len(root) + 1, 1 << 30)).otherwise(full)
     # Block offset first, then the row's place in its split.
-    order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("place"))
     return raw.select(decode_path(rel).alias("file_path"), F.col("value").alias("line"), order.alias("line_order"),
                       F.col("_metadata.file_size").alias("file_size"))
 
@@ -70,7 +79,7 @@ def file_stats(lines: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = False) -> DataFrame:
-    """Read delimited text as ``(file_path, line, fields)`` without quoting or escaping.
+    """Read delimited text as ``(file_path, line, line_order, is_header, fields)`` without quoting or escaping.
 
     ``fields`` holds every piece of the split; test record length with
     :func:`linework.functions.text.has_fields`, which applies the trailing-empty-field rule.
@@ -79,11 +88,62 @@ def read_records(spark: SparkSession, path: str, sep: str, drop_header: bool = F
     With ``drop_header`` every line equal to its file's first line is dropped (a header repeated
     inside the file goes too); header names are never used, fields bind by position.
     """
+    df = _records(spark, path, sep, drop_header)
+    return df.where("not is_header") if drop_header else df
+
+
+def _records(spark: SparkSession, path: str, sep: str, header: bool) -> DataFrame:
     df = read_lines(spark, path).withColumn("line", clean_line("line", F.lit(False)))
-    if drop_header:
+    if header:
         # Joined on the line as well, so a large file is no hot key.
-        df = df.join(first_lines(df), ["file_path", "line"], "left_anti")
-    return df.select("file_path", "line", split_keep_all("line", sep).alias("fields"))
+        df = df.join(first_lines(df).withColumn("found", F.lit(True)), ["file_path", "line"], "left")
+    return df.select("file_path", "line", "line_order", (F.col("found").isNotNull() if header else F.lit(False)).alias("is_header"),
+                     split_keep_all("line", sep).alias("fields"))
+
+
+def typed_records(recs: DataFrame, fields: dict) -> DataFrame:
+    """Records with their ``fields`` (see :func:`read_delimited`) as columns, and ``ok``: whether all are there
+    and every number is one."""
+    cols, ok = [], has_fields("fields", max(fields) + 1, F.col("line"))
+    for pos, (name, dtype) in sorted(fields.items()):
+        raw = F.get(F.col("fields"), pos)
+        if dtype != "string":
+            raw = parse_long(raw) if dtype == "bigint" else parse_decimal(raw)
+            ok = ok & raw.isNotNull()
+        cols.append(raw.alias(name))
+    return recs.select("file_path", "line_order", *cols, (F.col("is_header") | ok).alias("ok"), "is_header")
+
+
+def refuse_bad(*tables: DataFrame) -> None:
+    """Raise :class:`BadRecords` if any of the :func:`typed_records` is not ``ok``.
+
+    All lines are read once and counted per block of a file.  The first bad line is the one that comes first by
+    path, then by its place; its number follows from the lines of the blocks before it.
+    """
+    start, place = F.col("line_order.file_block_start"), F.col("line_order.place")
+    lines = [t.select("file_path", F.lit(at).alias("table"), start.alias("start"), place.alias("place"), "ok") for at, t in enumerate(tables)]
+    union = lines[0]
+    for other in lines[1:]:
+        union = union.unionByName(other)
+    blocks = settled(union.groupBy("file_path", "table", "start").agg(
+        F.count(F.lit(1)).alias("n"), F.min("place").alias("first"), F.count(F.when(~F.col("ok"), 1)).alias("n_bad"),
+        F.min(F.when(~F.col("ok"), F.col("place"))).alias("first_bad")), "checked-records")
+    bad = blocks.where("n_bad > 0")
+    n_bad, at = bad.agg(F.sum("n_bad"), F.min(F.struct("file_path", "table", "start", F.col("first_bad") - F.col("first") + 1))).first()
+    if n_bad:
+        path, table, start, place = at
+        before = blocks.where((F.col("file_path") == path) & (F.col("table") == table) & (F.col("start") < start)).agg(F.sum("n")).first()[0]
+        raise BadRecords(n_bad, path, (before or 0) + place)
+
+
+def good_records(*tables: DataFrame, on_bad: str = "skip") -> list[DataFrame]:
+    """The :func:`typed_records` without headers and bad records; with ``on_bad='error'`` one bad record in any
+    table raises :class:`BadRecords` instead."""
+    if on_bad not in ("skip", "error"):
+        raise ValueError(f"on_bad is 'skip' or 'error', not {on_bad!r}")
+    if on_bad == "error":
+        refuse_bad(*tables)
+    return [t.where("ok and not is_header").drop("file_path", "line_order", "ok", "is_header") for t in tables]
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str, fields: dict, header: bool = False,
@@ -92,23 +152,10 @@ def read_delimited(spark: SparkSession, path: str, sep: str, fields: dict, heade
 
     ``fields`` maps 0-based positions to ``(name, type)``, type ``string``, ``bigint`` or ``double``.
     Records with too few fields, or numbers that do not parse, are skipped (``on_bad='skip'``) or
-    fail the job (``on_bad='error'``).  ``header`` drops lines equal to their file's first line.
+    refused before anything is returned (``on_bad='error'``, :class:`BadRecords`).  ``header`` drops lines
+    equal to their file's first line.
     """
-    recs = read_records(spark, path, sep, drop_header=header)
-    need = max(fields) + 1
-    cols, ok = [], has_fields("fields", need, F.col("line"))
-    for pos, (name, dtype) in sorted(fields.items()):
-        raw = F.get(F.col("fields"), pos)
-        if dtype == "string":
-            cols.append(raw.alias(name))
-            continue
-        value = parse_long(raw) if dtype == "bigint" else parse_decimal(raw)
-        ok = ok & value.isNotNull()
-        cols.append(value.alias(name))
-    if on_bad == "error":
-        checked = F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("bad record: "), F.col("line"))))
-        return recs.where(checked).select(*cols)
-    return recs.where(ok).select(*cols)
+    return good_records(typed_records(_records(spark, path, sep, header), fields), on_bad=on_bad)[0]
 
 
 def read_by_filename(spark: SparkSession, path: str, marker: str) -> tuple[DataFrame, DataFrame]:
