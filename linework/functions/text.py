@@ -18,6 +18,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 #: A decimal number such as ``4``, ``4.25``, ``.5`` or ``-1e2``, or ``NaN``.
 DECIMAL_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 
+#: A decimal number with or without commas between its thousands.
+GROUPED_PATTERN = r"^[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -108,6 +111,15 @@ def parse_decimal(c) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
+def parse_grouped(c) -> Column:
+    """A number such as ``-12``, ``1,500`` or ``1,500.25`` as a double, else null.
+
+    Commas stand before every group of three digits from the right, or nowhere.
+    """
+    c = _col(c)
+    return F.when(c.rlike(GROUPED_PATTERN), F.regexp_replace(c, ",", "").try_cast("double"))
+
+
 def trim_control(c) -> Column:
     """Strip characters up to U+0020 (spaces, tabs and other controls) from both ends."""
     return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

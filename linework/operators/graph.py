@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, settled
 from .joins import heavy_key_values, salted_join
 
 
@@ -124,3 +124,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = labels.drop("old")
     und.unpersist()
     return labels.select("id", F.col("label").alias("component"))
+
+
+def triangles(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, n_links, triangles)`` over undirected links between ``nodes``.
+
+    Every link leads from the node with fewer links to the one with more.  A node then has at most about
+    ``sqrt(2 * links)`` links that lead away, a hub few or none, so pairing them stays small where pairing all
+    links of a hub would square them.  A pair is a triangle if its far ends are linked.
+    """
+    links = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).where("a <> b").distinct()
+    links = settled(links, "links")
+    degree = settled(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n")), "degrees")
+    hubs = heavy_key_values(links, "b", 0.01)
+    one = salted_join(links, degree.toDF("b", "n_b"), "b", hubs)
+    both = salted_join(one, degree.toDF("a", "n_a"), "a", heavy_key_values(links, "a", 0.01))
+    a_first = F.struct("n_a", "a") < F.struct("n_b", "b")
+    away = settled(both.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("low"),
+                               F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("high")), "directed-links")
+    wedges = away.join(away.withColumnRenamed("high", "other"), "low").where("high < other")
+    closed = wedges.join(links.toDF("high", "other"), ["high", "other"])
+    counts = closed.select(F.explode(F.array("low", "high", "other")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    return nodes.join(degree, "id", "left").join(counts, "id", "left").select(
+        "id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("triangles", F.lit(0)).alias("triangles"))

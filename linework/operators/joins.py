@@ -52,6 +52,20 @@ def salted_lookup_join(fact: DataFrame, dim: DataFrame, heavy: list, on: str = "
     return salted_join(f, d, on, heavy, buckets).select(*fact_cols, *dim_cols)
 
 
+def totals_by_description(fact: DataFrame, dim: DataFrame, on: str = "join_key", value: str = "value",
+                          description: str = "description") -> DataFrame:
+    """``(description, n_pairs, n_numbers, total)`` over the pairs of :func:`lookup_join`, null values left out of
+    the total.
+
+    Facts are added up per key before the join, which then sees one row a key, so a hot key costs no more
+    than any other.
+    """
+    per_key = fact.where(F.col(on).isNotNull()).groupBy(on).agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count(value).alias("n_numbers"), F.sum(value).alias("total"))
+    return dim.select(on, description).join(per_key, on).groupBy(description).agg(
+        *[F.sum(c).alias(c) for c in ("n_pairs", "n_numbers", "total")])
+
+
 def orphans(fact: DataFrame, dim: DataFrame, on: str = "join_key") -> DataFrame:
     """Fact rows whose key is null or matches no lookup row (anti join), repeats kept."""
     keys = dim.select(on).where(F.col(on).isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregates, windows
 from ..sources import landing
+from ..sources.loads import LandingStore
 from ..sources.text import BadRecords, file_stats, read_by_filename, read_lines
 from ..session import scratch_path
 from . import jobs
@@ -314,3 +315,28 @@ def strict_jobs_outcome(spark: SparkSession, folder: str) -> DataFrame:
         except BadRecords as bad:
             rows.append((name, True, bad.n_bad, bad.first_path, bad.first_line_no))
     return spark.createDataFrame(rows, "job string, failed boolean, n_bad long, first_path string, first_line_no long")
+
+
+_KIND_SQL = """CASE WHEN contains(file_path, '/catalog/') THEN 'catalog' WHEN contains(file_path, '/trips/') THEN 'trips'
+  WHEN contains(file_path, '/videos/') THEN 'videos' WHEN contains(file_path, '/matrix/') THEN 'matrix' WHEN contains(file_path, '/join/') THEN
+  CASE WHEN contains(regexp_extract(file_path, '[^/]*$'), 'relation_a') THEN 'relation_a' ELSE 'relation_b' END ELSE 'other' END"""
+
+LANDING_LOAD_JOB_SQL = f"""
+WITH good AS (
+  SELECT file_path, line_no FROM ({PARSE_MOVIE_LINES_SQL}) UNION ALL SELECT file_path, line_no FROM ({PARSE_TRIP_LINES_SQL})
+  UNION ALL SELECT file_path, line_no FROM ({PARSE_RATING_LINES_SQL}) UNION ALL SELECT file_path, line_no FROM ({PARSE_MATRIX_LINES_SQL})
+  UNION ALL SELECT file_path, line_no FROM ({_CLEAN_SQL.format(fragment='/join/')}) t, LATERAL (SELECT string_split(clean, '|') AS f)
+  WHERE {_FIELD_COUNT_SQL.format(sep='|')} >= CASE WHEN contains(regexp_extract(file_path, '[^/]*$'), 'relation_a') THEN 3 ELSE 2 END),
+headers AS (SELECT c.file_path, c.line_no FROM ({_CLEAN_SQL.format(fragment='/trips/')}) c
+            JOIN ({_CLEAN_SQL.format(fragment='/trips/')}) h ON h.line_no = 1 AND h.file_path = c.file_path AND h.clean = c.clean)
+SELECT file_path, {_KIND_SQL} AS kind, count(*)::BIGINT AS n_lines, count(h.line_no)::BIGINT AS n_header, count(g.line_no)::BIGINT AS n_good,
+       (count(*) - count(h.line_no) - count(g.line_no))::BIGINT AS n_rejected
+FROM landing_lines LEFT JOIN good g USING (file_path, line_no) LEFT JOIN headers h USING (file_path, line_no) GROUP BY ALL
+"""
+
+
+def landing_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed files loaded into typed tables, with rejected lines set aside: the account of every file."""
+    store = LandingStore(spark, scratch_path(spark, "landing-store"))
+    store.load(_lines(spark, folder))
+    return store.files().select("file_path", "kind", "n_lines", "n_header", "n_good", "n_rejected")

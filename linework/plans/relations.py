@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import parse_grouped
 from ..operators import joins, windows
 from .tables import load
 
@@ -123,3 +124,17 @@ def first_row_carry(spark: SparkSession, folder: str) -> DataFrame:
     order = F.struct((F.col("source") == "A").alias("_a"), "payload", "value")
     return windows.carry_first(rows, "join_key", order, "payload", "carried").select(
         "join_key", "source", "payload", "value", "carried")
+
+
+DESCRIPTION_VALUE_TOTALS_SQL = """
+SELECT description, count(*)::BIGINT AS n_pairs, count(v)::BIGINT AS n_numbers, sum(v) AS total
+FROM (SELECT join_key, CASE WHEN regexp_full_match(value, '[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)([.][0-9]+)?')
+                            THEN replace(value, ',', '')::DOUBLE END AS v FROM relation_a)
+JOIN relation_b USING (join_key) GROUP BY description
+"""
+
+
+def description_value_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per description of the lookup join: joined rows, those with a number as value, and the numbers' total."""
+    facts = load(spark, folder, "relation_a").select("join_key", parse_grouped("value").alias("value"))
+    return joins.totals_by_description(facts, load(spark, folder, "relation_b"))

@@ -5,13 +5,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_weekday, lenient_date, weekday_label
-from ..operators import aggregates, ranking
+from ..operators import aggregates, gaps, ranking
+from ..operators.forecast import weekly_forecast
 from ..operators.upserts import VersionedTable, merge_sums
-from ..session import scratch_path
+from ..session import scratch_path, settled
 from .tables import load
 
 # The lenient reading in DuckDB: regex groups, then date arithmetic from January 1.
@@ -209,3 +212,57 @@ def weekday_share_per_base(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("base", "day_label").agg(F.sum("trips").alias("trips")))
     total = F.sum("trips").over(Window.partitionBy("base"))
     return sums.withColumn("share", F.col("trips") / total)
+
+
+TRIP_TOTALS_BY_LEVEL_SQL = f"""
+SELECT base, month, sum(trips)::BIGINT AS trips, sum(vehicles)::BIGINT AS vehicles, count(*)::BIGINT AS n_reports
+FROM (SELECT *, coalesce(strftime(d, '%Y-%m'), '0') AS month FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM trip_days))
+GROUP BY ROLLUP (base, month)
+"""
+
+
+def trip_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, vehicles and report rows per base and month, per base, and over all; unreadable days are month '0'.
+
+    Rows are added up per base and month first, so only those few rows are copied for the upper levels.
+    """
+    rows = load(spark, folder, "trip_days").withColumn("month", F.coalesce(F.date_format(lenient_date("day"), "yyyy-MM"), F.lit("0")))
+    monthly = rows.groupBy("base", "month").agg(F.sum("trips").alias("trips"), F.sum("vehicles").alias("vehicles"), F.count(F.lit(1)).alias("n_reports"))
+    return monthly.rollup("base", "month").agg(*[F.sum(c).alias(c) for c in ("trips", "vehicles", "n_reports")])
+
+
+MISSING_TRIP_REPORTS_SQL = f"""
+SELECT base, (d + 1)::DATE AS first_missing, (n - 1)::DATE AS last_missing, (n - d - 1)::INTEGER AS n_days
+FROM (SELECT base, d, lead(d) OVER (PARTITION BY base ORDER BY d) AS n
+      FROM (SELECT DISTINCT base, {LENIENT_DATE_SQL} AS d FROM trip_days) WHERE d IS NOT NULL) WHERE n - d > 1
+"""
+
+
+def _report_days(spark: SparkSession, folder: str) -> DataFrame:
+    return load(spark, folder, "trip_days").select("base", lenient_date("day").alias("service_date"))
+
+
+def missing_trip_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of days between two reports of a base for which it filed none."""
+    return gaps.missing_runs(_report_days(spark, folder), "base", "service_date")
+
+
+SHARED_REPORT_GAPS_SQL = f"""
+WITH g AS ({MISSING_TRIP_REPORTS_SQL})
+SELECT a.base, a.first_missing, a.last_missing, count(DISTINCT b.base)::BIGINT AS n_overlapping,
+       count(DISTINCT b.base) FILTER (WHERE b.first_missing <= a.first_missing AND b.last_missing >= a.last_missing)::BIGINT AS n_throughout
+FROM g a LEFT JOIN g b ON a.base <> b.base AND b.first_missing <= a.last_missing AND b.last_missing >= a.first_missing GROUP BY 1, 2, 3
+"""
+
+
+def shared_report_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """For each stretch without reports, how many other bases were silent in it, and throughout it."""
+    return gaps.shared_runs(settled(missing_trip_reports(spark, folder), "report-gaps"), "base")
+
+
+def daily_trips_forecast(spark: SparkSession, folder: str, first: date = date(2026, 7, 1), last: date = date(2026, 12, 31)) -> DataFrame:
+    """Forecast trips of each base and day from ``first`` to ``last``, learnt from the service days before."""
+    known = load(spark, folder, "trip_days").select("base", lenient_date("day").alias("service_date"), "trips") \
+        .where((F.col("service_date") < F.lit(first)) & F.col("trips").isNotNull())
+    daily = settled(known.groupBy("base", "service_date").agg(F.sum("trips").alias("trips")), "daily-trips")
+    return weekly_forecast(daily, "base", "service_date", "trips", first, last).withColumnRenamed("predicted", "predicted_trips")

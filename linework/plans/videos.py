@@ -7,13 +7,16 @@ videos that were never crawled.
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import aggregates, graph, ranking
+from ..operators import aggregates, as_of, graph, ranking, similar_sets
 from ..operators.models import cluster_videos, train_rate_model, video_features
 from ..operators.upserts import VersionedTable, upsert_latest
-from ..session import scratch_path
+from ..session import scratch_path, settled
 from .tables import load
 
 TOP_K_BY_MEAN_SQL = """
@@ -211,3 +214,62 @@ def top_k_categories_per_uploader(spark: SparkSession, folder: str, k: int = 3)
     order = Window.partitionBy("uploader").orderBy(F.col("mean_rating").desc(), F.col("category").asc())
     ranked = means.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("uploader", "rank", "category", "mean_rating")
+
+
+RELATED_VIDEO_TRIANGLES_SQL = """
+WITH n AS (SELECT DISTINCT video_id AS id FROM videos),
+l AS (SELECT DISTINCT least(video_id, r) AS a, greatest(video_id, r) AS b
+      FROM (SELECT video_id, unnest(related) AS r FROM videos) WHERE r IN (SELECT id FROM n) AND r <> video_id),
+t AS (SELECT x.a, x.b, y.b AS c FROM l x JOIN l y ON x.b = y.a JOIN l z ON z.a = x.a AND z.b = y.b),
+k AS (SELECT id, count(*) AS n_links FROM (SELECT a AS id FROM l UNION ALL SELECT b FROM l) GROUP BY id),
+m AS (SELECT id, count(*) AS triangles FROM (SELECT a AS id FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t) GROUP BY id)
+SELECT id, coalesce(n_links, 0)::BIGINT, coalesce(triangles, 0)::BIGINT,
+       CASE WHEN n_links >= 2 THEN coalesce(triangles, 0) / (n_links * (n_links - 1) / 2) END, (SELECT count(*) FROM t)::BIGINT
+FROM n LEFT JOIN k USING (id) LEFT JOIN m USING (id)
+"""
+
+
+def related_video_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per video its links, the triangles it belongs to and how clustered its links are; and all triangles."""
+    nodes, edges = graph.link_edges(load(spark, folder, "videos"), "video_id", "related")
+    found = settled(graph.triangles(nodes, edges), "triangles")
+    total = (found.agg(F.sum("triangles")).first()[0] or 0) // 3
+    pairs = F.col("n_links") * (F.col("n_links") - 1) / 2
+    return found.select(F.col("id").alias("video_id"), "n_links", "triangles",
+                        F.when(F.col("n_links") >= 2, F.col("triangles") / pairs).alias("clustering"),
+                        F.lit(total).cast("long").alias("total_triangles"))
+
+
+ALSO_LISTED_VIDEOS_SQL = """
+WITH n AS (SELECT video_id, arg_max(related, crawled_at) AS related FROM (SELECT video_id, crawled_at, coalesce(related, []) AS related FROM videos) GROUP BY 1),
+m AS (SELECT DISTINCT video_id AS s, id FROM (SELECT video_id, unnest(related) AS id FROM n) WHERE id <> video_id AND id IN (SELECT video_id FROM n)),
+c AS (SELECT id, count(*) AS k FROM m GROUP BY id),
+p AS (SELECT x.id AS a, y.id AS b, count(*) AS t FROM m x JOIN m y ON x.s = y.s AND x.id <> y.id GROUP BY 1, 2),
+r AS (SELECT a, b, t, t / (u.k + v.k - t) AS score, row_number() OVER (PARTITION BY a ORDER BY t / (u.k + v.k - t) DESC, b) AS rank
+      FROM p JOIN c u ON u.id = a JOIN c v ON v.id = b)
+SELECT a, rank::INTEGER, b, t::BIGINT, score FROM r WHERE rank <= 10
+"""
+
+
+def also_listed_videos(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each video the K others that most typically stand in the same related lists (latest crawls)."""
+    videos = load(spark, folder, "videos").select("video_id", "crawled_at", "related")
+    lists = videos.groupBy("video_id").agg(F.max_by(F.struct("related"), "crawled_at").alias("latest"))
+    nodes, members = graph.link_edges(lists.select("video_id", "latest.related"), "video_id", "related")
+    return similar_sets.often_together(members, "src", "dst", k).select(
+        F.col("dst").alias("video_id"), "rank", F.col("other").alias("other_id"), "n_together", "score")
+
+
+MONTH_END_VIDEO_STATE_SQL = """
+WITH e AS (SELECT last_day(m)::DATE AS month_end FROM (SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)) AS m)),
+v AS (SELECT *, row_number() OVER (PARTITION BY month_end, video_id ORDER BY crawled_at DESC) AS n
+      FROM e JOIN videos ON crawled_at < month_end + INTERVAL 1 DAY)
+SELECT month_end, video_id, crawled_at, category, views, rate FROM v WHERE n = 1
+"""
+
+
+def month_end_video_state(spark: SparkSession, folder: str, years: tuple[int, ...] = (2025, 2026)) -> DataFrame:
+    """Every video's latest crawl known at each month end of ``years``."""
+    ends = [date(year, month, monthrange(year, month)[1]) for year in years for month in range(1, 13)]
+    crawls = load(spark, folder, "videos").select("video_id", "crawled_at", "category", "views", "rate")
+    return as_of.state_as_of(crawls, "video_id", "crawled_at", ends, "month_end")
