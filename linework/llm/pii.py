@@ -85,35 +85,98 @@ def span_tags(length: int, spans: list[Span]) -> np.ndarray:
     return tags
 
 
+#: How people also write each kind: what is replaced in it, and by what.
+SPELLINGS = {
+    "email": [("@", " @ "), ("@", "@ "), ("@", " [@] "), ("@", "(@)"), (".", " . ")],
+    "ip": [(".", " . "), (".", ","), (".", "-"), (".", ":")],
+    "card": [("[ -]?", "."), ("[ -]?", "/"), ("[ -]?", " - "), ("[ -]?", "_"), ("[ -]?", "  ")],
+    "phone": [("[ ().-]+", "/"), ("[ ().-]+", " - "), (r"\+", "00"), (r"\+", "00 "), ("[ ().-]+", "_")],
+}
+
+
+def respelled(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[str, list[Span]]:
+    """``text`` with each span in another spelling (:data:`SPELLINGS`), and where the spans stand then."""
+    out, found, at, size = [], [], 0, 0
+    for start, kind, end in spans:
+        if start < at:
+            continue
+        old, new = SPELLINGS[KINDS[kind]][rng.integers(len(SPELLINGS[KINDS[kind]]))]
+        if KINDS[kind] == "card":  # in groups of four digits
+            digits = re.sub(old, "", text[start:end])
+            data = new.join(digits[n:n + 4] for n in range(0, len(digits), 4))
+        else:
+            data = re.sub(old if KINDS[kind] == "phone" else re.escape(old), new, text[start:end])
+        out += [text[at:start], data]
+        size += start - at
+        found.append((size, kind, size + len(data)))
+        at, size = end, size + len(data)
+    return "".join([*out, text[at:]]), found
+
+
+def is_plausible(kind: int, data: str) -> bool:
+    """Whether a span found by its looks also has the digits of its kind, however they are separated."""
+    digits = "".join(c for c in data if c in "0123456789")
+    if KINDS[kind] == "card":
+        return 12 <= len(digits) <= 19 and luhn(digits)
+    if KINDS[kind] == "phone":
+        return 9 <= len(digits) <= 15
+    if KINDS[kind] == "ip":
+        parts = re.findall("[0-9]+", data)
+        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
+    name, sign, host = data.partition("@")
+    return bool(sign and re.search("[A-Za-z0-9]", name) and re.search(r"[A-Za-z0-9]\s*\.\s*[A-Za-z0-9]", host))
+
+
 def learn_tagger(docs: DataFrame, text_col: str = "text", find=pattern_spans, sample_rows: int = 2_000,
-                 windows: int = 4_000, steps: int = 150) -> CharTagger | None:
-    """Train on the spans that ``find`` labels in a bounded sample: about ``sample_rows`` of the texts
-    that hold a digit or @, and at most ``windows`` windows of them.  None if nothing is labelled."""
+                 windows: int = 4_000, steps: int = 150, precision: float = 0.99) -> CharTagger | None:
+    """Train on the spans that ``find`` labels in a bounded sample, as they stand and in other spellings.
+
+    The sample holds about ``sample_rows`` of the texts with a digit or @, up to 20 places of each, and at most
+    ``windows`` windows.  A fifth of them is held out: the tagger's ``least_margin`` is the smallest at which
+    ``precision`` of what it finds there is right.  None if nothing is labelled.
+    """
     texts = docs.select(F.col(text_col).alias("text")).where(F.col(text_col).rlike("[0-9@]"))
     share = min(1.0, sample_rows / max(texts.count(), 1))
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rng = np.random.default_rng(5)
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 spans = find(text)
-                for start, end in sign_regions(text)[:20]:
-                    end = min(end, start + WINDOW)
-                    tags = span_tags(end - start, [(a - start, k, b - start) for a, k, b in spans])
-                    rows.append((text[start:end], tags.tolist()))
+                for given, known in [(text, spans), respelled(text, spans, rng)] if spans else [(text, spans)]:
+                    regions = sign_regions(given)
+                    for n in rng.permutation(len(regions))[:20]:
+                        start, end = regions[n][0], min(regions[n][1], regions[n][0] + WINDOW)
+                        tags = span_tags(end - start, [(a - start, k, b - start) for a, k, b in known])
+                        rows.append((given[start:end], tags.tolist()))
             yield pd.DataFrame(rows, columns=["piece", "tags"])
 
     rows = texts.sample(fraction=share, seed=13).mapInPandas(label, "piece string, tags array<long>").limit(windows).collect()
     if not any(any(r.tags) for r in rows):
         return None
-    x, y = np.full((len(rows), WINDOW), PAD), np.zeros((len(rows), WINDOW), np.int64)
-    for n, r in enumerate(rows):
+    learnt, held_out = [r for n, r in enumerate(rows) if n % 5 or len(rows) < 50], [r for n, r in enumerate(rows) if n % 5 == 0]
+    x, y = np.full((len(learnt), WINDOW), PAD), np.zeros((len(learnt), WINDOW), np.int64)
+    for n, r in enumerate(learnt):
         x[n, :len(r.tags)], y[n, :len(r.tags)] = char_classes(r.piece), r.tags
     tagger = CharTagger(2 * len(KINDS) + 1)
     tagger.train(x, y, steps=steps)
+    tagger.least_margin = margin_for(tagger, [(r.piece, r.tags) for r in held_out], precision)
     return tagger
 
 
+def margin_for(tagger: CharTagger, labelled: list[tuple[str, list[int]]], precision: float) -> float:
+    """The smallest margin from which on ``precision`` of the plausible spans found in ``labelled`` texts are right:
+    most of their characters have the span's kind.  Infinite if there is none."""
+    found = []
+    for (text, tags), spans in zip(labelled, scored_spans(tagger, [text for text, _ in labelled])):
+        found += [(margin, np.mean([(t + 1) // 2 == k + 1 for t in tags[a:b]]) > 0.5) for margin, (a, k, b) in spans if is_plausible(k, text[a:b])]
+    found.sort(reverse=True)
+    right = np.cumsum([ok for _, ok in found]) / np.arange(1, len(found) + 1)
+    enough = np.flatnonzero(right >= precision)
+    return max(0.0, float(found[enough[-1]][0])) if len(enough) else float("inf")
+
+
 def region_scores(tagger: CharTagger, pieces: list[str]) -> list[np.ndarray]:
     """Tag scores of every character of ``pieces``, from overlapping windows over each.
 
@@ -139,16 +202,22 @@ def region_scores(tagger: CharTagger, pieces: list[str]) -> list[np.ndarray]:
     return [s / w for s, w in zip(scores, shares)]
 
 
-def tagged_spans(tagger: CharTagger, texts: list[str], least_margin: float = 4.0) -> list[list[Span]]:
-    """Spans that the tagger sees in each text.
+def tagged_spans(tagger: CharTagger, texts: list[str], least_margin: float | None = None) -> list[list[Span]]:
+    """Spans that the tagger sees in each text by at least ``least_margin``, its own if none is given."""
+    least = tagger.least_margin if least_margin is None else least_margin
+    return [[span for margin, span in spans if margin >= least] for spans in scored_spans(tagger, texts)]
+
+
+def scored_spans(tagger: CharTagger, texts: list[str]) -> list[list[tuple[float, Span]]]:
+    """Spans that the tagger sees in each text, each with its margin: by how much its tags outscore "outside", on
+    average over its characters.
 
     Each region around digits or @ is decoded as one sequence over the reconciled scores of its windows,
-    so a span that crosses windows is found whole.  ``least_margin`` is by how much a span's tags must
-    outscore "outside", on average over its characters.
+    so a span that crosses windows is found whole.
     """
     regions = [(n, a, b) for n, text in enumerate(texts) for a, b in sign_regions(text)]
     regions.sort(key=lambda r: r[2] - r[1])  # alike lengths are decoded together
-    out: list[list[Span]] = [[] for _ in texts]
+    out: list[list[tuple[float, Span]]] = [[] for _ in texts]
     first = 0
     while first < len(regions):
         longest = 2 * (regions[first][2] - regions[first][1]) + 16
@@ -167,15 +236,16 @@ def tagged_spans(tagger: CharTagger, texts: list[str], least_margin: float = 4.0
             edges = np.flatnonzero(np.r_[True, ((path[1:] + 1) // 2 != (path[:-1] + 1) // 2) | (path[1:] % 2 == 1), True])
             for start, end in zip(edges[:-1], edges[1:]):
                 tag = path[start]
-                if tag and (s[start:end, path[start:end]].diagonal() - s[start:end, 0]).mean() >= least_margin:
-                    out[n].append((a + int(start), int(tag - 1) // 2, a + int(end)))
+                if tag:
+                    margin = float((s[np.arange(start, end), path[start:end]] - s[start:end, 0]).mean())
+                    out[n].append((margin, (a + int(start), int(tag - 1) // 2, a + int(end))))
         first = last
     return out
 
 
 def with_added(base: list[Span], more: list[Span], text: str, least_length: int = 7) -> list[Span]:
-    """``base`` and those of ``more`` that hold a digit or @, are long enough and overlap no base span."""
-    kept = [s for s in more if s[2] - s[0] >= least_length and SIGN.search(text, s[0], s[2])
+    """``base`` and those of ``more`` that are plausible, long enough and overlap no base span."""
+    kept = [s for s in more if s[2] - s[0] >= least_length and is_plausible(s[1], text[s[0]:s[2]])
             and all(s[2] <= a or b <= s[0] for a, _, b in base)]
     return sorted(base + kept)
 
@@ -228,7 +298,10 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 def redact_personal_data(docs: DataFrame, tagger: CharTagger | None, text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data in ``text_col`` replaced; null texts stay null."""
+    """``docs`` with personal data in ``text_col`` replaced by its kind.
+
+    Null texts stay null and empty ones empty; repeated rows are each redacted; other columns stay as they are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     @F.pandas_udf("string")

@@ -34,6 +34,7 @@ class CharTagger:
         rng = np.random.default_rng(seed)
         small = lambda *shape: rng.normal(0, 0.15, shape)
         self.hidden, self.n_tags = hidden, n_tags
+        self.least_margin = 0.0  # by how much a span must outscore "outside" to be believed
         self.weights = {"out": small(2 * hidden, n_tags), "bias": np.zeros(n_tags), "moves": small(n_tags, n_tags)}
         for side in ("ahead", "back"):
             self.weights |= {f"{side}_in": small(N_CLASSES, 4 * hidden), f"{side}_state": small(hidden, 4 * hidden)}

@@ -99,6 +99,21 @@ def test_tagger_learns_to_find_unseen_data():
     assert right >= 180  # of texts that it has not seen
 
 
+def test_tagger_adds_other_spellings(spark):
+    """Made-up data in spellings that no pattern takes: most of it is found, and next to nothing else."""
+    docs = spark.createDataFrame([(t,) for t in sentences(1500, 3)], "text string")
+    tagger = pii.learn_tagger(docs)
+    rng, planted, added, right = np.random.default_rng(9), 0, 0, 0
+    for text in sentences(600, 4):
+        given, spans = pii.respelled(text, pii.pattern_spans(text), rng)
+        (base, every), = pii.spans_of_batch(tagger, [given])
+        hidden = [s for s in spans if not any(s[0] < b and a < s[2] for a, _, b in base)]
+        more = [s for s in every if s not in base]
+        planted, added = planted + len(hidden), added + len(more)
+        right += sum(any(s[1] == h[1] and s[0] < h[2] and h[0] < s[2] for h in hidden) for s in more)
+    assert planted > 200 and right / planted > 0.6 and right / added > 0.95
+
+
 def test_gradients_equal_small_differences():
     rng, tagger = np.random.default_rng(0), CharTagger(3, hidden=4)
     x, tags = rng.integers(0, 134, (7, 5)), rng.integers(0, 3, (7, 5))
