@@ -118,7 +118,7 @@ def _daily_state_fn(allowance_days: int):
             ts, vs = ts or len(t) > 0, vs or len(v) > 0
             n += len(pdf)
         state.update((trips, vehicles, n, ts, vs))
-        deadline = pd.Timestamp(service_date) + timedelta(days=allowance_days)
+        deadline = pd.Timestamp(service_date, tz="UTC") + timedelta(days=allowance_days)
         state.setTimeoutTimestamp(int(deadline.timestamp() * 1000))
         yield pd.DataFrame({"base": [base], "service_date": [service_date],
                             "trips": [trips if ts else None], "vehicles": [vehicles if vs else None],
@@ -137,13 +137,15 @@ def run_daily_totals_on_time(spark: SparkSession, source: str, schema, checkpoin
     """
     stream = spark.readStream.schema(schema).parquet(source)
     dated = stream.withColumn("service_date", lenient_date("day")).where(F.col("service_date").isNotNull())
-    deadline = F.to_timestamp(F.date_add("service_date", ALLOWANCE_DAYS)).cast("timestamp_ntz")
+    deadline = F.date_add("service_date", ALLOWANCE_DAYS).cast("timestamp_ntz")
     on_time = F.col("received_at") < deadline
     late = dated.where(~on_time).drop("service_date")
     late_q = (late.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint + "/late").option("path", late_sink))
     _run(late_q)
-    kept = (dated.where(on_time).withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    # Arrival as if in UTC, like the deadlines of the state, whatever the session's time zone is.
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at").cast("timestamp_ntz"))
+    kept = (dated.where(on_time).withColumn("_arrival", F.timestamp_micros(since))
             .withWatermark("_arrival", "1 second"))
     daily = kept.groupBy("base", "service_date").applyInPandasWithState(
         _daily_state_fn(ALLOWANCE_DAYS), _OUT_SCHEMA, _STATE_SCHEMA, "update",

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from linework.operators.upserts import VersionedTable
 from linework.streaming import jobs
 
@@ -38,7 +40,10 @@ def test_weekday_totals_survive_restarts(spark):
     assert got == expect
 
 
-def test_on_time_totals_set_late_rows_aside(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_on_time_totals_set_late_rows_aside(spark, zone, request):
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.session.timeZone", "UTC"))
+    spark.conf.set("spark.sql.session.timeZone", zone)
     root = tempfile.mkdtemp(prefix="ontime-")
     src, ckpt, table, late = (os.path.join(root, x) for x in ("src", "ckpt", "table", "late"))
     first = _rows(0, 3)
