@@ -33,8 +33,8 @@ def lenient_date(c) -> Column:
     """
     core = F.regexp_extract(_col(c), LENIENT_DATE_PATTERN, 1)
     parts = F.split(core, "/")
-    # Larger numbers leave the range of dates from any year.
-    number = lambda at, most: F.nullif(F.least(F.get(parts, at).try_cast("decimal(38,0)"), F.lit(most)), F.lit(most)).cast("int")
+    # Larger numbers leave the range of dates from any year; those past 32 bits are null.
+    number = lambda at, most: F.nullif(F.least(F.get(parts, at).try_cast("int"), F.lit(most)), F.lit(most))
     month, day = number(0, 12 * 10_000), number(1, 366 * 10_000)
     jan1 = F.try_to_date(F.concat(F.get(parts, 2), F.lit("-01-01")), "yyyy-MM-dd")
     date = F.date_add(F.add_months(jan1, month - 1), day - 1)

@@ -146,3 +146,20 @@ def test_salted_lookup_join_equals_the_plain_join(spark):
     salted = Counter(tuple(r) for r in joins.salted_lookup_join(f, d, heavy, buckets=7).collect())
     assert salted == plain
     assert sum(plain.values()) == 2 * 603 + sum(1 for r in fact if r[2] in ("k1", "k2"))
+
+
+def test_two_large_matrices_give_the_same_product(spark, monkeypatch):
+    """Neither operand is sent to every task, and one inner index holds a third of the left one."""
+    from linework.operators import matrix
+    rng = random.Random(8)
+    a = [(rng.randrange(40), rng.choice((0, rng.randrange(30))), rng.choice((None, rng.randint(-9, 9)))) for _ in range(900)]
+    b = [(rng.randrange(30), rng.randrange(20), rng.randint(-9, 9)) for _ in range(400)]
+    left, right = (spark.createDataFrame(m, "i long, j long, v long") for m in (a, b))
+    expected: dict = {}
+    for i, x, v in a:
+        for y, j, w in b:
+            if x == y and v is not None:
+                expected[i, j] = expected.get((i, j), 0) + v * w
+    for most in (0, 10 ** 6):
+        monkeypatch.setattr(matrix, "BROADCAST_CELLS", most)
+        assert {(r.i, r.j): r.v for r in matrix.multiply(left, right).collect()} == expected
