@@ -8,7 +8,6 @@ of one anchor differ are their windows sorted by hashed prefix and compared one
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
