@@ -2,137 +2,100 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
-from itertools import combinations
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from math import log2
+from operator import add, or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
-
-SEGMENT = 16  # bits
-
-
-@cache
-def flips(radius: int) -> np.ndarray:
-    """All segments with exactly ``radius`` bits set."""
-    return np.array([sum(1 << b for b in c) for c in combinations(range(SEGMENT), radius)], np.int64)
-
-
-class CodeIndex:
-    """One hash table per segment of the codes; ``ids`` sorted, so that of equal codes the smallest lead."""
-
-    def __init__(self, ids: np.ndarray, codes: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.codes = ids[order], codes[order]
-        self.order = [np.argsort(column, kind="stable") for column in self.codes.T]
-        self.starts = [np.r_[0, np.cumsum(np.bincount(column, minlength=1 << SEGMENT))] for column in self.codes.T]
-
-    def _bucket(self, segment: int, values: np.ndarray) -> np.ndarray:
-        first, last = self.starts[segment][values], self.starts[segment][values + 1]
-        first, size = first[last > first], (last - first)[last > first]
-        skip = np.repeat(first - np.r_[0, np.cumsum(size)[:-1]], size)
-        return self.order[segment][skip + np.arange(size.sum())]
-
-    def nearest(self, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the ``k`` nearest codes, ties to the smaller id.
-
-        Segments are searched one after another, at radius 0, then 1, and so on.  A code not met after
-        ``s`` segments of radius ``r`` differs by more than ``r`` bits in those and by ``r`` or more in the
-        others, so by ``segments * r + s`` at least: the search ends once the k-th distance is smaller.
-        """
-        met, rows, distances = np.zeros(len(self.ids), bool), [], []
-        for radius in range(SEGMENT + 1):
-            for segment in range(len(code)):
-                found = self._bucket(segment, int(code[segment]) ^ flips(radius))
-                found = found[~met[found]]
-                met[found] = True
-                rows.append(found)
-                distances.append(np.bitwise_count(self.codes[found] ^ code).sum(axis=1, dtype=np.int64))
-                all_distances = np.concatenate(distances)
-                enough = min(k, len(self.ids))
-                if len(all_distances) >= enough and (
-                        len(all_distances) == len(self.ids)
-                        or np.partition(all_distances, enough - 1)[enough - 1] < len(code) * radius + segment + 1):
-                    all_rows = np.concatenate(rows)
-                    best = np.lexsort((all_rows, all_distances))[:k]
-                    return self.ids[all_rows[best]], all_distances[best]
-        raise AssertionError("the last radius covers every code")
-
-
-def _blocks(vectors: DataFrame, bits: int, size: int) -> DataFrame:
-    """Sign codes of ``vectors`` (id, vector) in blocks of up to ``size``: ``block``, ``ids`` and ``codes``."""
-    width = -(-bits // SEGMENT)
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, codes, made = [], [], 0
-        for batch in batches:
-            signs = np.zeros((len(batch), width * SEGMENT), bool)
-            for n, vector in enumerate(batch["vector"]):
-                signs[n, :len(vector)] = np.asarray(vector, float) > 0
-            ids += batch["id"].tolist()
-            codes += list(np.packbits(signs, axis=1))
-            while len(ids) >= size:
-                yield block(ids[:size], codes[:size], made)
-                ids, codes, made = ids[size:], codes[size:], made + 1
-        if ids:
-            yield block(ids, codes, made)
-
-    def block(ids: list, codes: list, made: int) -> pd.DataFrame:
-        return pd.DataFrame({"block": [(TaskContext.get().partitionId() << 32) + made],
-                             "ids": [np.array(ids, "<i8").tobytes()], "codes": [np.array(codes).tobytes()]})
-
-    return vectors.mapInPandas(fold, "block long, ids binary, codes binary")
+from ..session import settled
+
+
+def sign_codes(vectors: DataFrame, bits: int) -> tuple[DataFrame, int]:
+    """``vectors`` (id, vector) as (id, w0, w1, ...), and the bits in each of these words.
+
+    Bit ``n`` of the code is set where element ``n`` is above 0; missing, null and NaN elements are not.
+    """
+    words = -(-bits // 64)
+    size = -(-bits // words)
+    word = ("aggregate(transform(slice(vector, {first}, {size}), (x, i) -> "
+            "if(x > 0 and not isnan(x), shiftleft(1L, i), 0L)), 0L, (a, b) -> a | b) as w{n}")
+    return vectors.selectExpr("id", *[word.format(first=n * size + 1, size=size, n=n) for n in range(words)]), size
+
+
+def _segments(words: list[str], size: int, rows: int) -> list[tuple[str, int, int]]:
+    """Word, lowest bit and width of each segment.
+
+    Segments are about as wide as the logarithm of the number of codes, so that a segment value is shared
+    by few codes at any table size.
+    """
+    parts = -(-size // min(24, max(8, int(log2(max(rows, 2))))))
+    cuts = [size * n // parts for n in range(parts + 1)]
+    return [(word, low, high - low) for word in words for low, high in zip(cuts, cuts[1:])]
+
+
+def _part(word: Column, low: int, width: int) -> Column:
+    return F.shiftrightunsigned(word, low).bitwiseAND(F.lit((1 << width) - 1))
 
 
 def nearest_codes(base: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
-                  vector_col: str = "embedding", block_size: int = 16_384) -> DataFrame:
+                  vector_col: str = "embedding") -> DataFrame:
     """For each row of ``queries`` its ``k`` nearest rows of ``base`` by the Hamming distance of sign codes.
 
-    A vector's code has a bit for each dimension, set where the value is above 0 (missing, null and NaN
-    values are not).  Blocks of queries meet blocks of codes, each code block searched through its own
-    index; of every meeting only ``k`` rows a query are left.  Returns ``query_id``, ``rank`` (from 1),
-    ``neighbor_id`` and ``distance``; ties go to the smaller id, and a query in ``base`` finds itself.
+    Codes are cut into segments and joined on them.  Round ``r`` looks for codes with a segment exactly ``r``
+    bits from the query's; whatever is still unseen then differs by more than ``r`` bits in every segment.  A
+    query leaves the search once its k-th distance is below that bound.  Equal codes are one entry with their
+    ``k`` smallest ids, and equal queries are searched for once, so copies of a vector add no work.
 
-    Rows without id or vector are neither found nor searched for; a repeated row is found once for each
-    repeat, and a repeated query is answered once; ids are whole numbers; other columns are ignored.
+    Returns ``query_id``, ``rank`` (from 1), ``neighbor_id`` and ``distance``; ties go to the smaller id, and a
+    query in ``base`` finds itself.  Rows without id or vector are neither found nor searched for; a repeated
+    row is found once for each repeat, and a repeated query is answered once; ids are whole numbers; other
+    columns are ignored; an empty table on either side gives no rows.
     """
     spark = base.sparkSession
     slim = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")) \
         .where("id is not null and vector is not null")
-    bits = slim(base).agg(F.max(F.size("vector"))).first()[0] or 1
-    bits = max(bits, slim(queries).agg(F.max(F.size("vector"))).first()[0] or 1)
-    tables = []
-    for name, df, size in (("codes", slim(base), block_size), ("queries", slim(queries).dropDuplicates(["id"]), 1024)):
-        path = scratch_path(spark, name)
-        _blocks(df, bits, size).write.parquet(path)
-        table = spark.read.parquet(path)
-        tables.append((table, max(table.count(), 1)))
-    (codes, n_codes), (asked, n_asked) = tables
-    lane = lambda many: F.pmod(F.xxhash64("block"), F.lit(many)).cast("int")
-    lanes = lambda many: F.explode(F.sequence(F.lit(0), F.lit(many - 1)))
-    codes = codes.withColumn("lane", lane(n_codes)).withColumn("turn", lanes(n_asked))
-    asked = asked.withColumn("turn", lane(n_asked)).withColumn("lane", lanes(n_codes))
-
-    def unfold(blocks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return (np.frombuffer(b"".join(blocks["ids"]), "<i8"),
-                np.frombuffer(b"".join(blocks["codes"]), "<u2").reshape(-1, -(-bits // SEGMENT)))
-
-    def search(some_codes: pd.DataFrame, some_queries: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        if len(some_codes) and len(some_queries):
-            index = CodeIndex(*unfold(some_codes))
-            for query, code in zip(*unfold(some_queries)):
-                ids, distances = index.nearest(code, k)
-                parts.append(pd.DataFrame({"query_id": query, "neighbor_id": ids, "distance": distances}))
-        return pd.concat(parts) if parts else pd.DataFrame(columns=["query_id", "neighbor_id", "distance"])
-
-    near = codes.groupBy("lane", "turn").cogroup(asked.groupBy("lane", "turn")).applyInPandas(
-        search, "query_id long, neighbor_id long, distance int")
-    best = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
-    return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "neighbor_id", "distance")
+    bits = max(slim(df).agg(F.max(F.size("vector"))).first()[0] or 1 for df in (base, queries))
+    coded, size = sign_codes(slim(base), bits)
+    words = coded.columns[1:]
+    smallest = Window.partitionBy(*words).orderBy("id")
+    codes = settled(coded.withColumn("nth", F.row_number().over(smallest)).where(F.col("nth") <= k)
+                    .groupBy(*words).agg(F.collect_list("id").alias("ids")), "codes")
+    n_codes, n_ids = codes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
+    asked = settled(sign_codes(slim(queries).dropDuplicates(["id"]), bits)[0], "queries")
+    searches = settled(asked.groupBy(*words).agg(F.min("id").alias("search"))
+                       .select("search", *[F.col(w).alias(f"q{w}") for w in words]), "searches")
+
+    segments = _segments(words, size, n_codes)
+    by_segment = lambda df, prefix: df.withColumn("at", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("segment"), F.lit(width).alias("width"), _part(F.col(prefix + word), low, width).alias("value"))
+        for n, (word, low, width) in enumerate(segments)]))).select("*", "at.*").drop("at")
+    index = by_segment(codes, "").drop("width")
+    differ = {word: F.col(word).bitwiseXOR(F.col(f"q{word}")) for word in words}
+    apart = [F.bit_count(_part(differ[word], low, width)) for word, low, width in segments]
+    nearest = Window.partitionBy("search").orderBy("distance", "neighbor_id")
+
+    best = spark.createDataFrame([], "search long, neighbor_id long, distance int, rank int")
+    waiting, radius = searches, 0
+    while n_codes and radius <= max(width for *_, width in segments) and not waiting.isEmpty():
+        flips = reduce(DataFrame.unionByName, [
+            spark.range(1 << width).where(F.bit_count("id") == radius).select(F.lit(width).alias("width"), F.col("id").alias("flip"))
+            for width in {width for *_, width in segments}])
+        probes = by_segment(waiting, "q").join(flips, "width") \
+            .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("width", "flip")
+        # A pair meets in every segment this far apart; it counts in the first, and if no earlier round had it.
+        first = F.coalesce(*[F.when(bits_apart == radius, n) for n, bits_apart in enumerate(apart)])
+        met = probes.join(index, ["segment", "value"]).where(
+            (first == F.col("segment")) & ~reduce(or_, [bits_apart < radius for bits_apart in apart]))
+        found = met.select("search", F.explode("ids").alias("neighbor_id"),
+                           reduce(add, [F.bit_count(differ[word]) for word in words]).alias("distance"))
+        best = settled(best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(nearest))
+                       .where(F.col("rank") <= k), "nearest")
+        radius += 1
+        covered = best.groupBy("search").agg(F.count(F.lit(1)).alias("many"), F.max("distance").alias("farthest")) \
+            .where((F.col("many") >= min(k, n_ids)) & (F.col("farthest") < len(segments) * radius))
+        waiting = searches.join(covered, "search", "left_anti")
+    same_code = [F.col(word) == F.col(f"q{word}") for word in words]
+    return asked.join(searches, same_code).join(best, "search") \
+        .select(F.col("id").alias("query_id"), "rank", "neighbor_id", "distance")

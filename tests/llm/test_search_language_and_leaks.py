@@ -19,7 +19,7 @@ def test_nearest_codes_equal_those_of_all_distances(spark):
     rows = [(int(i), v.tolist(), "x") for i, v in enumerate(vectors)] + [(900, None, "x"), (901, [], "x"), (902, [None, 1.0], "x"), (None, [1.0], "x")]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, distance string").repartition(4)
     codes = {i: np.array([*[x is not None and x > 0 for x in v], *[False] * (70 - len(v))]) for i, v, _ in rows if v is not None and i is not None}
-    found = nearest_codes(df, df.where("vec_id % 50 = 0 or vec_id > 800"), k=9, block_size=100).collect()
+    found = nearest_codes(df, df.where("vec_id % 50 = 0 or vec_id > 800"), k=9).collect()
     expect = set()
     for q in (i for i in codes if i % 50 == 0 or i > 800):
         ranked = sorted((int((codes[q] ^ c).sum()), i) for i, c in codes.items())[:9]
