@@ -76,8 +76,10 @@ def nearest_codes(base: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     apart = [F.bit_count(_part(differ[word], low, width)) for word, low, width in segments]
     nearest = Window.partitionBy("search").orderBy("distance", "neighbor_id")
 
+    distance = reduce(add, [F.bit_count(differ[word]) for word in words])
+
     best = spark.createDataFrame([], "search long, neighbor_id long, distance int, rank int")
-    waiting, radius = searches, 0
+    waiting, radius = searches.withColumn("farthest", F.lit(bits)), 0
     while n_codes and radius <= max(width for *_, width in segments) and not waiting.isEmpty():
         flips = reduce(DataFrame.unionByName, [
             spark.range(1 << width).where(F.bit_count("id") == radius).select(F.lit(width).alias("width"), F.col("id").alias("flip"))
@@ -86,16 +88,18 @@ def nearest_codes(base: DataFrame, queries: DataFrame, k: int = 10, id_col: str
             .withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("width", "flip")
         # A pair meets in every segment this far apart; it counts in the first, and if no earlier round had it.
         first = F.coalesce(*[F.when(bits_apart == radius, n) for n, bits_apart in enumerate(apart)])
+        # Codes farther than the k-th known so far can't be among the k nearest, so they never leave the join.
         met = probes.join(index, ["segment", "value"]).where(
-            (first == F.col("segment")) & ~reduce(or_, [bits_apart < radius for bits_apart in apart]))
-        found = met.select("search", F.explode("ids").alias("neighbor_id"),
-                           reduce(add, [F.bit_count(differ[word]) for word in words]).alias("distance"))
+            (distance <= F.col("farthest")) & (first == F.col("segment"))
+            & ~reduce(or_, [bits_apart < radius for bits_apart in apart]))
+        found = met.select("search", F.explode("ids").alias("neighbor_id"), distance.alias("distance"))
         best = settled(best.drop("rank").unionByName(found).withColumn("rank", F.row_number().over(nearest))
                        .where(F.col("rank") <= k), "nearest")
         radius += 1
-        covered = best.groupBy("search").agg(F.count(F.lit(1)).alias("many"), F.max("distance").alias("farthest")) \
-            .where((F.col("many") >= min(k, n_ids)) & (F.col("farthest") < len(segments) * radius))
-        waiting = searches.join(covered, "search", "left_anti")
+        known = best.groupBy("search").agg(F.count(F.lit(1)).alias("many"), F.max("distance").alias("farthest")) \
+            .where(F.col("many") >= min(k, n_ids)).drop("many")
+        waiting = searches.join(known, "search", "left").fillna(bits, ["farthest"]) \
+            .where(F.col("farthest") >= len(segments) * radius)
     same_code = [F.col(word) == F.col(f"q{word}") for word in words]
     return asked.join(searches, same_code).join(best, "search") \
         .select(F.col("id").alias("query_id"), "rank", "neighbor_id", "distance")
