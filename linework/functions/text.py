@@ -6,6 +6,8 @@ code generation and is evaluated on the executors next to the scan.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,6 +127,12 @@ def trim_control(c) -> Column:
     return F.regexp_replace(_col(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
+def plain_key(c) -> Column:
+    """A key without surrounding blanks and control characters, ASCII letters in upper case, numbers without leading zeros."""
+    upper = F.translate(trim_control(c), ascii_lowercase, ascii_uppercase)
+    return F.regexp_replace(upper, "(?<![0-9])0+(?=[0-9])", "")
+
+
 def base_name(c) -> Column:
     """The part of a path after its last ``/``."""
     return F.regexp_extract(_col(c), r"([^/]*)$", 1)

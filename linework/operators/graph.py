@@ -147,3 +147,16 @@ def triangles(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     counts = closed.select(F.explode(F.array("low", "high", "other")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
     return nodes.join(degree, "id", "left").join(counts, "id", "left").select(
         "id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
+def two_step_links(edges: DataFrame) -> DataFrame:
+    """``(src, dst, n_ways)``: nodes exactly two links away from ``src``, and over how many nodes between.
+
+    ``edges`` are the distinct links of :func:`link_edges`.  Pairs that are linked directly are left out.  Each
+    node's own links travel as one list, and links into popular nodes are spread over several tasks.
+    """
+    onward = edges.groupBy(F.col("src").alias("dst")).agg(F.collect_list("dst").alias("onward"))
+    steps = salted_join(edges, onward, "dst", heavy_key_values(edges, "dst", 0.01))
+    ways = steps.select("src", F.explode("onward").alias("dst")).where(F.col("src") != F.col("dst")) \
+        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_ways"))
+    return ways.join(edges, ["src", "dst"], "left_anti")

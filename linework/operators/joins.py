@@ -114,3 +114,16 @@ def heavy_key_values(df: DataFrame, on: str = "join_key", share: float = 0.01) -
     threshold = max(1, math.ceil(share * keyed.count() - 1e-9))
     counts = keyed.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
     return [r[0] for r in counts.where(F.col("_n") >= threshold).select(on).collect()]
+
+
+def key_repairs(fact: DataFrame, dim: DataFrame, plain, on: str = "join_key") -> DataFrame:
+    """For each non-null fact key without a lookup row: its rows, the lookup keys like it, and the only such key.
+
+    Two keys are alike if ``plain`` (a function of a column) makes them equal.  Fact keys are counted first, so
+    a frequent misspelling is one row in the joins.
+    """
+    known = dim.select(on).where(F.col(on).isNotNull()).distinct()
+    lost = fact.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("n_rows")).join(known, on, "left_anti")
+    meant = known.groupBy(plain(F.col(on)).alias("_plain")).agg(F.count(F.lit(1)).alias("_n"), F.min(on).alias("_key"))
+    return lost.withColumn("_plain", plain(F.col(on))).join(meant, "_plain", "left").select(
+        on, "n_rows", F.coalesce("_n", F.lit(0)).alias("n_candidates"), F.when(F.col("_n") == 1, F.col("_key")).alias("suggested_key"))

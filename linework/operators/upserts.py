@@ -4,11 +4,14 @@ Each commit writes a complete new version folder (``v00001``, ``v00002``, ...) h
 ``applied/`` (the batch ids merged so far), and only then creates a ``_committed`` marker.  Readers
 take the highest committed version, so a merge that dies half-way leaves no partial totals: its
 folder has no marker and is ignored; the next attempt takes the next number.  Recording batch ids makes
-re-applying a batch a no-op.  Writes are copy-on-write: the table is rewritten per version.
+re-applying a batch a no-op.  Writes are copy-on-write: a :class:`VersionedTable` is rewritten per version, a
+:class:`PartedTable` only in the parts that changed.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +61,10 @@ class VersionedTable:
         v = max(self._versions(committed=False), default=0) + 1
         target = self._dir(v)
         df.write.mode("errorifexists").parquet(target + "/data")
+        return self._publish(v, applied)
+
+    def _publish(self, v: int, applied: set[str]) -> int:
+        target = self._dir(v)
         ids = self.spark.createDataFrame([(b,) for b in sorted(applied)],
                                          T.StructType([T.StructField("batch_id", T.StringType())]))
         ids.coalesce(1).write.mode("errorifexists").parquet(target + "/applied")
@@ -66,6 +73,53 @@ class VersionedTable:
         return v
 
 
+class PartedTable(VersionedTable):
+    """A versioned table kept in parts by the text column ``part``; a delivery rewrites only the parts it touches.
+
+    Each version lists, for every part, the version folder that holds its rows.  Values of ``part`` name
+    folders, so they are limited to letters, digits, ``-`` and ``_``; there are few enough of them to list.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part: str):
+        super().__init__(spark, root)
+        self.part = part
+
+    def parts(self) -> dict[str, int]:
+        """Each part and the version that wrote it."""
+        v = self.version()
+        return dict(map(tuple, self.spark.read.parquet(self._dir(v) + "/parts").collect())) if v else {}
+
+    def read(self, only: set[str] | None = None) -> DataFrame | None:
+        """All rows, or those of the parts in ``only``; None before the first delivery."""
+        v = self.version()
+        if not v:
+            return None
+        held = [f"{self._dir(written)}/data/_part={part}" for part, written in sorted(self.parts().items())
+                if only is None or part in only]
+        return self.spark.read.parquet(self._dir(v) + "/columns", *held)
+
+    def add(self, rows: DataFrame, batch_id: str) -> None:
+        """Take in a delivery: its rows join those of their parts.  One that was taken in before changes nothing."""
+        applied = self.applied()
+        if batch_id in applied:
+            return
+        touched = {r[0] for r in rows.select(self.part).distinct().collect()}
+        bad = [part for part in touched if part is None or not re.fullmatch(r"[A-Za-z0-9_-]+", part)]
+        if bad:
+            raise ValueError(f"{self.part} cannot name a part: {bad[0]!r}")
+        held, parts = self.read(touched), self.parts()
+        together = rows if held is None else held.unionByName(rows)
+        v = max(self._versions(committed=False), default=0) + 1
+        target = self._dir(v)
+        # Rebalancing gives a small part one file and splits a large one over several tasks.
+        together.withColumn("_part", F.col(self.part)).hint("rebalance", "_part") \
+            .write.partitionBy("_part").parquet(target + "/data")
+        self.spark.createDataFrame([], together.schema).write.parquet(target + "/columns")
+        self.spark.createDataFrame(sorted((parts | dict.fromkeys(touched, v)).items()), "part string, version int") \
+            .coalesce(1).write.parquet(target + "/parts")
+        self._publish(v, applied | {batch_id})
+
+
 def merge_sums(table: VersionedTable, batch: DataFrame, keys, measures, batch_id: str) -> DataFrame:
     """Add a batch of per-key sums into the stored sums; new keys are inserted.
 

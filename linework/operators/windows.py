@@ -84,3 +84,21 @@ def carry_first(df: DataFrame, key: str, order_struct, payload: str, carried: st
     copies = out.where("_is_first").groupBy(*cols, carried).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     copies = copies.withColumn("_n", F.explode(F.sequence(F.lit(2), F.col("_n"))))
     return out.where("not _is_first").drop("_is_first").unionByName(copies.drop("_n"))
+
+
+def running_totals(df: DataFrame, order, value: str) -> DataFrame:
+    """Every row's ``position`` (from 1) in ``order`` over the whole table, and ``running``, the sum of ``value`` up to it.
+
+    ``order`` must be total.  Rows are range-partitioned and added up inside each part; a part's start comes
+    from a table with one row a part, so no task sees all rows.  A null ``value`` adds nothing.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    rows = settled(ranged, "ranged")  # the parts' totals and their rows must come from the same ranges
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum(value), F.lit(0)).alias("_sum"))
+    starts = starts.select("_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("_rows", "_sum")])
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_nth", F.count(F.lit(1)).over(inside)) \
+        .withColumn("_sum_here", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(starts, "_part") \
+        .select(*df.columns, (F.col("_rows_before") + F.col("_nth")).alias("position"),
+                (F.col("_sum_before") + F.col("_sum_here")).alias("running"))

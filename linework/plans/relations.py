@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import parse_grouped
+from ..functions.text import parse_grouped, plain_key
 from ..operators import joins, windows
 from .tables import load
 
@@ -138,3 +138,23 @@ def description_value_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per description of the lookup join: joined rows, those with a number as value, and the numbers' total."""
     facts = load(spark, folder, "relation_a").select("join_key", parse_grouped("value").alias("value"))
     return joins.totals_by_description(facts, load(spark, folder, "relation_b"))
+
+
+ORPHAN_KEY_REPAIRS_SQL = r"""
+WITH b AS (SELECT DISTINCT join_key AS k FROM relation_b WHERE join_key IS NOT NULL),
+a AS (SELECT join_key AS k, count(*) AS n FROM relation_a WHERE join_key NOT IN (SELECT k FROM b) GROUP BY 1),
+p AS (SELECT k, regexp_replace(translate(regexp_replace(k, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '(^|[^0-9])0+([0-9])', '\1\2', 'g') AS p
+      FROM (SELECT k FROM a UNION SELECT k FROM b))
+SELECT a.k, any_value(a.n)::BIGINT, count(b.k)::BIGINT, CASE WHEN count(b.k) = 1 THEN min(b.k) END
+FROM a JOIN p x ON x.k = a.k LEFT JOIN (SELECT b.k, p.p FROM b JOIN p ON p.k = b.k) b ON b.p = x.p GROUP BY a.k
+"""
+
+
+def orphan_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each fact key that the lookup join loses, the lookup key that was probably meant.
+
+    Keys that differ only in blanks around them, in case or in leading zeros are alike; a key is suggested if it is
+    the only one like the lost key.
+    """
+    return joins.key_repairs(load(spark, folder, "relation_a"), load(spark, folder, "relation_b"), plain_key)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import iso_weekday, lenient_date, weekday_label
 from ..operators import aggregates, gaps, ranking
 from ..operators.forecast import weekly_forecast
-from ..operators.upserts import VersionedTable, merge_sums
+from ..operators.upserts import PartedTable, VersionedTable, merge_sums
 from ..session import scratch_path, settled
 from .tables import load
 
@@ -266,3 +266,51 @@ def daily_trips_forecast(spark: SparkSession, folder: str, first: date = date(20
         .where((F.col("service_date") < F.lit(first)) & F.col("trips").isNotNull())
     daily = settled(known.groupBy("base", "service_date").agg(F.sum("trips").alias("trips")), "daily-trips")
     return weekly_forecast(daily, "base", "service_date", "trips", first, last).withColumnRenamed("predicted", "predicted_trips")
+
+
+UNUSUAL_TRIP_DAYS_SQL = f"""
+SELECT base, d, trips::BIGINT, usual FROM (
+  SELECT *, median(trips) OVER (PARTITION BY base, isodow(d)) AS usual FROM (
+    SELECT base, d, sum(trips) AS trips FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM trip_days)
+    WHERE d IS NOT NULL AND trips IS NOT NULL GROUP BY 1, 2))
+WHERE trips > 5 * usual OR 5 * trips < usual
+"""
+
+
+def unusual_trip_days(spark: SparkSession, folder: str, times: int = 5) -> DataFrame:
+    """Days whose trips are over ``times`` the base's median for that weekday, or under that part of it.
+
+    Medians are taken over daily totals, so a window holds one row a week, however many reports came in.
+    """
+    rows = load(spark, folder, "trip_days").select("base", lenient_date("day").alias("service_date"), "trips")
+    daily = rows.where("service_date is not null and trips is not null").groupBy("base", "service_date").agg(F.sum("trips").alias("trips"))
+    same_weekday = Window.partitionBy("base", iso_weekday(F.col("service_date")))
+    return daily.withColumn("usual_trips", F.median("trips").over(same_weekday)) \
+        .where((F.col("trips") > times * F.col("usual_trips")) | (times * F.col("trips") < F.col("usual_trips")))
+
+
+#: Reports that arrived before this instant form the first delivery to the archive, the rest the second.
+BACKFILL_CUTOFF = "2026-07-01 00:00:00"
+
+TRIP_MONTH_BACKFILL_JOB_SQL = f"""
+SELECT month, bool_or(later), count(*) FILTER (NOT later)::BIGINT, (sum(trips) FILTER (NOT later))::BIGINT, count(*)::BIGINT, sum(trips)::BIGINT
+FROM (SELECT *, received_at >= '{BACKFILL_CUTOFF}' AS later, coalesce(strftime(d, '%Y-%m'), '0') AS month
+      FROM (SELECT *, {LENIENT_DATE_SQL} AS d FROM trip_days)) GROUP BY month
+"""
+
+
+def trip_month_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports and trips per service month of an archive, before and after a later delivery to it.
+
+    The later delivery rewrites only the months it has reports for; unreadable days are month '0'.
+    """
+    month = F.coalesce(F.date_format(lenient_date("day"), "yyyy-MM"), F.lit("0"))
+    reports = load(spark, folder, "trip_days").withColumn("month", month)
+    later = F.col("received_at") >= F.lit(BACKFILL_CUTOFF).cast("timestamp_ntz")
+    archive = PartedTable(spark, scratch_path(spark, "trip-archive"), "month")
+    totals = lambda rows, trips: archive.read().groupBy("month").agg(F.count(F.lit(1)).alias(rows), F.sum("trips").alias(trips))
+    archive.add(reports.where(~later), "first")
+    before = totals("n_before", "trips_before")
+    archive.add(reports.where(later), "second")
+    return totals("n_reports", "trips").join(before, "month", "left").fillna(0, ["n_before"]).select(
+        "month", (F.col("n_reports") > F.col("n_before")).alias("touched"), "n_before", "trips_before", "n_reports", "trips")

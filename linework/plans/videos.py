@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import aggregates, as_of, graph, ranking, similar_sets
+from ..operators import aggregates, as_of, graph, ranking, similar_sets, windows
 from ..operators.models import cluster_videos, train_rate_model, video_features
 from ..operators.upserts import VersionedTable, upsert_latest
 from ..session import scratch_path, settled
@@ -240,6 +240,13 @@ def related_video_triangles(spark: SparkSession, folder: str) -> DataFrame:
                         F.lit(total).cast("long").alias("total_triangles"))
 
 
+def _latest_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links ``(src, dst)`` from each video's latest related list to other crawled videos."""
+    videos = load(spark, folder, "videos").select("video_id", "crawled_at", "related")
+    lists = videos.groupBy("video_id").agg(F.max_by(F.struct("related"), "crawled_at").alias("latest"))
+    return graph.link_edges(lists.select("video_id", "latest.related"), "video_id", "related")[1]
+
+
 ALSO_LISTED_VIDEOS_SQL = """
 WITH n AS (SELECT video_id, arg_max(related, crawled_at) AS related FROM (SELECT video_id, crawled_at, coalesce(related, []) AS related FROM videos) GROUP BY 1),
 m AS (SELECT DISTINCT video_id AS s, id FROM (SELECT video_id, unnest(related) AS id FROM n) WHERE id <> video_id AND id IN (SELECT video_id FROM n)),
@@ -253,10 +260,7 @@ SELECT a, rank::INTEGER, b, t::BIGINT, score FROM r WHERE rank <= 10
 
 def also_listed_videos(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """For each video the K others that most typically stand in the same related lists (latest crawls)."""
-    videos = load(spark, folder, "videos").select("video_id", "crawled_at", "related")
-    lists = videos.groupBy("video_id").agg(F.max_by(F.struct("related"), "crawled_at").alias("latest"))
-    nodes, members = graph.link_edges(lists.select("video_id", "latest.related"), "video_id", "related")
-    return similar_sets.often_together(members, "src", "dst", k).select(
+    return similar_sets.often_together(_latest_links(spark, folder), "src", "dst", k).select(
         F.col("dst").alias("video_id"), "rank", F.col("other").alias("other_id"), "n_together", "score")
 
 
@@ -273,3 +277,36 @@ def month_end_video_state(spark: SparkSession, folder: str, years: tuple[int, ..
     ends = [date(year, month, monthrange(year, month)[1]) for year in years for month in range(1, 13)]
     crawls = load(spark, folder, "videos").select("video_id", "crawled_at", "category", "views", "rate")
     return as_of.state_as_of(crawls, "video_id", "crawled_at", ends, "month_end")
+
+
+UPLOADER_VIEW_SHARES_SQL = """
+WITH v AS (SELECT video_id, arg_max(uploader, crawled_at) AS uploader, arg_max(views, crawled_at) AS views FROM videos GROUP BY 1),
+u AS (SELECT uploader, count(*) AS n, sum(views) AS views FROM v GROUP BY 1),
+r AS (SELECT *, row_number() OVER w AS position, sum(views) OVER w AS running FROM u
+      WINDOW w AS (ORDER BY views DESC, uploader ROWS UNBOUNDED PRECEDING))
+SELECT position::BIGINT, uploader, n::BIGINT, views::BIGINT, running::BIGINT, running / nullif((SELECT sum(views) FROM u), 0) FROM r
+"""
+
+
+def uploader_view_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """All uploaders from the most viewed on, with the share of all views that they and those before them draw."""
+    videos = load(spark, folder, "videos").groupBy("video_id").agg(F.max_by(F.struct("uploader", "views"), "crawled_at").alias("latest"))
+    uploaders = videos.groupBy("latest.uploader").agg(F.count(F.lit(1)).alias("n_videos"), F.sum("latest.views").alias("views"))
+    ranked = settled(windows.running_totals(uploaders, [F.desc("views"), F.asc("uploader")], "views"), "uploaders")
+    total = ranked.agg(F.sum("views")).first()[0]
+    return ranked.select("position", "uploader", "n_videos", "views", F.col("running").alias("running_views"),
+                         (F.col("running") / F.lit(total or None)).cast("double").alias("running_share"))
+
+
+TWO_CLICK_VIDEOS_SQL = """
+WITH n AS (SELECT video_id, arg_max(related, crawled_at) AS related FROM (SELECT video_id, crawled_at, coalesce(related, []) AS related FROM videos) GROUP BY 1),
+l AS (SELECT DISTINCT video_id AS u, w FROM (SELECT video_id, unnest(related) AS w FROM n) WHERE w <> video_id AND w IN (SELECT video_id FROM n))
+SELECT a.u, b.w, count(*)::BIGINT FROM l a JOIN l b ON a.w = b.u
+WHERE a.u <> b.w AND NOT EXISTS (SELECT 1 FROM l WHERE l.u = a.u AND l.w = b.w) GROUP BY 1, 2
+"""
+
+
+def two_click_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Videos reached from a video over exactly one other (latest crawls), and over how many different ones."""
+    edges = settled(_latest_links(spark, folder), "links")
+    return graph.two_step_links(edges).select(F.col("src").alias("video_id"), F.col("dst").alias("other_id"), "n_ways")

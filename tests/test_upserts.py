@@ -6,7 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
-from linework.operators.upserts import VersionedTable, merge_sums, upsert_latest
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from linework.operators.upserts import PartedTable, VersionedTable, merge_sums, upsert_latest
 
 
 def test_merge_counts_a_batch_once_and_ignores_a_partial_commit(spark):
@@ -39,3 +43,27 @@ def test_upsert_keeps_the_latest_crawl(spark):
     upsert_latest(table, older, "video_id", "crawled_at", "older-again")
     again = sorted(tuple(r) for r in table.read().collect())
     assert first == again == [("v1", 50, t2), ("v2", 5, t1), ("v3", 1, t1)]
+
+
+def test_a_delivery_rewrites_only_its_parts(spark):
+    table = PartedTable(spark, os.path.join(tempfile.mkdtemp(prefix="vt-"), "archive"), "month")
+    rows = lambda *given: spark.createDataFrame(given, "month string, trips long")
+    stored = lambda: sorted((r.month, r.trips or 0) for r in table.read().collect())
+    assert table.read() is None
+    table.add(rows(), "nothing")
+    assert stored() == []
+    table.add(rows(("2026-05", 1), ("2026-05", 1), ("0", None)), "a")
+    first = table.parts()
+    table.add(rows(("2026-05", 4), ("2026-06", 5)), "b")
+    table.add(rows(("2026-05", 4), ("2026-06", 5)), "b")
+    expect = [("0", 0), ("2026-05", 1), ("2026-05", 1), ("2026-05", 4), ("2026-06", 5)]
+    assert stored() == expect
+    assert table.parts()["0"] == first["0"] and table.parts()["2026-05"] > first["2026-05"]
+    broken = rows(("2026-06", 7), ("0", 8)).withColumn("trips", F.when(F.col("trips") == 8, F.raise_error(F.lit("lost")).cast("long")).otherwise(F.col("trips")))
+    with pytest.raises(PySparkException):
+        table.add(broken, "c")
+    with pytest.raises(ValueError):
+        table.add(rows(("../x", 1)), "d")
+    assert stored() == expect and table.applied() == {"nothing", "a", "b"}
+    table.add(rows(("2026-06", 7)), "c")
+    assert stored() == sorted([*expect, ("2026-06", 7)])
