@@ -37,16 +37,18 @@ def _log_frequencies(rows, languages: list[str]) -> dict[str, np.ndarray]:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    sample_rows: int = 20_000, terms: int = 20_000) -> LanguageModel:
-    """Fit on a uniform sample of about ``sample_rows`` rows whose text and language are not null.
+                    rows_per_language: int = 4_000, terms: int = 20_000) -> LanguageModel:
+    """Fit on about ``rows_per_language`` random rows of each language, all if it has fewer.
 
+    Rare languages are thus learnt from as many rows as the table allows.  Rows without text or language are left out.
     Words are counted per language and row-sampled text, then n-grams over the counted words; each
     language keeps its ``terms`` most frequent words and as many n-grams, so the model that goes to
     the workers is bounded by the number of languages.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text is not null and lang is not null")
-    rows = rows.sample(fraction=min(1.0, sample_rows / max(labelled.count(), 1)), seed=5)
+    shares = {r.lang: min(1.0, rows_per_language / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    rows = rows.sampleBy("lang", shares, seed=5)
     words = (rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("term"))
              .groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")).persist())
     # ^word$ in pieces of 1 to LONGEST_GRAM characters

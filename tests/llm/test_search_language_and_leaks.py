@@ -56,6 +56,16 @@ def test_languages_of_unseen_texts(spark):
     assert {r.p for r in identify_language(docs, empty).selectExpr("language.lang_pred p").collect()} == {"und"}
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(8)
+    known = [(sentence("aa", rng), "aa") for _ in range(3000)] + [(sentence(lang, rng), lang) for lang in ("bb", "cc") for _ in range(12)]
+    model = learn_languages(spark.createDataFrame(known, "text string, lang string"), rows_per_language=40)
+    assert model.languages == ["aa", "bb", "cc"]
+    fresh = spark.createDataFrame([(sentence(lang, rng), lang) for lang in SYLLABLES for _ in range(30)], "text string, lang string")
+    right = [r.lang == r.p for r in identify_language(fresh, model).selectExpr("lang", "language.lang_pred p").collect()]
+    assert sum(right) >= 0.9 * len(right)
+
+
 ITEM = "A train leaves the old station at 9 and travels 120 miles before Alice meets her brother near the river bank. How many hours pass?"
 
 
