@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from linework.llm.packing import best_fit, pack
+from linework.llm.packing import _line_up, _sweep, best_fit, pack
 from linework.llm.token_counts import token_counts
 from linework.llm.tokens import PreTokenTable, read_vocabulary
 
@@ -82,21 +82,40 @@ def test_packed_pieces_are_whole_and_gapless(spark, vocabulary):
     assert pack(docs.limit(0), vocabulary).count() == 0
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.dictionaries(st.integers(1, 20), st.integers(1, 50), max_size=8))
-def test_best_fit_equals_placing_one_piece_at_a_time(counts):
-    gaps: list[int] = []
-    for length in sorted(counts, reverse=True):
-        for _ in range(counts[length]):
-            fit = min((g for g in gaps if g >= length), default=None)
-            if fit is not None:
-                gaps.remove(fit)
-            gaps.append((20 if fit is None else fit) - length)
-    plan = best_fit(counts, 20)
+def one_at_a_time(lengths, capacity):
+    """How many sequences best fit opens when it places one piece after the other, longest first."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        fit = min((g for g in gaps if g >= length), default=None)
+        if fit is not None:
+            gaps.remove(fit)
+        gaps.append((capacity if fit is None else fit) - length)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("lengths", [
+    [1] * 500, [20] * 30, [11] * 40, [7, 7, 6, 6, 5, 5, 4], [n % 20 + 1 for n in range(400)],
+    [n * n % 13 + 1 for n in range(300)] + [3] * 300])
+def test_sweeps_place_every_piece_in_about_as_few_sequences_as_one_at_a_time(spark, lengths):
+    seen, rows = defaultdict(int), []
+    for length in lengths:
+        rows.append((length, seen[length]))
+        seen[length] += 1
+    placed = best_fit(spark.createDataFrame(rows, "length long, rank long"), 20).collect()
+    assert sorted((r.length, r.rank) for r in placed) == sorted(rows)
     used = defaultdict(int)
-    for length, _, many, sequence, offset in plan:
-        for n in range(many):
-            assert used[sequence + n] == offset
-            used[sequence + n] += length
-    assert len(used) == len(gaps)
-    assert sorted(20 - u for u in used.values()) == sorted(gaps)
+    for r in placed:
+        used[r.sequence] += r.length
+    assert max(used.values()) <= 20
+    assert len(used) <= 1.03 * one_at_a_time(lengths, 20) + 1
+
+
+def test_a_sweep_gives_each_piece_the_smallest_gap_left(spark):
+    gaps = spark.createDataFrame([(0, 9, 0, 0), (1, 6, 0, 0), (2, 6, 1, 0), (3, 2, 0, 0)],
+                                 "sequence long, length long, task long, nth int")
+    pieces = spark.createDataFrame([(7, 0), (5, 0), (5, 1), (5, 2), (2, 0), (2, 1)], "length long, rank long")
+    line = _line_up({9: 1, 6: 2, 2: 1}, {7: 1, 5: 3, 2: 2}, 7)
+    found = {(r.length, r.rank): r.sequence for r in _sweep(pieces, gaps, line, {}).collect()}
+    assert found.pop((7, 0)) == 0 and found.pop((2, 0)) == 3
+    assert found.keys() == {(5, 0), (5, 1)} and set(found.values()) == {1, 2}
+
