@@ -16,6 +16,7 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 4
 PART = 20_000  # words scored at a time
 UNKNOWN = "und"
+RANKING_PARTS = 32
 
 
 @dataclass
@@ -36,6 +37,19 @@ def _log_frequencies(rows, languages: list[str]) -> dict[str, np.ndarray]:
     return {t: (v := np.log(c / total)) - v.max() for t, c in counts.items()}
 
 
+def _most_frequent(counts: DataFrame, terms: int) -> DataFrame:
+    """The ``terms`` most frequent terms of each language; of equal counts the alphabetically first.
+
+    They are first sought in each of ``RANKING_PARTS`` parts of a language's terms, so the task that ranks
+    a whole language sees at most ``terms`` from each part.
+    """
+    parted = counts.withColumn("part", F.crc32(F.col("term").cast("binary")) % RANKING_PARTS)
+    for group in (["lang", "part"], ["lang"]):
+        most = Window.partitionBy(*group).orderBy(F.desc("n"), "term")
+        parted = parted.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= terms)
+    return parted.select("lang", "term", "n")
+
+
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     rows_per_language: int = 4_000, terms: int = 20_000) -> LanguageModel:
     """Fit on about ``rows_per_language`` random rows of each language, all if it has fewer.
@@ -57,9 +71,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1))),
         lambda at: F.substring(padded, at, size))))
     grams = words.select("lang", "n", F.explode(pieces).alias("term")).groupBy("lang", "term").agg(F.sum("n").alias("n"))
-    most = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
-    top = lambda df: df.withColumn("_rank", F.row_number().over(most)).where(F.col("_rank") <= terms).collect()
-    by_word, by_gram = top(words), top(grams)
+    by_word, by_gram = _most_frequent(words, terms).collect(), _most_frequent(grams, terms).collect()
     words.unpersist()
     languages = sorted({r.lang for r in by_word})
     return LanguageModel(languages, _log_frequencies(by_word, languages), _log_frequencies(by_gram, languages))
@@ -137,6 +149,9 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
 
     A missing language is filled in; a given one stays as it is.
     """
-    found = identify_language(docs, model, text_col, "_found")
-    kept = found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= least_score))
-    return kept.withColumn(lang_col, F.coalesce(lang_col, "_found.lang_pred")).select(*docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    found = identify_language(rows, model, "text", "found")
+    kept = found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score))
+    given = {c: F.col("row").getField(c) for c in docs.columns}
+    given[lang_col] = F.coalesce(given[lang_col], F.col("found.lang_pred"))
+    return kept.select(*[column.alias(c) for c, column in given.items()])

@@ -8,7 +8,7 @@ import numpy as np
 
 from linework.llm.decontamination import find_leaks, without_leaks
 from linework.llm.hamming import nearest_codes
-from linework.llm.language import identify_language, keep_identified, learn_languages
+from linework.llm.language import _most_frequent, identify_language, keep_identified, learn_languages
 
 
 def test_nearest_codes_equal_those_of_all_distances(spark):
@@ -56,6 +56,24 @@ def test_languages_of_unseen_texts(spark):
     assert {r.p for r in identify_language(docs, empty).selectExpr("language.lang_pred p").collect()} == {"und"}
 
 
+def test_kept_rows_keep_columns_of_any_name(spark):
+    model = learn_languages(spark.createDataFrame([("kalo mi", "aa"), ("bren dor", "bb")], "text string, lang string"))
+    docs = spark.createDataFrame([("kalo", None, 1, 2, 3), ("bren", "zz", 4, 5, 6), ("12", "aa", 7, 8, 9)],
+                                 "text string, lang string, _found int, row int, found int")
+    kept = keep_identified(docs, model)
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    assert sorted(map(tuple, kept.collect())) == [("bren", "zz", 4, 5, 6), ("kalo", "aa", 1, 2, 3)]
+
+
+def test_most_frequent_terms_equal_those_of_a_full_sort(spark):
+    rng = random.Random(3)
+    counts = [(lang, f"t{n}", rng.randrange(1, 9)) for lang in ("aa", "bb") for n in range(300)] + [("cc", "x", 1)]
+    found = _most_frequent(spark.createDataFrame(counts, "lang string, term string, n long"), 40).collect()
+    expected = [r for lang in ("aa", "bb", "cc")
+                for r in sorted((c for c in counts if c[0] == lang), key=lambda c: (-c[2], c[1]))[:40]]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_rare_languages_are_learnt(spark):
     rng = random.Random(8)
     known = [(sentence("aa", rng), "aa") for _ in range(3000)] + [(sentence(lang, rng), lang) for lang in ("bb", "cc") for _ in range(12)]
