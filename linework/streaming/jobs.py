@@ -10,20 +10,16 @@ lost or counted twice:
 * enrichment (:func:`run_lookup_join`): a stream-static join into a Parquet file sink, whose commit
   log makes each batch's files appear exactly once;
 * on-time daily totals (:func:`run_daily_totals_on_time`): late rows go to their own file sink;
-  on-time rows are summed per (base, day) in ``applyInPandasWithState`` state that is finalized and
-  dropped once the watermark on arrival time passes the day's allowance.
+  on-time rows are summed per (base, day) and added to a versioned table, where a day becomes final once
+  arrivals pass its allowance.
 
 The jobs run with ``availableNow``: each call processes what has arrived and stops.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.dates import day_label, lenient_date
 from ..operators import joins, tags
@@ -94,61 +90,50 @@ def run_lookup_join(spark: SparkSession, source: str, schema, lookup: DataFrame,
 #: A report is on time if it arrives before its service day plus this many days, at midnight.
 ALLOWANCE_DAYS = 8
 
-_STATE_SCHEMA = "trips long, vehicles long, n long, trips_seen boolean, vehicles_seen boolean"
-_OUT_SCHEMA = "base string, service_date date, trips long, vehicles long, n_reports long, final boolean"
-
+def _daily_totals_sink(table_root: str):
+    """Adds each micro-batch's sums to the stored days; a day is final once reports arrive past its allowance."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table = VersionedTable(batch.sparkSession, table_root)
+        if f"batch-{batch_id}" in table.applied():
+            return
+        sums = batch.groupBy("base", "service_date").agg(
+            F.sum("trips").alias("trips"), F.sum("vehicles").alias("vehicles"), F.count(F.lit(1)).alias("n_reports"),
+            F.lit(False).alias("final"), F.max("received_at").alias("newest")).persist()
+        try:
+            newest = sums.agg(F.max("newest").alias("newest"))
+            rows, stored = sums.drop("newest"), table.read()
+            if stored is not None:
+                rows = rows.unionByName(stored).groupBy("base", "service_date").agg(
+                    *[F.sum(c).alias(c) for c in ("trips", "vehicles", "n_reports")], F.max("final").alias("final"))
+            passed = F.coalesce(_deadline() <= F.col("newest"), F.lit(False))
+            table.commit(rows.crossJoin(F.broadcast(newest)).withColumn("final", F.col("final") | passed).drop("newest"),
+                         {f"batch-{batch_id}"})
+        finally:
+            sums.unpersist()
+    return sink
 
-def _daily_state_fn(allowance_days: int):
-    """The per-(base, day) state function (a closure, so tasks need only pandas to run it)."""
 
-    def _daily_state(key, batches, state):
-        base, service_date = key
-        if state.hasTimedOut:
-            trips, vehicles, n, ts, vs = state.get
-            state.remove()
-            yield pd.DataFrame({"base": [base], "service_date": [service_date],
-                                "trips": [trips if ts else None], "vehicles": [vehicles if vs else None],
-                                "n_reports": [n], "final": [True]})
-            return
-        trips, vehicles, n, ts, vs = state.get if state.exists else (0, 0, 0, False, False)
-        for pdf in batches:
-            t, v = pdf["trips"].dropna(), pdf["vehicles"].dropna()
-            trips += int(t.sum())
-            vehicles += int(v.sum())
-            ts, vs = ts or len(t) > 0, vs or len(v) > 0
-            n += len(pdf)
-        state.update((trips, vehicles, n, ts, vs))
-        deadline = pd.Timestamp(service_date, tz="UTC") + timedelta(days=allowance_days)
-        state.setTimeoutTimestamp(int(deadline.timestamp() * 1000))
-        yield pd.DataFrame({"base": [base], "service_date": [service_date],
-                            "trips": [trips if ts else None], "vehicles": [vehicles if vs else None],
-                            "n_reports": [n], "final": [False]})
-    return _daily_state
+def _deadline():
+    return F.date_add("service_date", ALLOWANCE_DAYS).cast("timestamp_ntz")
 
 
 def run_daily_totals_on_time(spark: SparkSession, source: str, schema, checkpoint: str,
                              table_root: str, late_sink: str) -> None:
     """Daily totals per base and service day over on-time reports; late reports set aside.
 
-    The watermark follows arrival time (the stream arrives in ``received_at`` order).  A day's
-    state times out, and its row is marked final, once the watermark passes the day plus the
-    allowance: every report of that day still to come would be late.  It stays a second behind, so that
-    a report with the arrival time of the last one read still counts after a restart.
+    The stream arrives in ``received_at`` order.  Each micro-batch is summed per base and day and added to the
+    stored table, so a day costs one row there and nothing in the executors' memory between batches.  Its row is
+    marked final once a report has arrived past the day's allowance: every report of that day still to come
+    would be late.
     """
     stream = spark.readStream.schema(schema).parquet(source)
-    dated = stream.withColumn("service_date", lenient_date("day")).where(F.col("service_date").isNotNull())
-    deadline = F.date_add("service_date", ALLOWANCE_DAYS).cast("timestamp_ntz")
-    on_time = F.col("received_at") < deadline
+    # Spark copies a plain column's expression into every filter on it; behind explode the day is read once a row.
+    dated = (stream.withColumn("_day", lenient_date("day")).withColumn("service_date", F.explode(F.array("_day")))
+             .drop("_day").where(F.col("service_date").isNotNull()))
+    on_time = F.col("received_at") < _deadline()
     late = dated.where(~on_time).drop("service_date")
     late_q = (late.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint + "/late").option("path", late_sink))
     _run(late_q)
-    # Arrival as if in UTC, like the deadlines of the state, whatever the session's time zone is.
-    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at").cast("timestamp_ntz"))
-    kept = (dated.where(on_time).withColumn("_arrival", F.timestamp_micros(since))
-            .withWatermark("_arrival", "1 second"))
-    daily = kept.groupBy("base", "service_date").applyInPandasWithState(
-        _daily_state_fn(ALLOWANCE_DAYS), _OUT_SCHEMA, _STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    _run(daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint + "/daily")
-         .foreachBatch(_upsert_sink(table_root, ["base", "service_date"])))
+    _run(dated.where(on_time).writeStream.option("checkpointLocation", checkpoint + "/daily")
+         .foreachBatch(_daily_totals_sink(table_root)))

@@ -58,3 +58,17 @@ def test_on_time_totals_set_late_rows_aside(spark, zone, request):
     assert got[("Q1", dt.date(2025, 1, 1))] == (60, 2)
     assert got[("Q0", dt.date(2025, 1, 1))] == (10, 1)
     assert [r.trips for r in spark.read.parquet(late).collect()] == [100]
+
+
+def test_on_time_totals_keep_no_state_between_batches(spark):
+    root = tempfile.mkdtemp(prefix="ontime-")
+    src, ckpt, table, late = (os.path.join(root, x) for x in ("src", "ckpt", "table", "late"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    again = ("Q0", "1/2/2025", None, 5, dt.datetime(2025, 1, 9, 12))
+    for rows in (_rows(0, 3), [again] + _rows(8, 1), []):
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(src)
+        jobs.run_daily_totals_on_time(spark, src, schema, ckpt, table, late)
+    got = {(r.base, r.service_date.day): (r.trips, r.vehicles, r.n_reports, r.final) for r in VersionedTable(spark, table).read().collect()}
+    assert got[("Q0", 1)] == (10, 2, 1, True) and got[("Q0", 2)] == (16, 2, 2, True)
+    assert got[("Q0", 3)] == (12, 2, 1, False) and got[("Q0", 9)] == (10, 2, 1, False)
+    assert not os.path.exists(os.path.join(ckpt, "daily", "state"))
