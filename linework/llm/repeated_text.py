@@ -109,7 +109,8 @@ def _anchor_blocks(texts: DataFrame, length: int, parts: int, block: int = 16 <<
 
     def packed(held: list[tuple]) -> pd.DataFrame:
         f, repeated, _ = _resolve(dict(zip(FIELDS, map(np.concatenate, zip(*held)))), length)
-        part = (f["anchor"] % np.uint64(parts)).astype(np.int64)
+        # Settled rows need not meet; dealt by document, those of a frequent passage do not fill one part.
+        part = np.where(repeated, (f["doc"] ^ f["uid"]) % parts, (f["anchor"] % np.uint64(parts)).astype(np.int64))
         order = np.lexsort((f["start"], f["uid"], repeated, part))
         part, settled, f = part[order], repeated[order], {k: v[order] for k, v in f.items()}
         cuts = np.r_[np.flatnonzero(_first_in_run(part, settled)), len(part)]
@@ -182,7 +183,7 @@ def _single_windows(pieces: list[tuple], length: int) -> list[tuple]:
     windows = [(uid, doc, start + at, data[at:at + length]) for uid, doc, start, data in pieces for at in range(len(data) - length + 1)]
     for _, doc, _, window in windows:
         least[window] = min(doc, least.get(window, doc))
-    return [(uid, doc, start, xxhash.xxh3_64_intdigest(window) - (1 << 63) if doc == least[window] else uid,
+    return [(uid, doc, start, xxhash.xxh3_64_intdigest(window) - (1 << 63) if doc == least[window] else uid ^ doc,
              window if doc == least[window] else None) for uid, doc, start, window in windows]
 
 

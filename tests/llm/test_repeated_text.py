@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from linework.llm import repeated_text
 from linework.llm.repeated_text import remove_repeated_text
 
@@ -57,3 +59,11 @@ def test_one_string_before_much_other_text(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeated_text(docs.repartition(7)).collect()}
     assert found == by_plain_comparison(rows)
+
+
+def test_copies_of_one_passage_are_spread_over_all_parts(spark):
+    rows = [(i, i, "one line that stands in all of these made-up documents " * 2) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc long, uid int, text string").withColumn("uid", F.lit(7)).coalesce(1)
+    sizes = [r.n for r in repeated_text._anchor_blocks(texts, 50, 8).where("settled").groupBy("part")
+             .agg(F.sum(F.octet_length("doc")).alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
