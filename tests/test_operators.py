@@ -163,3 +163,12 @@ def test_two_large_matrices_give_the_same_product(spark, monkeypatch):
     for most in (0, 10 ** 6):
         monkeypatch.setattr(matrix, "BROADCAST_CELLS", most)
         assert {(r.i, r.j): r.v for r in matrix.multiply(left, right).collect()} == expected
+
+
+def test_product_tasks_follow_the_cells_of_the_left_matrix(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "CELLS_PER_TASK", 100)
+    a = spark.range(3200).selectExpr("id div 16 AS i", "id % 16 AS j", "1L AS v")
+    b = spark.range(160).selectExpr("id div 10 AS i", "id % 10 AS j", "2L AS v")
+    product = matrix.multiply(a, b)
+    assert product.rdd.getNumPartitions() == 32
+    assert product.groupBy("v").count().collect() == [(32, 2000)]
