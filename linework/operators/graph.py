@@ -1,10 +1,10 @@
 """Link graphs from list columns: in-links, PageRank and connected components.
 
 Iterative algorithms run as a loop of DataFrame joins and aggregates.  Each round's result is
-checkpointed to the session's checkpoint folder, which cuts the lineage (plans stay small, so planning
+written under the session's checkpoint folder, which cuts the lineage (plans stay small, so planning
 time does not grow with the round number) and lets a lost executor recompute from the last round
 instead of from the start.
-Only scalars (a convergence measure, the dangling mass) ever come back to the driver.
+Only scalars (a convergence measure, the sum of what links carry) ever come back to the driver.
 """
 
 from __future__ import annotations
@@ -44,54 +44,60 @@ def in_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(counts, "id", "left").select("id", F.coalesce("in_links", F.lit(0)).alias("in_links"))
 
 
-def _cut(df: DataFrame, round_no: int, every: int) -> DataFrame:
-    if round_no % every == 0:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+def numbered(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(names, links)``: every node's ``id`` with a number ``n``, and the edges between these numbers.
+
+    Numbers rise with the ids.  They take much less room than text ids in rounds that shuffle them.
+    """
+    names = settled(nodes.select("id").sort("id").withColumn("n", F.monotonically_increasing_id()), "nodes")
+    links = edges.join(names.toDF("dst", "_to"), "dst").join(names.toDF("src", "_from"), "src")
+    return names, settled(links.select(F.col("_from").alias("src"), F.col("_to").alias("dst")), "links")
+
+
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_iter: int = 300, checkpoint_every: int = 1) -> DataFrame:
+             max_iter: int = 300) -> DataFrame:
     """``(id, rank)`` solving rank = (1-d)/N + d·(Σ rank(u)/out(u) over in-edges + dangling/N).
 
     Ranks sum to 1.  Iterates until no rank changes by more than ``tol`` relative; the remaining
     error shrinks by a factor ``d`` per round, so it is then within about ``tol·d/(1-d)``.
+
+    All nodes get the same ``base``: what is left of 1 after all that comes in over links.  A node that no link
+    leads to has no more than that, so what such nodes pass on is added up once, as a multiple of ``base``.
+    The links of the others stay partitioned by their source: a round shuffles ranks, not links.
     """
-    checkpoint_root(nodes.sparkSession)
-    n = nodes.count()
+    names, links = numbered(nodes, edges)
+    n = names.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = edges.join(out_deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w")).cache()
-    has_out = out_deg.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).join(has_out, "id", "left") \
-        .select("id", "rank", F.coalesce("_has_out", F.lit(False)).alias("_has_out"))
-    ranks = ranks.checkpoint(eager=True)
-    dangling = ranks.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for it in range(1, max_iter + 1):
-        base = (1.0 - damping) / n + damping * dangling / n
-        # Contributions along edges plus one zero row per node, summed in one aggregate.
-        along = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                 .select(F.col("dst").alias("id"), (F.col("rank") * F.col("_w")).alias("_c"),
-                         F.lit(None).cast("boolean").alias("_has_out"), F.lit(None).cast("double").alias("_old")))
-        own = ranks.select("id", F.lit(0.0).alias("_c"), "_has_out", F.col("rank").alias("_old"))
-        new = (along.unionByName(own).groupBy("id")
-               .agg(F.sum("_c").alias("_in"), F.max("_has_out").alias("_has_out"), F.max("_old").alias("_old"))
-               .select("id", (F.lit(base) + damping * F.col("_in")).alias("rank"), "_has_out", "_old"))
-        new = _cut(new, it, checkpoint_every).cache()
-        # One pass gives both the convergence measure and the next round's dangling mass.
-        delta, dangling = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
-                                  F.sum(F.when(~F.col("_has_out"), F.col("rank")))).first()
-        dangling = dangling or 0.0
-        ranks.unpersist()
-        ranks = new.drop("_old")
-        if delta < tol:
+    reached = links.select(F.col("dst").alias("src")).distinct()
+    share = links.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    moving = links.repartition(_tasks(links), "src").join(share.join(reached, "src", "left_semi"), "src").persist()
+    fixed = links.join(share.join(reached, "src", "left_anti"), "src").groupBy(F.col("dst").alias("src")).agg(F.sum("share").alias("bases"))
+    base = 1.0 / n
+    ranks = settled(reached.join(fixed, "src", "left").select(
+        F.col("src").alias("id"), F.coalesce("bases", F.lit(0.0)).alias("bases"), F.lit(0.0).alias("inflow")), "ranks")
+    for _ in range(max_iter):
+        now = ranks.select("id", "bases", (F.col("inflow") + base).alias("old"))
+        along = moving.join(now.select(F.col("id").alias("src"), "old"), "src").select(
+            F.col("dst").alias("id"), (F.col("old") * F.col("share")).alias("inflow"),
+            F.lit(None).cast("double").alias("bases"), F.lit(None).cast("double").alias("old"))
+        own = now.select("id", (F.col("bases") * base).alias("inflow"), "bases", "old")
+        ranks = settled(along.unionByName(own).groupBy("id").agg(*[f(c).alias(c) for f, c in (
+            (F.sum, "inflow"), (F.max, "bases"), (F.max, "old"))]), "ranks")
+        before, base = base, (1.0 - (ranks.agg(F.sum("inflow")).first()[0] or 0.0)) / n
+        rank = F.col("inflow") + base
+        delta = ranks.agg(F.max(F.abs(rank - F.col("old")) / rank)).first()[0] or 0.0
+        if max(delta, abs(base - before) / base) < tol:
             break
     else:
         raise ArithmeticError(f"no convergence within {max_iter} rounds")
-    weighted.unpersist()
-    return ranks.select("id", "rank")
+    moving.unpersist()
+    return names.join(ranks.select(F.col("id").alias("n"), "inflow"), "n", "left") \
+        .select("id", (F.coalesce("inflow", F.lit(0.0)) + base).alias("rank"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

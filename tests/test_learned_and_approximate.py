@@ -139,3 +139,18 @@ def test_a_long_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(order[:-1], order[1:])), "src long, dst long")
     found = graph.connected_components(spark.range(1201), edges).collect()
     assert {(r.id, r.component) for r in found} == {(i, 0) for i in range(1200)} | {(1200, 1200)}
+
+
+def _text_columns_of_rounds(monkeypatch, rounds, nodes, edges):
+    """The text columns of each table that ``rounds`` writes after naming the nodes."""
+    written, settled = [], graph.settled
+    monkeypatch.setattr(graph, "settled", lambda df, name: written.append((name, [c for c, t in df.dtypes if t == "string"])) or settled(df, name))
+    rounds(nodes, edges).collect()
+    assert len(written) > 2
+    return [columns for name, columns in written if name != "nodes" and columns]
+
+
+def test_rounds_of_ranks_hold_no_text(spark, monkeypatch):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    assert _text_columns_of_rounds(monkeypatch, graph.pagerank, nodes, edges) == []
