@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, settled
-from .joins import heavy_key_values, salted_join
+from ..session import settled
+from .joins import copied_to_salts, heavy_key_values, salted, salted_join
 
 
 def link_edges(df: DataFrame, node: str, targets: str) -> tuple[DataFrame, DataFrame]:
@@ -106,30 +106,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each round a node, and the node that its label names, take the smallest label around the node; then
     every node takes its label's label.  Trees of labels merge and flatten together, so the rounds grow
     with the logarithm of a component's length.  The loop ends only when no label changes.
+
+    Labels are numbers that rise with the ids.  The links are partitioned once, before the rounds, and those
+    of nodes on a large share of all links are spread over several tasks.
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .distinct().persist()
-    # Nodes on a large share of all edges are salted in the per-round join, so their edges are spread
-    # over several tasks; found once, before the rounds.
-    hubs = heavy_key_values(und, "src", 0.01)
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    names, links = numbered(nodes, edges)
+    both = links.union(links.select("dst", "src"))
+    hubs = heavy_key_values(both, "src", 0.01)
+    around_node = salted(both, "src", hubs).repartition(_tasks(both), "src", "_salt").persist()
+    labels = names.select(F.col("n").alias("id"), F.col("n").alias("label"))
     while True:
-        around = salted_join(und, labels.select(F.col("id").alias("src"), "label"), "src", hubs) \
-            .select(F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        near = copied_to_salts(labels.select(F.col("id").alias("src"), "label"), "src", hubs)
+        around = around_node.join(near, ["src", "_salt"]).select(F.col("dst").alias("id"), "label", F.lit(None).cast("long").alias("old"))
         step = (around.unionByName(labels.withColumn("old", F.col("label"))).groupBy("id")
                 .agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        step = settled(step, "near-labels")
         # A component's lowered label also reaches the node it was named after.
-        hooked = (step.unionByName(step.select(F.col("old").alias("id"), "label", F.lit(None).alias("old")))
+        hooked = (step.unionByName(step.select(F.col("old").alias("id"), "label", F.lit(None).cast("long").alias("old")))
                   .groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old")))
-        hooked = hooked.checkpoint(eager=True)
+        hooked = settled(hooked, "hooked-labels")
         jump = hooked.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        labels = hooked.join(jump, "label").select("id", F.col("next").alias("label"), "old").checkpoint(eager=True)
+        labels = settled(hooked.join(jump, "label").select("id", F.col("next").alias("label"), "old"), "labels")
         if labels.where(F.col("label") != F.col("old")).isEmpty():
             break
         labels = labels.drop("old")
-    und.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+    around_node.unpersist()
+    named = labels.select(F.col("id").alias("n"), "label").join(names, "n").select("id", "label")
+    return named.join(names.toDF("component", "label"), "label").select("id", "component")
 
 
 def triangles(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -25,23 +25,36 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str = "join_key",
     return f.join(d, on, "inner").select(*fact_cols, *dim_cols)
 
 
+def salted(big: DataFrame, on: str, heavy: list, buckets: int = 16) -> DataFrame:
+    """``big`` with a ``_salt``, below ``buckets`` for the keys in ``heavy`` and 0 for all others.
+
+    The salt is a hash of the whole row: equal rows get equal salts, so a recomputed task salts the same way.
+    """
+    if not heavy:
+        return big.withColumn("_salt", F.lit(0))
+    salt = F.when(F.col(on).isin(list(heavy)), F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0))
+    return big.withColumn("_salt", salt.cast("int"))
+
+
+def copied_to_salts(small: DataFrame, on: str, heavy: list, buckets: int = 16) -> DataFrame:
+    """``small`` with the rows of the keys in ``heavy`` copied to every ``_salt`` of :func:`salted`."""
+    if not heavy:
+        return small.withColumn("_salt", F.lit(0))
+    salts = F.when(F.col(on).isin(list(heavy)), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return small.withColumn("_salt", F.explode(salts))
+
+
 def salted_join(big: DataFrame, small: DataFrame, on: str, heavy: list, buckets: int = 16) -> DataFrame:
     """Inner equi-join on ``on`` with the keys in ``heavy`` split over ``buckets`` tasks.
 
-    Rows of ``big`` with a heavy key get a salt from a hash of the whole row (equal rows get equal
-    salts, so a recomputed task salts the same way); rows of ``small`` with a heavy key are copied
-    once per salt.  Every row of ``big`` still meets every matching row of ``small`` exactly once,
+    Rows of ``big`` with a heavy key are salted; rows of ``small`` with a heavy key are copied once per salt.
+    Every row of ``big`` still meets every matching row of ``small`` exactly once,
     so the result is the plain join's.  ``heavy`` is a short list (see :func:`heavy_key_values`);
     only the ``small`` rows of those keys are copied.
     """
     if not heavy:
         return big.join(small, on, "inner")
-    hot = F.col(on).isin(list(heavy))
-    salted = big.withColumn(
-        "_salt", F.when(hot, F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
-    copies = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    spread = small.withColumn("_salt", F.explode(copies))
-    return salted.join(spread, [on, "_salt"], "inner").drop("_salt")
+    return salted(big, on, heavy, buckets).join(copied_to_salts(small, on, heavy, buckets), [on, "_salt"], "inner").drop("_salt")
 
 
 def salted_lookup_join(fact: DataFrame, dim: DataFrame, heavy: list, on: str = "join_key",

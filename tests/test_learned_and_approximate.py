@@ -152,5 +152,11 @@ def _text_columns_of_rounds(monkeypatch, rounds, nodes, edges):
 
 def test_rounds_of_ranks_hold_no_text(spark, monkeypatch):
     nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
-    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    edges = spark.createDataFrame([("a", "b"), ("c", "a")], "src string, dst string")
     assert _text_columns_of_rounds(monkeypatch, graph.pagerank, nodes, edges) == []
+
+
+def test_rounds_of_components_hold_no_text(spark, monkeypatch):
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    edges = spark.createDataFrame([("b", "c")], "src string, dst string")
+    assert _text_columns_of_rounds(monkeypatch, graph.connected_components, nodes, edges) == []
