@@ -158,14 +158,26 @@ def triangles(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "id", F.coalesce("n", F.lit(0)).alias("n_links"), F.coalesce("triangles", F.lit(0)).alias("triangles"))
 
 
+#: Pairs of nodes that one task counts, so that they fit in its memory.
+PAIRS_PER_TASK = 1_000_000
+
+
 def two_step_links(edges: DataFrame) -> DataFrame:
     """``(src, dst, n_ways)``: nodes exactly two links away from ``src``, and over how many nodes between.
 
     ``edges`` are the distinct links of :func:`link_edges`.  Pairs that are linked directly are left out.  Each
-    node's own links travel as one list, and links into popular nodes are spread over several tasks.
+    node's own links travel as one list, and links into popular nodes are spread over several tasks.  The
+    lists then meet by ``src``, in as many tasks as their pairs ask for, and only there become pairs.
     """
     onward = edges.groupBy(F.col("src").alias("dst")).agg(F.collect_list("dst").alias("onward"))
     steps = salted_join(edges, onward, "dst", heavy_key_values(edges, "dst", 0.01))
-    ways = steps.select("src", F.explode("onward").alias("dst")).where(F.col("src") != F.col("dst")) \
-        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_ways"))
-    return ways.join(edges, ["src", "dst"], "left_anti")
+    into = edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n_in"))
+    out = edges.groupBy(F.col("src").alias("dst")).agg(F.count(F.lit(1)).alias("n_out"))
+    n_pairs = into.join(out, "dst").agg(F.sum(F.col("n_in") * F.col("n_out"))).first()[0] or 0
+    # Counted, because Spark would size the tasks by the lists, which are small beside their pairs.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_pairs // PAIRS_PER_TASK)
+    lists = steps.select("src", "onward", F.lit(1).alias("way")).union(onward.select("dst", "onward", F.lit(None).cast("int")))
+    pairs = lists.repartition(tasks, "src").select("src", F.explode("onward").alias("dst"), "way").where(F.col("src") != F.col("dst"))
+    # A direct link is a row without a way.
+    return pairs.groupBy("src", "dst").agg(F.count("way").alias("n_ways"), F.count(F.lit(1)).alias("_rows")) \
+        .where(F.col("n_ways") == F.col("_rows")).drop("_rows")

@@ -8,6 +8,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from linework.functions.text import plain_key
+from linework.operators import graph
 from linework.operators.graph import link_edges, two_step_links
 from linework.operators.joins import key_repairs
 from linework.operators.windows import running_totals
@@ -43,3 +44,13 @@ def test_running_totals_over_several_ranges(spark):
         expect[n] = (position, total)
     assert found == expect
     assert running_totals(spark.createDataFrame([], "id long, v long"), order, "v").count() == 0
+
+
+def test_tasks_of_two_steps_grow_with_their_pairs(spark, monkeypatch):
+    """Twenty nodes that all link to each other make 20 * 19 * 19 pairs."""
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 100)
+    ids = spark.range(20)
+    edges = ids.toDF("src").crossJoin(ids.toDF("dst")).where("src <> dst")
+    found = two_step_links(edges)
+    assert found.rdd.getNumPartitions() == 20 * 19 * 19 // 100
+    assert found.isEmpty()
