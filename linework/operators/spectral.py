@@ -14,18 +14,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_BLOCK_SCHEMA = T.StructType([T.StructField("x", T.LongType()), T.StructField("k", T.IntegerType()),
-                              T.StructField("w", T.DoubleType())])
-
 
 def _gram_times(cells: DataFrame, block: DataFrame) -> DataFrame:
-    """(x, k, z) = AᵀA·W for a block W given as (x, k, w)."""
-    y = (cells.join(block, cells.j == block.x).groupBy("i", "k")
-         .agg(F.sum(F.col("v") * F.col("w")).alias("y")))
-    return (cells.join(y, "i").groupBy(F.col("j").alias("x"), "k")
-            .agg(F.sum(F.col("v") * F.col("y")).alias("z")))
+    """(x, w0, w1, ...) = AᵀA·W for a block W given as rows (x, w0, w1, ...), one for each column x of A.
+
+    With ``cells`` partitioned by row and a broadcast block, only one sum per task, column and vector is shuffled.
+    """
+    names = [c for c in block.columns if c != "x"]
+    y = (cells.join(block, cells.j == block.x).groupBy("i")
+         .agg(*[F.sum(F.col("v") * F.col(c)).alias(c) for c in names]))
+    return (cells.join(y, "i").groupBy(F.col("j").alias("x"))
+            .agg(*[F.sum(F.col("v") * F.col(c)).alias(c) for c in names]))
 
 
 def leading_right_singular(cells: DataFrame, block_size: int = 16, max_iter: int = 200,
@@ -36,13 +35,15 @@ def leading_right_singular(cells: DataFrame, block_size: int = 16, max_iter: int
     vector has unit length and its largest-magnitude component is positive (ties to smaller x).
     """
     spark = cells.sparkSession
-    a = (cells.groupBy("i", "j").agg(F.sum(F.col("v").cast("double")).alias("v"))).cache()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    a = cells.repartition(tasks, "i").groupBy("i", "j").agg(F.sum(F.col("v").cast("double")).alias("v")).cache()
     cols = np.array(sorted(r[0] for r in a.select("j").distinct().collect()), dtype=np.int64)
     n = len(cols)
     if n == 0:
         a.unpersist()
         return spark.createDataFrame([], "x bigint, weight double, sigma double")
     b = min(block_size, n)
+    names = [f"w{k}" for k in range(b)]
     pos = {int(c): p for p, c in enumerate(cols)}
     rng = np.random.default_rng(seed)
     w, _ = np.linalg.qr(rng.standard_normal((n, b)))
@@ -50,12 +51,11 @@ def leading_right_singular(cells: DataFrame, block_size: int = 16, max_iter: int
     theta = vec = None
     for _ in range(max_iter):
         # The block travels as Arrow batches both ways (pandas in, pandas out), not as Python rows.
-        block = spark.createDataFrame(pd.DataFrame({"x": np.repeat(cols, b), "k": np.tile(np.arange(b, dtype=np.int32), n),
-                                                    "w": w.reshape(-1)}), _BLOCK_SCHEMA)
+        block = spark.createDataFrame(pd.DataFrame({"x": cols} | {name: w[:, k] for k, name in enumerate(names)}))
         z = np.zeros((n, b))
         zdf = _gram_times(a, F.broadcast(block) if n * b <= 1_000_000 else block).toPandas()
         if len(zdf):
-            z[[pos[int(x)] for x in zdf["x"]], zdf["k"].to_numpy(dtype=np.int64)] = zdf["z"].to_numpy()
+            z[[pos[int(x)] for x in zdf["x"]]] = zdf[names].to_numpy()
         h = w.T @ z
         h = (h + h.T) / 2
         evals, evecs = np.linalg.eigh(h)

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 
-from linework.operators import graph
+from linework.operators import graph, spectral
 from linework.plans import catalog, matrices, relations, videos
 
 
@@ -160,3 +160,11 @@ def test_rounds_of_components_hold_no_text(spark, monkeypatch):
     nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
     edges = spark.createDataFrame([("b", "c")], "src string, dst string")
     assert _text_columns_of_rounds(monkeypatch, graph.connected_components, nodes, edges) == []
+
+
+def test_gram_product_gives_one_row_a_column(spark):
+    a, w = np.array([[1.0, 2.0], [0.0, 3.0]]), np.array([[1.0, 0.5], [2.0, -1.0]])
+    cells = spark.createDataFrame([(0, 0, 1.0), (0, 1, 2.0), (1, 1, 3.0)], "i long, j long, v double")
+    block = spark.createDataFrame([(x, *map(float, w[x])) for x in range(2)], "x long, w0 double, w1 double")
+    found = spectral._gram_times(cells, block).orderBy("x").collect()
+    assert np.allclose([r[1:] for r in found], a.T @ a @ w)
