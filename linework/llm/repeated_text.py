@@ -87,34 +87,40 @@ def _resolve(f: dict[str, np.ndarray], length: int) -> tuple[dict, np.ndarray, n
     return f, repeated, ~repeated & (several & mixed)[group]
 
 
-def _anchor_blocks(texts: DataFrame, length: int, parts: int, block: int = 16 << 20) -> DataFrame:
+def _anchor_blocks(texts: DataFrame, length: int, parts: int, block: int = 4 << 20) -> DataFrame:
     """The stretches of all texts, packed by anchor into ``parts``; rows that an earlier document of the
     same block repeats are settled there, so copies do not pile up in a part."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple] = []
+        held: dict[str, list[np.ndarray]] = {k: [] for k in FIELDS}
         size = 0
         for batch in batches:
             for doc, uid, text in batch[["doc", "uid", "text"]].itertuples(index=False, name=None):
                 data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
                 for at in range(0, max(len(data) - length + 1, 0), CHUNK):
                     starts, windows, anchor, content = stretches(data[at:at + CHUNK + length - 1], length)
-                    held.append((anchor, content, np.full(len(starts), doc), np.full(len(starts), uid), starts + at, windows))
+                    found = anchor, content, np.full(len(starts), doc), np.full(len(starts), uid), starts + at, windows
+                    for (k, t), values in zip(FIELDS.items(), found):
+                        held[k].append(values.astype(t))
                 size += len(data)
                 if size >= block:
                     yield packed(held)
-                    held, size = [], 0
-        if held:
+                    size = 0
+        if held["doc"]:
             yield packed(held)
 
-    def packed(held: list[tuple]) -> pd.DataFrame:
-        f, repeated, _ = _resolve(dict(zip(FIELDS, map(np.concatenate, zip(*held)))), length)
+    def packed(held: dict[str, list[np.ndarray]]) -> pd.DataFrame:
+        """What is ``held``, which is emptied."""
+        f = {k: np.concatenate(v) for k, v in held.items()}
+        for v in held.values():
+            v.clear()
+        f, repeated, _ = _resolve(f, length)
         # Settled rows need not meet; dealt by document, those of a frequent passage do not fill one part.
         part = np.where(repeated, (f["doc"] ^ f["uid"]) % parts, (f["anchor"] % np.uint64(parts)).astype(np.int64))
         order = np.lexsort((f["start"], f["uid"], repeated, part))
         part, settled, f = part[order], repeated[order], {k: v[order] for k, v in f.items()}
         cuts = np.r_[np.flatnonzero(_first_in_run(part, settled)), len(part)]
-        rows = [(int(part[a]), bool(settled[a]), *(f[k][a:b].astype(t).tobytes() for k, t in FIELDS.items()))
+        rows = [(int(part[a]), bool(settled[a]), *(f[k][a:b].tobytes() for k in FIELDS))
                 for a, b in zip(cuts[:-1], cuts[1:])]
         return pd.DataFrame(rows, columns=["part", "settled", *FIELDS])
 
@@ -235,16 +241,16 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, shared, size = [], [], 0
-            for doc, uid, given, asked in batch[["doc", "uid", "text", "asked"]].itertuples(index=False, name=None):
-                if asked is None or not len(asked):
+            for _, doc, uid, given, *asked in batch.itertuples(index=False, name=None):
+                if asked[0] is None:
                     continue
                 data = given.encode("utf-8", "replace")
-                for s in asked:
-                    piece = data[s["start"]:s["end"]]
-                    if s["size"] is None:
-                        rows.append((uid, doc, s["start"], s["anchor"], piece))
+                for start, end, anchor, is_common in zip(*(column.tolist() for column in asked)):
+                    piece = data[start:end]
+                    if not is_common:
+                        rows.append((uid, doc, start, anchor, piece))
                         continue
-                    shared.append((uid, doc, s["start"], piece))
+                    shared.append((uid, doc, start, piece))
                     size += len(piece)
                     if size > BATCH // 4:
                         yield pd.DataFrame(_single_windows(shared, length), columns=columns)
@@ -253,18 +259,21 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
 
     columns = ["uid", "doc", "start", "anchor", "piece"]
     listed = lambda df, *names: df.groupBy("doc", "uid").agg(F.collect_list(F.struct(*names)).alias("asked"))
-    pieces = texts.join(listed(unclear.join(common, "anchor", "left"), "start", "end", "anchor", "size"), ["doc", "uid"], "left") \
-        .select("id", "doc", "uid", "text", "asked").mapInPandas(cut, "uid int, doc long, start long, anchor long, piece binary")
+    # Tasks take a text's spans as arrays of numbers; as a list of structs each span would be a Python object.
+    unclear = unclear.join(common, "anchor", "left").withColumn("is_common", F.col("size").isNotNull())
+    pieces = texts.join(listed(unclear, "start", "end", "anchor", "is_common"), ["doc", "uid"], "left") \
+        .select("id", "doc", "uid", "text", "asked.start", "asked.end", "asked.anchor", "asked.is_common") \
+        .mapInPandas(cut, "uid int, doc long, start long, anchor long, piece binary")
     fine = pieces.groupBy(F.pmod("anchor", F.lit(parts)).alias("part")) \
         .applyInPandas(lambda p: _by_anchor(p, length), "uid int, doc long, start long, end long")
     removed = listed(spans.where("anchor is null").select("uid", "doc", "start", "end").unionByName(fine), "start", "end")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def strip(batch: pd.Series, asked: pd.Series) -> pd.DataFrame:
+    def strip(batch: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for given, spans_of in zip(batch, asked):
+        for given, first, last in zip(batch, starts, ends):
             data, parts_kept, at, gone, runs = given.encode("utf-8", "replace"), [], 0, 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in spans_of) if spans_of is not None else ():
+            for start, end in sorted(zip(first.tolist(), last.tolist())) if first is not None else ():
                 if start > at or not runs:
                     parts_kept.append(data[at:start])
                     runs, at = runs + 1, start
@@ -274,4 +283,4 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, id_col: str = "doc_i
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     done = texts.join(removed, ["doc", "uid"], "left").select("id", "doc", "uid", "text", "asked")
-    return done.select(F.col("id").alias(id_col), strip("text", "asked").alias("s")).select(id_col, "s.*")
+    return done.select(F.col("id").alias(id_col), strip("text", "asked.start", "asked.end").alias("s")).select(id_col, "s.*")

@@ -67,3 +67,11 @@ def test_copies_of_one_passage_are_spread_over_all_parts(spark):
     sizes = [r.n for r in repeated_text._anchor_blocks(texts, 50, 8).where("settled").groupBy("part")
              .agg(F.sum(F.octet_length("doc")).alias("n")).collect()]
     assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+
+def test_a_task_holds_little_of_its_texts_at_once(spark):
+    """12 MB of made-up text in one task leave it in blocks of a few MB."""
+    texts = spark.range(0, 24000, 1, 1).select(F.col("id").alias("doc"), F.lit(7).alias("uid"), F.concat(
+        *[F.sha2(F.concat("id", F.lit(f"-{n}")).cast("binary"), 512) for n in range(4)]).alias("text"))
+    sizes = repeated_text._anchor_blocks(texts, 50, 1).select(sum(F.octet_length(k) for k in repeated_text.FIELDS).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 12 << 20
