@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..operators.joins import anti_join
+from ..session import scratch_path, settled
 
 #: Placeholders, of characters for private use, which texts hardly have.
 NUMBER, NAME, UNIT = "\ue001", "\ue002", "\ue003"
@@ -212,4 +213,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_leaks` finds no item; rows without an id stay."""
     leaks = find_leaks(docs, items, id_col, **options).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(leaks, id_col, "left_anti").select(*docs.columns)
+    return anti_join(docs, settled(leaks, "leaking-documents"), id_col)

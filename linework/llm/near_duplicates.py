@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..session import scratch_path
+from ..operators.joins import anti_join, semi_join
+from ..session import scratch_path, settled
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS  # a power of two
@@ -113,7 +114,7 @@ def _sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         return pd.DataFrame({"print": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                              "hashes": [s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for s in sets]})
 
-    found = texts.join(wanted.select("id").distinct(), "id", "left_semi").select(full_set("text").alias("s")).select("s.*")
+    found = semi_join(texts, wanted, "id").select(full_set("text").alias("s")).select("s.*")
     return found.groupBy("print").agg(F.first("hashes").alias("hashes"))
 
 
@@ -180,8 +181,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     usable = sketches.where("n_shingles > 0 and id is not null")
     copies = kept("copies", usable.groupBy("print").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("many")).where("many > 1"))
     # One row for each set, with its smallest id.
-    firsts = usable.join(copies, "print", "left_anti").unionByName(
-        usable.join(copies.drop("many"), ["print", "id"]).dropDuplicates(["print"]))
+    firsts = anti_join(usable, copies, "print").unionByName(
+        semi_join(usable, copies, "id").join(copies.drop("many"), ["print", "id"]).dropDuplicates(["print"]))
 
     # Buckets of two or more sets; "turn" orders a bucket's members, from 0, about one a unit.
     banded = firsts.select("print", F.xxhash64("print").alias("chance"), F.explode("bands").alias("band"))
@@ -228,5 +229,5 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, i
                             text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that :func:`near_duplicates` does not keep."""
     found = near_duplicates(docs, size, percent, id_col, text_col).groupBy(id_col).agg(F.max("kept").alias("kept"))
-    gone = found.where("not kept").select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    gone = settled(found.where("not kept").select(id_col), "near-duplicates-gone")
+    return anti_join(docs, gone, id_col)

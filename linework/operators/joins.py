@@ -65,6 +65,37 @@ def salted_lookup_join(fact: DataFrame, dim: DataFrame, heavy: list, on: str = "
     return salted_join(f, d, on, heavy, buckets).select(*fact_cols, *dim_cols)
 
 
+#: Bits that mark keys, 4 MB in all.
+MARKS = 1 << 25
+
+
+def marked(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """``df`` with a boolean ``_marked``: true for every row whose ``on`` is among ``keys``, and for few others.
+
+    For wide rows of which a join with ``keys`` needs only some: those not marked need not be shuffled.  Each
+    key sets one of :data:`MARKS` bits, so what every task receives does not grow with the keys.
+    """
+    place = F.pmod(F.xxhash64(on), F.lit(MARKS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    keys = keys.select(F.col(on).cast(df.schema[on].dataType).alias(on))  # equal numbers of two types have two hashes
+    marks = keys.select(part.alias("_part"), bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return df.withColumn("_part", part).join(F.broadcast(marks), "_part", "left").select(*df.columns, found.alias("_marked"))
+
+
+def semi_join(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows of ``df`` whose ``on`` is among ``keys``; few others are shuffled (:func:`marked`)."""
+    return marked(df, keys, on).where("_marked").drop("_marked").join(keys.select(on), on, "left_semi").select(*df.columns)
+
+
+def anti_join(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows of ``df`` whose ``on`` is null or not among ``keys``; few of them are shuffled (:func:`marked`)."""
+    rows = marked(df, keys, on)
+    unclear = rows.where("_marked").drop("_marked").join(keys.select(on), on, "left_anti").select(*df.columns)
+    return rows.where("not _marked").drop("_marked").unionByName(unclear)
+
+
 def totals_by_description(fact: DataFrame, dim: DataFrame, on: str = "join_key", value: str = "value",
                           description: str = "description") -> DataFrame:
     """``(description, n_pairs, n_numbers, total)`` over the pairs of :func:`lookup_join`, null values left out of

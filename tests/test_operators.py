@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linework.operators import aggregates, matrix, ranking, tags, windows
+from linework.operators import aggregates, joins, matrix, ranking, tags, windows
 
 
 def test_tag_counts_both_rules(spark):
@@ -172,3 +172,13 @@ def test_product_tasks_follow_the_cells_of_the_left_matrix(spark, monkeypatch):
     product = matrix.multiply(a, b)
     assert product.rdd.getNumPartitions() == 32
     assert product.groupBy("v").count().collect() == [(32, 2000)]
+
+
+def test_semi_and_anti_joins_shuffle_few_other_rows(spark):
+    rows = spark.range(20000).select(F.when(F.col("id") % 100 > 0, F.col("id")).alias("k"), F.col("id").alias("x"))
+    keys = spark.range(0, 20000, 7).select(F.col("id").cast("int").alias("k"), "id")
+    plain = {how: rows.join(keys, "k", how).select("k", "x") for how in ("left_semi", "left_anti")}
+    for how, found in (("left_semi", joins.semi_join(rows, keys, "k")), ("left_anti", joins.anti_join(rows, keys, "k"))):
+        assert sorted(found.collect(), key=lambda r: r.x) == sorted(plain[how].collect(), key=lambda r: r.x)
+    assert 2829 <= joins.marked(rows, keys, "k").where("_marked").count() < 3100
+    assert joins.anti_join(rows, keys.limit(0), "k").count() == 20000
