@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ..session import settled
 from .joins import heavy_key_values, salted_join
 
+#: Pairs of members that one task counts, so that they fit in its memory.
+PAIRS_PER_TASK = 1_000_000
+
 
 def often_together(members: DataFrame, set_col: str, member: str, k: int) -> DataFrame:
     """``(member, rank, other, n_together, score)``: for each member the ``k`` others most typical of its sets.
@@ -15,20 +18,35 @@ def often_together(members: DataFrame, set_col: str, member: str, k: int) -> Dat
     ``members`` holds one row for each set and member.  ``score`` divides the sets that hold both by those that
     hold either; ties go to the smaller other.
 
-    A member's number of sets joins its rows before they are paired, spread over tasks for members of many
-    sets.  Each task then keeps ``k`` others of a member before they are ranked together.
+    Members get numbers that rise with their ids.  Every set travels as one list of numbers to each of its
+    members and only there becomes pairs, which are counted and ranked in place.  Members of a large share of
+    all sets are counted in many tasks first.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     rows = settled(members.select(F.col(set_col).alias("set"), F.col(member).alias("id")).distinct(), "set-members")
-    counted = salted_join(rows, rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")), "id", heavy_key_values(rows, "id"))
-    held = counted.groupBy("set").agg(F.array_sort(F.collect_list(F.struct("id", "n"))).alias("held"))
-    first = held.select("held", F.posexplode("held").alias("at", "a"))
-    pairs = first.select("a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b")) \
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_together"))
-    score = F.col("n_together") / (F.col("a.n") + F.col("b.n") - F.col("n_together"))
-    ways = F.explode(F.array(F.struct(F.col("a.id").alias("id"), F.col("b.id").alias("other")),
-                             F.struct(F.col("b.id").alias("id"), F.col("a.id").alias("other"))))
-    scored = pairs.select(ways.alias("w"), "n_together", score.alias("score")).select("w.*", "n_together", "score")
-    best = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other"))
-    return scored.withColumn("rank", best).where(F.col("rank") <= k).select(F.col("id").alias(member), "rank", "other", "n_together", "score")
+    hubs = heavy_key_values(rows, "id")
+    names = settled(rows.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("n")).sort("id")
+                    .withColumn("m", F.monotonically_increasing_id()), "members")
+    held = settled(salted_join(rows, names, "id", hubs).groupBy("set")
+                   .agg(F.collect_list(F.struct("m", "n")).alias("held")).select(F.col("held.m").alias("ms"), F.col("held.n").alias("ns")), "sets")
+    n_pairs = held.agg(F.sum(F.size("ms").cast("long") * F.size("ms"))).first()[0] or 0
+    # Counted, because Spark would size the tasks by the lists, which are small beside their pairs.
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, n_pairs // PAIRS_PER_TASK)
+    numbers = [r.m for r in names.where(F.col("id").isin(hubs)).select("m").collect()]
+    lists = held.select(F.inline(F.arrays_zip("ms", "ns")).alias("m", "n"), "ms", "ns")
+    is_hub = F.col("m").isin(numbers)
+
+    def best(sent: DataFrame) -> DataFrame:
+        pairs = sent.select("m", "n", F.inline(F.arrays_zip("ms", "ns")).alias("other", "n_other"))
+        counts = pairs.where("m <> other").groupBy("m", "n", "other", "n_other").agg(F.count(F.lit(1)).alias("n_together"))
+        scored = counts.select("m", "other", "n_together", (F.col("n_together") / (F.col("n") + F.col("n_other") - F.col("n_together"))).alias("score"))
+        place = F.row_number().over(Window.partitionBy("m").orderBy(F.desc("score"), "other"))
+        return scored.withColumn("rank", place).where(F.col("rank") <= k)
+
+    ranked = best(lists.where(~is_hub).repartition(tasks, "m"))
+    if numbers:
+        ranked = ranked.unionByName(best(lists.where(is_hub)))
+    ids = names.select("m", "id")
+    return ranked.join(ids, "m").join(ids.toDF("other", "other_id"), "other").select(
+        F.col("id").alias(member), "rank", F.col("other_id").alias("other"), "n_together", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
@@ -48,6 +49,14 @@ def test_members_of_the_same_sets(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_pairs_of_members_are_counted_where_they_arise(spark):
+    """No shuffle is keyed by two members, so none carries the pairs of all sets."""
+    rows = spark.range(900).select((F.col("id") % 300).alias("s"), F.concat(F.lit("m"), F.col("id") * 7 % 450).alias("m"))
+    found = similar_sets.often_together(rows, "s", "m", 3)
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not [k for k in keys if "," in k]
+
+
 def test_gaps_and_how_they_coincide(spark):
     rng, start = random.Random(3), date(2025, 1, 1)
     days = {k: {d for d in range(60) if rng.random() < 0.8} | {0} for k in "abcdefgh"} | {"late": {900, 903}, "one": {5}}
