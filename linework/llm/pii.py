@@ -28,6 +28,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]+")
 #: Tagger windows: characters read on either side of a sign, window length, and step between windows.
 AROUND, WINDOW, STEP = 24, 64, 32
+#: What is tagged at a time, so that memory does not grow with a batch: texts, and characters decoded together.
+TEXTS, CHARACTERS = 1_000, 100_000
 
 Span = tuple[int, int, int]  # start, kind index, end
 
@@ -222,11 +224,13 @@ def scored_spans(tagger: CharTagger, texts: list[str]) -> list[list[tuple[float,
     while first < len(regions):
         longest = 2 * (regions[first][2] - regions[first][1]) + 16
         last = first + 1
-        while last < len(regions) and last - first < 512 and regions[last][2] - regions[last][1] <= longest:
+        while (last < len(regions) and last - first < 512 and (size := regions[last][2] - regions[last][1]) <= longest
+               and (last - first + 1) * size <= CHARACTERS):
             last += 1
         part = regions[first:last]
         scores = region_scores(tagger, [texts[n][a:b] for n, a, b in part])
-        padded = np.full((max(map(len, scores)), len(part), tagger.n_tags), -50.0)
+        # All end outside of spans, the longest too, so what is decoded together makes no difference.
+        padded = np.full((max(map(len, scores)) + 1, len(part), tagger.n_tags), -50.0)
         padded[:, :, 0] = 0
         for column, s in enumerate(scores):
             padded[:len(s), column] = s
@@ -252,10 +256,12 @@ def with_added(base: list[Span], more: list[Span], text: str, least_length: int
 
 def spans_of_batch(tagger: CharTagger | None, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
     """The pattern spans and all spans of each text."""
-    more = tagged_spans(tagger, texts) if tagger else [[]] * len(texts)
-    for text, added in zip(texts, more):
-        base = pattern_spans(text)
-        yield base, with_added(base, added, text) if added else base
+    for first in range(0, len(texts), TEXTS):
+        part = texts[first:first + TEXTS]
+        more = tagged_spans(tagger, part) if tagger else [[]] * len(part)
+        for text, added in zip(part, more):
+            base = pattern_spans(text)
+            yield base, with_added(base, added, text) if added else base
 
 
 def listed(spans: list[Span]) -> str:
@@ -278,10 +284,12 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, id_col: str =
 
     @F.pandas_udf(", ".join(f"{c} long" for c in counts) + ", base_spans string, spans string")
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
+        def found_in(batch: pd.Series) -> pd.DataFrame:
             rows = [(*([k for _, k, _ in base].count(n) for n in range(len(KINDS))), listed(base), listed(all_spans))
                     for base, all_spans in spans_of_batch(shared.value, batch.tolist())]
-            yield pd.DataFrame(rows, columns=[*counts, "base_spans", "spans"])
+            return pd.DataFrame(rows, columns=[*counts, "base_spans", "spans"])
+
+        return map(found_in, texts)  # holds no batch while the next one is read
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).alias(id_col), find(text).alias("_found")).select(id_col, "_found.*")
@@ -306,9 +314,11 @@ def redact_personal_data(docs: DataFrame, tagger: CharTagger | None, text_col: s
 
     @F.pandas_udf("string")
     def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
+        def redacted(batch: pd.Series) -> pd.Series:
             given = batch.fillna("").tolist()
             found = [redact(t, spans) for t, (_, spans) in zip(given, spans_of_batch(shared.value, given))]
-            yield pd.Series(found, dtype=object).where(batch.notna(), None)
+            return pd.Series(found, dtype=object).where(batch.notna(), None)
+
+        return map(redacted, texts)  # holds no batch while the next one is read
 
     return docs.withColumn(text_col, clean(text_col))

@@ -40,8 +40,8 @@ class CharTagger:
             self.weights |= {f"{side}_in": small(N_CLASSES, 4 * hidden), f"{side}_state": small(hidden, 4 * hidden)}
             self.weights[f"{side}_in"][:, hidden:2 * hidden] += 1.0  # gates start out remembering
 
-    def _run(self, x: np.ndarray, side: str):
-        """LSTM states for classes ``x`` (time, batch), and what the backward pass needs."""
+    def _run(self, x: np.ndarray, side: str, keep: bool):
+        """LSTM states for classes ``x`` (time, batch), and what the backward pass needs, if it is to be kept."""
         h, n = self.hidden, x.shape[1]
         state = cell = np.zeros((n, h))
         given, own = self.weights[f"{side}_in"], self.weights[f"{side}_state"]
@@ -54,13 +54,15 @@ class CharTagger:
             bent = np.tanh(cell)
             state = gates[:, 2 * h:] * bent
             states[t] = state
-            kept.append((gates, new, before, bent, last))
+            if keep:
+                kept.append((gates, new, before, bent, last))
         return states, kept
 
-    def emissions(self, x: np.ndarray):
-        """Tag scores (time, batch, tags) of windows ``x`` (time, batch)."""
-        ahead, kept_a = self._run(x, "ahead")
-        back, kept_b = self._run(x[::-1], "back")
+    def emissions(self, x: np.ndarray, keep: bool = False):
+        """Tag scores (time, batch, tags) of windows ``x`` (time, batch), and with ``keep`` what training needs:
+        some ten times as much memory."""
+        ahead, kept_a = self._run(x, "ahead", keep)
+        back, kept_b = self._run(x[::-1], "back", keep)
         both = np.concatenate([ahead, back[::-1]], axis=2)
         return both @ self.weights["out"] + self.weights["bias"], (both, kept_a, kept_b)
 
@@ -83,7 +85,7 @@ class CharTagger:
 
     def gradients(self, x: np.ndarray, tags: np.ndarray) -> tuple[float, dict]:
         """Mean negative log-likelihood of ``tags`` (time, batch) under the CRF, and its gradients."""
-        scores, (both, kept_a, kept_b) = self.emissions(x)
+        scores, (both, kept_a, kept_b) = self.emissions(x, keep=True)
         moves, (steps, n, k) = self.weights["moves"], scores.shape
         ahead, back = np.empty_like(scores), np.zeros_like(scores)
         ahead[0] = scores[0]
@@ -126,12 +128,12 @@ class CharTagger:
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """Best tag path (time, batch) for tag ``scores`` (time, batch, tags)."""
         moves, best = self.weights["moves"], scores[0]
-        came = np.zeros(scores.shape, np.int64)
+        came = np.zeros(scores.shape, np.int16)
         for t in range(1, len(scores)):
             ways = best[:, :, None] + moves
             came[t] = ways.argmax(axis=1)
             best = scores[t] + ways.max(axis=1)
-        path = np.empty(scores.shape[:2], np.int64)
+        path = np.empty(scores.shape[:2], np.int16)
         path[-1] = best.argmax(axis=1)
         for t in range(len(scores) - 1, 0, -1):
             path[t - 1] = came[t][np.arange(scores.shape[1]), path[t]]

@@ -6,6 +6,7 @@ All names, numbers, keys and passwords here are made up for the tests.
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 from hypothesis import given, settings
@@ -139,3 +140,21 @@ def test_redaction_keeps_rows_and_other_text(spark):
     tagger = pii.learn_tagger(docs.where("doc_id = 2"))
     assert tagger is None  # nothing to learn from
     assert pii.find_personal_data(docs.limit(0), tagger).count() == 0
+
+
+def test_memory_of_tagging_does_not_grow_with_the_digits_of_a_batch():
+    texts, tagger = ["1 2 3 " * 180] * 500, CharTagger(9)
+    tagger.weights["bias"][0] = 99.0  # sees no spans, which would take memory too
+    tracemalloc.start()
+    try:
+        assert len(list(pii.spans_of_batch(tagger, texts))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_spans_do_not_depend_on_what_is_tagged_with_them():
+    texts = ["".join(c * n for c in "a1 @.Z") for n in range(1, 12)]
+    together = pii.tagged_spans(CharTagger(9), texts, -9.0)
+    assert any(together)
+    assert together == [pii.tagged_spans(CharTagger(9), [text], -9.0)[0] for text in texts]
