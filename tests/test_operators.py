@@ -182,3 +182,9 @@ def test_semi_and_anti_joins_shuffle_few_other_rows(spark):
         assert sorted(found.collect(), key=lambda r: r.x) == sorted(plain[how].collect(), key=lambda r: r.x)
     assert 2829 <= joins.marked(rows, keys, "k").where("_marked").count() < 3100
     assert joins.anti_join(rows, keys.limit(0), "k").count() == 20000
+
+
+def test_copies_of_a_few_cells_are_made_by_many_tasks(spark):
+    cells = spark.createDataFrame([(n, 1, 1) for n in range(200)] + [(7, 7, 7)] * 200, "i long, j long, v long").coalesce(1)
+    sizes = matrix.replicate(cells, 5).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 2000 and len(sizes) >= 4 and max(sizes) < 400
