@@ -33,20 +33,47 @@ def test_a_hub_is_not_paired_with_itself(spark):
     assert graph.triangles(nodes, star).agg(F.sum("triangles"), F.max("n_links")).first()[:] == (0, 3000)
 
 
-def test_members_of_the_same_sets(spark):
-    rng = random.Random(2)
-    sets = {s: {"popular", *rng.sample("abcdefghijklmnop", rng.randint(0, 6))} for s in range(80)}
-    rows = [(s, m) for s, held in sets.items() for m in held] * 2
-    found = similar_sets.often_together(spark.createDataFrame(rows, "s int, m string"), "s", "m", 4).collect()
-    names, expected = set().union(*sets.values()), set()
+def _often_together(sets, k):
+    expected, names = set(), set().union(*sets.values())
     for a in names:
         scored = []
         for b in names - {a}:
             both, either = sum({a, b} <= h for h in sets.values()), sum(bool({a, b} & h) for h in sets.values())
             if both:
                 scored.append((-both / either, b, both))
-        expected |= {(a, rank, b, both, -score) for rank, (score, b, both) in enumerate(sorted(scored)[:4], 1)}
-    assert {tuple(r) for r in found} == expected
+        expected |= {(a, rank, b, both, -score) for rank, (score, b, both) in enumerate(sorted(scored)[:k], 1)}
+    return expected
+
+
+def test_members_of_the_same_sets(spark):
+    rng = random.Random(2)
+    sets = {s: {"popular", *rng.sample("abcdefghijklmnop", rng.randint(0, 6))} for s in range(80)}
+    rows = [(s, m) for s, held in sets.items() for m in held] * 2
+    found = similar_sets.often_together(spark.createDataFrame(rows, "s int, m string"), "s", "m", 4).collect()
+    assert {tuple(r) for r in found} == _often_together(sets, 4)
+
+
+def test_rare_and_popular_members_of_the_same_sets(spark):
+    """Scores tie across different counts; a null set counts as one more set, and null members as none."""
+    rng = random.Random(3)
+    names = [f"m{n * 37 % 101}" for n in range(101)]
+    sets = {s: {names[int(101 * rng.random() ** 3)] for _ in range(rng.randint(1, 12))} for s in [None, *range(70)]}
+    rows = [(s, m) for s, held in sets.items() for m in [*held, None]]
+    found = similar_sets.often_together(spark.createDataFrame(rows, "s int, m string"), "s", "m", 3).collect()
+    assert len(found) == len(set(found)) and {tuple(r) for r in found} == _often_together(sets, 3)
+
+
+def test_sets_travel_as_numbers_alone(spark):
+    """What each member receives of a set is one list of numbers, without how many sets these are in."""
+    def nodes(plan):
+        yield plan
+        for n in range(plan.children().size()):
+            yield from nodes(plan.children().apply(n))
+
+    rows = spark.range(900).select((F.col("id") % 300).alias("s"), (F.col("id") * 7 % 450).alias("m"))
+    plan = similar_sets.often_together(rows, "s", "m", 3)._jdf.queryExecution().optimizedPlan()
+    sent = [p.schema().simpleString() for p in nodes(plan) if p.nodeName() == "RepartitionByExpression"]
+    assert sent == ["struct<m:bigint,ms:array<bigint>>"]
 
 
 def test_pairs_of_members_are_counted_where_they_arise(spark):
