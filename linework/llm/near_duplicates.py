Near duplicates: one bucket per group of members, and a compiled pair test

Symptom: op3_near_duplicate_documents shuffled 185 MB on 0.10 GB and 1270 MB on 0.51 GB, a growth of input to the power 1.20.
Evidence: Of 192,560 buckets on 0.51 GB only 30,193 differ in their members, yet all were joined. All 7.5 million band keys were shuffled to find the 0.5 million that are shared. The pair test compiled to a method of 9493 bytes; the JVM only interprets methods above 8000.
Fix: Buckets with equal members are compared once, rows that a join cannot need are dropped before its shuffle, and the pair test loops over its words.
Effect: at 0.6 GB of input CPU 778 -> 774 s, shuffle 1.09 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.26 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 6816 -> 4778 s, shuffle 20.35 -> 11.45 GB, spill 0.00 -> 0.00 GB, read 51.52 -> 49.01 GB, longest task 294 -> 85 s, peak JVM execution memory of a task 642 -> 575 MB; with hot keys, at 0.6 GB of input CPU 5307 -> 2340 s, shuffle 1.34 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.17 GB, longest task 320 -> 110 s, peak JVM execution memory of a task 137 -> 146 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from ..operators.joins import anti_join, semi_join
+from ..operators.joins import anti_join, marked, semi_join
 from ..session import scratch_path, settled
 
 BANDS, ROWS = 32, 4
@@ -75,18 +75,22 @@ def may_be_similar(a: Column, n_a: Column, b: Column, n_b: Column, percent: int)
     5.5 standard deviations below, for the number of bins that the smaller set fills, so it turns away one
     right pair in ten million.
     """
-    marks, ones = 0x1111111111111111, []
-    for n in range(BINS // 16):
-        x = F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n)))
+    # Loops over the words: written out word by word, the test is too long for the JVM to compile.
+    def total(of: Callable[[Column, Column], Column], first: int, words: int) -> Column:
+        return F.aggregate(F.zip_with(F.slice(a, first, words), F.slice(b, first, words), of), F.lit(0), lambda n, more: n + more)
+
+    def unlike_bins(x: Column, y: Column) -> Column:
+        x = x.bitwiseXOR(y)
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        ones.append(F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(marks))))
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
     share = percent / 100 + (1 - percent / 100) / 16
     filled = BINS * (1 - F.exp(-F.least(n_a, n_b) / BINS))
     bound = BINS * (share - 5.5 * (share * (1 - share)) ** 0.5 / F.sqrt(filled))
-    apart = [F.bit_count(F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n)))) for n in range(BINS // 16, BINS // 16 + MAP // 64)]
+    apart = total(lambda x, y: F.bit_count(x.bitwiseXOR(y)), BINS // 16 + 1, MAP // 64)
     return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-            & ((100 + percent) * sum(apart[1:], apart[0]) <= (100 - percent) * (n_a + n_b))
-            & (BINS - sum(ones[1:], ones[0]) >= bound))
+            & ((100 + percent) * apart <= (100 - percent) * (n_a + n_b))
+            & (BINS - total(unlike_bins, 1, BINS // 16) >= bound))
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -133,9 +137,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return 100 * both >= percent * (len(x) + len(y) - both)
         return pd.Series([test(whole(a), whole(b)) for a, b in zip(left, right)], dtype=bool)
 
-    side = lambda name: sets.select(F.col("print").alias(name), F.col("hashes").alias(f"of_{name}"))
-    centres = side("a").join(pairs.select("a").distinct(), "a", "left_semi")
-    return pairs.join(side("b"), "b").join(centres, "a").where(linked("of_a", "of_b")).select(pairs.columns)
+    def side(name: str) -> DataFrame:
+        return _needed(sets.select(F.col("print").alias(name), F.col("hashes").alias(f"of_{name}")), pairs, name)
+
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(linked("of_a", "of_b")).select(pairs.columns)
+
+
+def _needed(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows of ``df`` that an inner join with ``keys`` may need, and few others; nothing is shuffled for it."""
+    return marked(df, keys, on).where("_marked").drop("_marked")
 
 
 def _merged_groups(edges: DataFrame) -> DataFrame:
@@ -184,14 +194,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     firsts = anti_join(usable, copies, "print").unionByName(
         semi_join(usable, copies, "id").join(copies.drop("many"), ["print", "id"]).dropDuplicates(["print"]))
 
-    # Buckets of two or more sets; "turn" orders a bucket's members, from 0, about one a unit.
+    # Buckets of two or more sets.  Near copies meet in many of them; of buckets with the same members one is enough.
     banded = firsts.select("print", F.xxhash64("print").alias("chance"), F.explode("bands").alias("band"))
-    shared = kept("shared", banded.groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("chance").alias("least")).where("many > 1"))
-    members = banded.join(shared, "band").select(
+    shared = kept("shared", banded.groupBy("band").agg(F.count(F.lit(1)).alias("many")).where("many > 1").select("band"))
+    members = kept("members", semi_join(banded, shared, "band"))
+    unlike = (members.groupBy("band").agg(F.count(F.lit(1)).alias("many"), F.min("chance").alias("least"), F.bit_xor("chance").alias("all"))
+              .groupBy("many", "least", "all").agg(F.min("band").alias("band")))
+    # "turn" orders a bucket's members, from 0, about one a unit.
+    turns = members.join(unlike, "band").select(
         "band", "print", "many", F.when(F.col("chance") == F.col("least"), 0.0)
         .otherwise(F.greatest((F.col("chance") / 2.0 ** 64 + 0.5) * F.col("many"), F.lit(1e-9))).alias("turn"))
-    buckets = kept("buckets", members.join(firsts.select("id", "print", "n_shingles", "bits"), "print")
-                   .withColumn("component", F.col("print")))
+    nodes = _needed(firsts.select("id", "print", "n_shingles", "bits"), members, "print")
+    buckets = kept("buckets", turns.join(nodes, "print").withColumn("component", F.col("print")))
     groups = kept("groups", buckets.select("print", "id", "component").distinct())
     start, end, turn = 0.0, 1e-9, 0
     while not buckets.isEmpty():
@@ -211,8 +225,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
             merged = kept(f"merged-{turn}", _merged_groups(edges))
             joined = lambda df: df.join(merged, "component", "left").withColumn("component", F.coalesce("to", "component")).drop("to")
             groups, buckets = kept(f"groups-{turn}", joined(groups)), joined(buckets)
-            several = buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-            buckets = kept(f"buckets-{turn}", buckets.join(several.select("band"), "band", "left_semi"))
+            several = kept(f"several-{turn}", buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                           .where("low != high").select("band"))
+            buckets = kept(f"buckets-{turn}", semi_join(buckets, several, "band"))
 
     # Rows of a set that stands alone keep their own id; all others take the smallest id of their group.
     lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("sets")).where("sets > 1")

@@ -6,7 +6,10 @@ import random
 import re
 from itertools import combinations
 
-from linework.llm.near_duplicates import near_duplicates, without_near_duplicates
+from pyspark.sql import functions as F
+
+from linework.llm import near_duplicates as steps
+from linework.llm.near_duplicates import may_be_similar, near_duplicates, without_near_duplicates
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "in", "or", "ul")]
 
@@ -91,3 +94,21 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert found == sorted([(1, 26, 1, True), (1, 26, 1, True), (2, 26, 1, False), (None, 26, None, True),
                             (None, 0, None, True)], key=repr)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_buckets_with_the_same_members_are_compared_once(spark, tmp_path, monkeypatch):
+    """Made-up copies that meet in most of the 32 bands, where nothing else does."""
+    monkeypatch.setattr(steps, "scratch_path", lambda _, name: str(tmp_path / name))
+    words = random.Random(5).choices(WORDS, k=400)
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[2:]))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(docs).collect()} == {1}
+    assert spark.read.parquet(str(tmp_path / "near-duplicates/shared")).count() > 5
+    assert spark.read.parquet(str(tmp_path / "near-duplicates/buckets")).count() == 2
+
+
+def test_pairs_are_tested_by_compiled_code(spark):
+    """The JVM only interprets methods of more than 8000 bytes, which is many times slower."""
+    rows = spark.range(5).select("id", F.array_repeat("id", 24).alias("a"), F.array_repeat(F.col("id") + 1, 24).alias("b"))
+    alike = rows.where(may_be_similar(F.col("a"), F.col("id"), F.col("b"), F.col("id"), 80))
+    parts = alike._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < max(parts.apply(n)._3().maxMethodCodeSize() for n in range(parts.size())) <= 8000
